@@ -1,0 +1,60 @@
+"""A keyed score table stored as immutable Parquet versions.
+
+Each upsert writes the whole table to a new version folder,
+``<root>/version=<n>``, and never touches the version it read, so readers
+see either the old or the new table and a failed write leaves no damage.
+Writing version ``n`` again (a replayed micro-batch) rebuilds the same
+content from version ``n - 1``, so replays are harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexiscope.operators.cells import upsert_cells
+from lexiscope.schemas import CELL_KEY
+
+VERSION = "version"
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{VERSION}={version}"
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("row_key STRING, family STRING, qualifier STRING, value BINARY, version BIGINT").parquet(root)
+
+
+def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """The newest stored version below ``version`` (partition metadata only)."""
+    try:
+        rows = read_versions(spark, root).where(F.col(VERSION) < version).agg(F.max(VERSION)).collect()
+    except Exception:
+        return None
+    return rows[0][0]
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return read_versions(spark, root).where(F.col(VERSION) == version).select(*CELL_KEY, "value")
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The table as it stands: the newest version."""
+    newest = latest_version_before(spark, root, 2**62)
+    if newest is None:
+        raise FileNotFoundError(f"no table version under {root}")
+    return read_version(spark, root, newest)
+
+
+def write_version(table: DataFrame, root: str, version: int) -> None:
+    table.select(*CELL_KEY, "value").write.mode("overwrite").option("compression", "snappy").parquet(
+        _version_path(root, version)
+    )
+
+
+def upsert_version(spark: SparkSession, root: str, base: DataFrame, updates: DataFrame, version: int) -> None:
+    """Write version ``version``: the previous version (or ``base``) upserted."""
+    previous = latest_version_before(spark, root, version)
+    current = base if previous is None else read_version(spark, root, previous)
+    write_version(upsert_cells(current, updates), root, version)
