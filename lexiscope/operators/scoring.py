@@ -55,10 +55,12 @@ def _matched_by_join(df: DataFrame, lexicon: DataFrame, words: str, out: str) ->
 
     Word occurrences are tagged with a row id and position, semi-joined to
     the word list on a shuffle and gathered back per row in position order.
+    The tagged rows are checkpointed to the shared checkpoint folder first, so
+    both branches of the join see the same ids even when tasks are retried.
     """
     if df.isStreaming:
         raise ValueError("a streaming scorer needs a word list small enough to inline")
-    tagged = df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    tagged = df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     occurrences = tagged.select(ROW_ID, F.posexplode(words).alias("pos", "word"))
     hits = occurrences.join(lexicon_words(lexicon), "word", "left_semi")
     gathered = hits.groupBy(ROW_ID).agg(
