@@ -95,3 +95,24 @@ def page_words(html: Column) -> Column:
     body_words = split_words(visible_text(body_part(html)))
     head_words = split_words(visible_text(head_part(html)))
     return F.coalesce(F.concat(body_words, head_words), F.array().cast("array<string>"))
+
+
+def _visible_text_sql(part: str) -> str:
+    text = part
+    for pattern, repl in ((HIDDEN_CONTENT, ""), (INLINE_TAG, ""), (OTHER_TAG, " ")):
+        text = f"regexp_replace({text}, '{pattern}', '{repl}', 'g')"
+    for entity, char in TEXT_ENTITIES:
+        text = f"replace({text}, '{entity}', '{char}')"
+    return f"regexp_replace({text}, '{AMP_ENTITY}', '&', 'g')"
+
+
+def _split_words_sql(text: str) -> str:
+    return f"list_filter(string_split_regex({text}, '{WORD_SEPARATORS}'), lambda w: w <> '')"
+
+
+def page_words_sql(html: str) -> str:
+    """The same words as ``page_words``, as a DuckDB expression over column ``html``."""
+    head = f"regexp_extract({html}, '(?is)^(.*?)</head>', 1)"
+    body = f"regexp_replace({html}, '(?is)^.*?</head>', '')"
+    words = f"list_concat({_split_words_sql(_visible_text_sql(body))}, {_split_words_sql(_visible_text_sql(head))})"
+    return f"coalesce({words}, []::VARCHAR[])"

@@ -27,3 +27,12 @@ def store_pages(spark: SparkSession, root: str) -> DataFrame:
     files.write_pages_parquet(pages, out, mode="append")
     files.write_pages_parquet(pages, out, mode="append")
     return tables.read_pages_parquet(spark, out)
+
+
+# Reference SQL (DuckDB) for the comma-separated line format.
+PAGE_LINES_SQL = r"""select concat_ws(',', coalesce(link, ''), coalesce(query, ''), regexp_replace(coalesce(body, ''), '[,\r\n]', '', 'g')) as line
+from crawled_pages
+where not coalesce(regexp_matches(link, '[,\r\n]'), false) and not coalesce(regexp_matches(query, '[,\r\n]'), false)"""
+PAGE_LINES_READ_BACK_SQL = f"""select nullif(split_part(line, ',', 1), '') as link, nullif(split_part(line, ',', 2), '') as query,
+nullif(split_part(line, ',', 3), '') as body from ({PAGE_LINES_SQL})"""
+PAGES_APPENDED_TWICE_SQL = "select link, query, body from crawled_pages union all select link, query, body from crawled_pages"

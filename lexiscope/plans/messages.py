@@ -47,3 +47,14 @@ def encode_score_messages_int(spark: SparkSession, root: str) -> DataFrame:
     """Phrase totals of stored pages as keyed 4-byte integer messages."""
     totals = scoring.query_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
     return messages.score_messages_int(totals.where(F.col("query").isNotNull()), "query")
+
+
+# Reference SQL (DuckDB) for the compaction and score-encoding queries.
+from lexiscope.plans.scoring import COUNTRY_HIT_TOTALS_SQL as _COUNTRY_TOTALS_SQL
+from lexiscope.plans.scoring import PHRASE_HIT_TOTALS_SQL as _PHRASE_TOTALS_SQL
+
+COMPACTED_CHANGELOG_SQL = """select key, value, "offset" from score_messages where key is not null
+qualify row_number() over (partition by key order by "offset" desc) = 1 and value is not null"""
+COUNTRY_TEXT_MESSAGES_SQL = f"select encode(country) as key, encode(score::VARCHAR) as value from ({_COUNTRY_TOTALS_SQL})"
+PHRASE_INT_MESSAGES_SQL = f"""select encode(query) as key, unhex(lpad(to_hex(score & 4294967295), 8, '0')) as value
+from ({_PHRASE_TOTALS_SQL}) where query is not null"""

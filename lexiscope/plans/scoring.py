@@ -100,3 +100,47 @@ def approx_distinct_links_per_country(spark: SparkSession, root: str, rsd: float
     pages = tables.crawled_pages(spark, root).where(F.col("query").isNotNull() & F.col("link").isNotNull())
     with_country = scoring.with_country(pages)
     return with_country.groupBy("country").agg(F.approx_count_distinct("link", rsd).cast("bigint").alias("links"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating what the
+# scoring queries return; the tests compare each query with its statement.
+
+from lexiscope.functions.html import page_words_sql as _words_sql
+
+_COUNTRY_SQL = r"regexp_replace(replace(query, 'travel in', ''), '^[\x00-\x20]+|[\x00-\x20]+\z', '', 'g')"
+_LEXICON_LIST_SQL = "(select coalesce(list(distinct word), []::VARCHAR[]) as lex from lexicon where word is not null)"
+_PAGES_WITH_WORDS_SQL = f"""
+pages as (select row_number() over () as rid, link, query, body, {_words_sql('body')} as words from crawled_pages),
+hits as (select p.*, list_filter(words, lambda w: list_contains(l.lex, w)) as matched from pages p, {_LEXICON_LIST_SQL} l)"""
+
+PAGE_WORDS_SQL = f"with {_PAGES_WITH_WORDS_SQL} select link, query, words from pages"
+MATCHED_WORDS_SQL = f"with {_PAGES_WITH_WORDS_SQL} select link, query, matched from hits"
+PAGE_SCORES_SQL = f"with {_PAGES_WITH_WORDS_SQL} select link, query, len(matched)::BIGINT as score from hits"
+PHRASE_HIT_TOTALS_SQL = f"with {_PAGES_WITH_WORDS_SQL} select query, sum(len(matched))::BIGINT as score from hits group by query"
+COUNTRY_HIT_TOTALS_SQL = f"""with {_PAGES_WITH_WORDS_SQL}
+select {_COUNTRY_SQL} as country, sum(len(matched))::BIGINT as score from hits
+where query is not null group by 1 having sum(len(matched)) > 0"""
+COUNTRY_WORD_OCCURRENCES_SQL = f"""with {_PAGES_WITH_WORDS_SQL}
+select {_COUNTRY_SQL} as country, unnest(words) as word from pages where query is not null"""
+COUNTRY_HITS_SQL = f"""with {_PAGES_WITH_WORDS_SQL}
+select {_COUNTRY_SQL} as country, unnest(matched) as word from hits where query is not null"""
+COUNTRY_WORD_HIT_TOTALS_SQL = f"select country, word, count(*)::BIGINT as hits from ({COUNTRY_HITS_SQL}) group by 1, 2"
+TOP_THREE_WORDS_PER_COUNTRY_SQL = f"""select country, rank::INTEGER as rank, word, hits from (
+  select *, row_number() over (partition by country order by hits desc, word asc) as rank from ({COUNTRY_WORD_HIT_TOTALS_SQL})
+) where rank <= 3"""
+DISTINCT_LEXICON_WORDS_SQL = "select distinct word from lexicon where word is not null"
+LEXICON_WORD_USE_SQL = f"""with {_PAGES_WITH_WORDS_SQL},
+occ as (select rid, unnest(matched) as word from hits),
+per_word as (select word, count(*) as hits, count(distinct rid) as pages from occ group by word)
+select w.word, coalesce(p.hits, 0)::BIGINT as hits, coalesce(p.pages, 0)::BIGINT as pages
+from ({DISTINCT_LEXICON_WORDS_SQL}) w left join per_word p on p.word = w.word"""
+WORD_COUNTS_PER_PAGE_SQL = f"""with {_PAGES_WITH_WORDS_SQL},
+occ as (select rid, link, query, unnest(words) as word from pages)
+select link, query, word, count(*)::BIGINT as freq from occ group by rid, link, query, word"""
+WORD_COUNTS_PER_PHRASE_SQL = f"""with {_PAGES_WITH_WORDS_SQL},
+occ as (select query, unnest(words) as word from pages where query is not null)
+select query, word, count(*)::BIGINT as freq from occ group by query, word"""
+PHRASE_COUNTRIES_SQL = f"select query, {_COUNTRY_SQL} as country from (select distinct query from crawled_pages where query is not null)"
+PAGES_WITHOUT_PHRASE_SQL = "select link, body from crawled_pages where query is null"
+FLATTENED_BODIES_SQL = r"select link, query, regexp_replace(body, '[\r\n]', '', 'g') as body from crawled_pages"
