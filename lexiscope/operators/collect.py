@@ -99,7 +99,8 @@ def kept_links(hrefs: Column) -> Column:
 def result_page_hrefs(result_pages: DataFrame) -> DataFrame:
     """request_id, position, href for every href of every stored result page."""
     pages = result_pages.where(F.col("html").isNotNull())
-    return pages.select("request_id", F.posexplode(page_hrefs(F.col("html"))).alias("pos", "href")).select(
+    hrefs = pages.select("request_id", F.posexplode_outer(page_hrefs(F.col("html"))).alias("pos", "href"))
+    return hrefs.where(F.col("pos").isNotNull()).select(
         "request_id", (F.col("pos") + 1).cast("int").alias("position"), "href"
     )
 
@@ -107,8 +108,8 @@ def result_page_hrefs(result_pages: DataFrame) -> DataFrame:
 def result_links(result_pages: DataFrame) -> DataFrame:
     """request_id, query, position, link: kept targets ranked within a page."""
     pages = result_pages.where(F.col("html").isNotNull())
-    links = pages.select("request_id", "query", F.posexplode(kept_links(page_hrefs(F.col("html")))).alias("pos", "link"))
-    return links.select("request_id", "query", (F.col("pos") + 1).cast("int").alias("position"), "link")
+    links = pages.select("request_id", "query", F.posexplode_outer(kept_links(page_hrefs(F.col("html")))).alias("pos", "link"))
+    return links.where(F.col("pos").isNotNull()).select("request_id", "query", (F.col("pos") + 1).cast("int").alias("position"), "link")
 
 
 def result_link_rejects(result_pages: DataFrame) -> DataFrame:
@@ -154,8 +155,10 @@ def query_links(lines: DataFrame, result_pages: DataFrame, base: str = SEARCH_BA
     """line_no, position, query, link: every line paired with its kept links."""
     requests = search_requests(lines, base)
     links = requests.join(_links_per_url(result_pages), "request_url", "inner")
-    exploded = links.select("line_no", "query", F.posexplode("links").alias("pos", "link"))
-    return exploded.select("line_no", (F.col("pos") + 1).cast("int").alias("position"), "query", "link")
+    exploded = links.select("line_no", "query", F.posexplode_outer("links").alias("pos", "link"))
+    # posexplode_outer keeps the link extraction from being evaluated twice
+    # (see scoring.explode_items); empty lists give a null row, dropped here
+    return exploded.where(F.col("pos").isNotNull()).select("line_no", (F.col("pos") + 1).cast("int").alias("position"), "query", "link")
 
 
 def fetch_outcomes(fetches: DataFrame) -> DataFrame:

@@ -20,6 +20,18 @@ from lexiscope.sources.lexicon import MAX_INLINE_WORDS, inline_words, lexicon_wo
 ROW_ID = "_row_id"
 
 
+def explode_items(df: DataFrame, array: str, out: str, *keep: str) -> DataFrame:
+    """One row per array element, keeping ``keep`` columns.
+
+    ``explode`` makes the optimizer infer a non-empty-array filter and push
+    it below the projection that builds the array, which would run the whole
+    HTML-to-words chain twice. ``explode_outer`` plus a null filter above the
+    generator gives the same rows with the chain evaluated once.
+    """
+    exploded = df.select(*keep, F.explode_outer(array).alias(out))
+    return exploded.where(F.col(out).isNotNull())
+
+
 def with_words(pages: DataFrame, html: str = "body", out: str = "words") -> DataFrame:
     """Add the page's words (body words first, then head words)."""
     return pages.withColumn(out, page_words(F.col(html)))
@@ -118,21 +130,23 @@ def query_countries(pages: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
 
 def country_scores(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, score: lexicon hits per country; countries with none are absent."""
-    scores = page_scores(scorable(pages), lexicon).where(F.col("score") > 0)
+    scores = page_scores(scorable(pages), lexicon)
     totals = with_country(scores, phrase).groupBy("country").agg(F.sum("score").cast("bigint").alias("score"))
-    return totals
+    # filter after the aggregation: a filter on the page score would be pushed
+    # below the projection and evaluate the word chain a second time
+    return totals.where(F.col("score") > 0)
 
 
 def country_words(pages: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, word: one row per word occurrence of every scorable page."""
     words = with_words(spread(scorable(pages)))
-    return with_country(words, phrase).select("country", F.explode("words").alias("word"))
+    return explode_items(with_country(words, phrase), "words", "word", "country")
 
 
 def lexicon_hits(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, word: one row per hit occurrence of every scorable page."""
     hits = with_matched(with_words(spread(scorable(pages))), lexicon)
-    return with_country(hits, phrase).select("country", F.explode("matched").alias("word"))
+    return explode_items(with_country(hits, phrase), "matched", "word", "country")
 
 
 def country_word_totals(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
@@ -160,12 +174,15 @@ def top_lexicon_words_per_country(
 def word_frequencies(pages: DataFrame) -> DataFrame:
     """link, query, word, freq: occurrences of each distinct word per page row.
 
-    Identical page rows stay separate, so each row carries a row id. All the
-    words of a row sit in one task, so the map-side partial aggregation already
-    yields the final counts and the shuffle carries only the output.
+    Identical page rows stay separate, so each row gets a row id at the scan
+    and the pages are hash-partitioned by it. The aggregation by (row id,
+    word) then needs no second shuffle: one exchange of the input pages
+    replaces an exchange of the (larger) output, where link and query repeat
+    for every distinct word.
     """
-    words = with_words(spread(pages)).withColumn(ROW_ID, F.monotonically_increasing_id())
-    exploded = words.select(ROW_ID, "link", "query", F.explode("words").alias("word"))
+    tagged = pages.withColumn(ROW_ID, F.monotonically_increasing_id()).repartition(ROW_ID)
+    words = with_words(tagged)
+    exploded = explode_items(words, "words", "word", ROW_ID, "link", "query")
     counts = exploded.groupBy(ROW_ID, "link", "query", "word").agg(F.count(F.lit(1)).alias("freq"))
     return counts.drop(ROW_ID)
 
@@ -173,7 +190,7 @@ def word_frequencies(pages: DataFrame) -> DataFrame:
 def query_word_frequencies(pages: DataFrame) -> DataFrame:
     """query, word, freq: word occurrences over all pages of each phrase."""
     words = with_words(spread(scorable(pages)))
-    exploded = words.select("query", F.explode("words").alias("word"))
+    exploded = explode_items(words, "words", "word", "query")
     return exploded.groupBy("query", "word").agg(F.count(F.lit(1)).alias("freq"))
 
 

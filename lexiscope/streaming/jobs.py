@@ -81,14 +81,17 @@ def phrase_totals(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
-    """country, score: running hit count per country; only pages with hits enter.
+    """country, score: running hit count per country; only hits enter.
 
-    Because only pages with at least one hit reach the state store, a
-    country appears in a batch's update output only when its count changed.
+    Each hit is one row, so a country reaches the state store in a batch only
+    when its count changed; pages without hits add no row at all. Partial
+    aggregation folds a task's hits per country before the shuffle.
     """
-    scored = scored_pages(stream, lexicon).where(F.col("score") > 0)
-    with_country = scored.withColumn("country", country_of(F.col("query"), phrase))
-    return with_country.groupBy("country").agg(F.sum("score").cast("bigint").alias("score"))
+    pages = decoded_pages(stream).where(F.col("query").isNotNull())
+    matched = scoring.with_matched(scoring.with_words(pages), lexicon)
+    with_country = matched.withColumn("country", country_of(F.col("query"), phrase))
+    hits = scoring.explode_items(with_country, "matched", "word", "country")
+    return hits.groupBy("country").agg(F.count(F.lit(1)).alias("score"))
 
 
 # ---------------------------------------------------------------- running

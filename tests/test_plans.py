@@ -29,3 +29,26 @@ def test_coordinates_broadcast_only_when_small(spark):
     assert "BroadcastHashJoin" in executed(locate.locate(scores, coords))
     hinted = locate.bounded_broadcast(coords, 1)
     assert hinted is coords
+
+
+def test_explodes_and_country_filters_keep_one_regex_chain(spark, scratch):
+    pages = spark.createDataFrame([("l", "travel in X", "<p>nice</p>")] * 3, "link string, query string, body string")
+    pages.write.parquet(f"{scratch}/pages")
+    stored = tables.read_pages_parquet(spark, f"{scratch}/pages")
+    lex = lexicon_df(spark, ["nice", "fine"])
+    # 8 = four passes for the body part and four for the head part; the
+    # country expression adds one more
+    for df, passes in [
+        (scoring.country_scores(stored, lex), 9),
+        (scoring.country_words(stored), 9),
+        (scoring.lexicon_hits(stored, lex), 9),
+        (scoring.query_word_frequencies(stored), 8),
+        (scoring.word_frequencies(stored), 8),
+    ]:
+        assert executed(df).count("regexp_replace(") == passes
+
+
+def test_word_frequencies_shuffle_pages_once(spark, scratch):
+    pages = spark.createDataFrame([("l", "q", "a b a")], "link string, query string, body string")
+    plan = executed(scoring.word_frequencies(pages))
+    assert plan.count("Exchange") == 1
