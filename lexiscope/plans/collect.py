@@ -42,6 +42,13 @@ def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
     return collect.fetch_rejects(tables.web_fetches(spark, root))
 
 
+def download_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """line_no, query, link, reason for each result link whose download failed."""
+    return collect.download_rejects(
+        tables.search_phrases(spark, root), tables.result_pages(spark, root), tables.web_fetches(spark, root)
+    )
+
+
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     return collect.crawl_coverage(
         tables.search_phrases(spark, root), tables.result_pages(spark, root), tables.web_fetches(spark, root)

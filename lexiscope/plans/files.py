@@ -9,8 +9,15 @@ from lexiscope.sinks import files
 from lexiscope.sources import tables
 
 
-def pages_csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    return files.csv_lines(tables.crawled_pages(spark, root))
+def pages_csv_lines(spark: SparkSession, root: str, out: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write stored pages as unquoted comma-separated lines; rejects beside them.
+
+    Returns the lines as written (read back from the text folder).
+    """
+    out = out or new_work_dir(spark, "pages_csv_lines")
+    rejects = files.write_pages_csv(tables.crawled_pages(spark, root), f"{out}/lines", mode=mode)
+    rejects.write.mode(mode).parquet(f"{out}/rejects")
+    return spark.read.text(f"{out}/lines").withColumnRenamed("value", "line")
 
 
 def pages_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators import messages, scoring
+from lexiscope.session import new_work_dir
+from lexiscope.sinks import topic
 from lexiscope.session import spread
 from lexiscope.sources import tables
 
@@ -25,8 +27,11 @@ def message_page_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("offset", "query", F.size("matched").cast("bigint").alias("score"))
 
 
-def encode_page_messages(spark: SparkSession, root: str) -> DataFrame:
-    return messages.encode_page_messages(tables.crawled_pages(spark, root))
+def encode_page_messages(spark: SparkSession, root: str, topic_dir: str | None = None) -> DataFrame:
+    """Stored pages appended as keyless JSON messages to the page topic's folder."""
+    folder = topic_dir or new_work_dir(spark, "page_topic")
+    topic.publish(messages.encode_page_messages(tables.crawled_pages(spark, root)), folder)
+    return spark.read.schema("key BINARY, value BINARY").parquet(folder)
 
 
 def decoded_score_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -40,13 +45,20 @@ def latest_scores(spark: SparkSession, root: str) -> DataFrame:
 def encode_score_messages_text(spark: SparkSession, root: str) -> DataFrame:
     """Country totals of stored pages as keyed decimal-text messages."""
     totals = scoring.country_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
-    return messages.score_messages_text(totals, "country")
+    return _published(spark, messages.score_messages_text(totals, "country"))
 
 
 def encode_score_messages_int(spark: SparkSession, root: str) -> DataFrame:
     """Phrase totals of stored pages as keyed 4-byte integer messages."""
     totals = scoring.query_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
-    return messages.score_messages_int(totals.where(F.col("query").isNotNull()), "query")
+    return _published(spark, messages.score_messages_int(totals.where(F.col("query").isNotNull()), "query"))
+
+
+def _published(spark: SparkSession, msgs: DataFrame) -> DataFrame:
+    """Publish one batch of score messages to a fresh topic folder; read it back."""
+    folder = new_work_dir(spark, "score_topic")
+    topic.write_batch(msgs, folder, 0)
+    return spark.read.schema("key BINARY, value BINARY").parquet(f"{folder}/batch=0")
 
 
 # Reference SQL (DuckDB) for the compaction and score-encoding queries.

@@ -99,3 +99,27 @@ def test_download_log_splits_into_pages_and_rejects(spark):
     assert pages == {(1, "ab"), (2, "")}
     rejects = {(r.fetch_id, r.status, r.reason) for r in collect.fetch_rejects(fetches).collect()}
     assert rejects == {(3, 500, "HTTP 500"), (4, None, "connection reset"), (5, 302, "HTTP 302")}
+
+
+def test_download_rejects_give_reasons(spark):
+    lines = lines_df(spark, ["travel in X"])
+    results = results_df(spark, [(1, "travel in X", url("travel+in+x"), 200, T0, RESULT_HTML)])
+    fetches = fetches_df(
+        spark,
+        [
+            (1, "http://a.example/x%3Fy&sa=U&x=1", T0, 200, "text/html", None, ["ok"]),
+            (2, "https://b.example/p", T0, 404, None, None, None),
+        ],
+    )
+    got = sorted((r.link, r.reason) for r in collect.download_rejects(lines, results, fetches).collect())
+    assert got == [("https://b.example/p", "HTTP 404")]
+
+
+def test_phrase_files_keep_blank_lines_and_order(spark, scratch):
+    from lexiscope.sources.tables import phrase_argument, read_phrase_file
+
+    with open(f"{scratch}/phrases.txt", "w", encoding="utf-8") as f:
+        f.write("travel in Chad\n\ntravel in Peru \ntravel in Chad\n")
+    got = [(r.line_no, r.line) for r in read_phrase_file(spark, f"{scratch}/phrases.txt").orderBy("line_no").collect()]
+    assert got == [(1, "travel in Chad"), (2, ""), (3, "travel in Peru "), (4, "travel in Chad")]
+    assert phrase_argument(spark, "travel in Mali").collect()[0].line == "travel in Mali"

@@ -140,3 +140,19 @@ def test_located_stream_joins_coordinates(spark, scratch):
     jobs.run_until_drained(jobs.locate_stream_job(read_topic_stream(spark, source), coords, out, DRAIN))
     got = Counter(tuple(r) for r in spark.read.parquet(out.output).collect())
     assert got == Counter({("Chad", 4, 18.7, 15.4): 2, ("Chad", None, 18.7, 15.4): 2})
+
+
+def test_processing_time_trigger_resumes_after_stop(spark, scratch):
+    source = f"{scratch}/topic"
+    out = jobs.outputs_under(f"{scratch}/job")
+    lex = lexicon_df(spark, ["nice", "fine"])
+    for b in range(2):
+        land(spark, source, b)
+        queries = jobs.running_query_scores(
+            read_topic_stream(spark, source), lex, out, {"processingTime": "1 second"}
+        )
+        for q in queries:
+            q.processAllAvailable()
+            q.stop()
+    final = {r.query: r.score for r in jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query").collect()}
+    assert final == {"travel in A": 3, "travel in B": 1, "travel in C": 0, "travel in D": 0}
