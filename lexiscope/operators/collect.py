@@ -25,7 +25,7 @@ WHITE_SPACE = r"\s"
 # Where the body starts, comments and scripts (unclosed ones run to the end),
 # and quoted href attributes of elements (any case, either quote).
 BODY_START = r"(?is)<body\b[^>]*>"
-HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
+HIDDEN_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b[^>]*>.*?(?:</script\s*>|\z))"
 HREF_ATTRIBUTE = r"""(?is)<[a-z][^>]*?\shref\s*=\s*("[^"]*"|'[^']*')"""
 
 # Entities decoded in attribute values; '&amp;' last.
