@@ -73,7 +73,7 @@ def snapshot_stream_job(spark: SparkSession, root: str) -> DataFrame:
         spark, _page_stream(spark, root), tables.lexicon(spark, root), tables.score_cells(spark, root), table_root, out, DRAIN
     )
     jobs.run_until_drained(queries)
-    if keyed_table.latest_version_before(spark, table_root, 2**62) is None:
+    if keyed_table.newest_version(spark, table_root) is None:
         current = cells.current_cells(tables.score_cells(spark, root))
         return current.select("row_key", "family", "qualifier", "value")
     return keyed_table.read_current(spark, table_root)

@@ -1,60 +1,71 @@
-"""A keyed score table stored as immutable Parquet versions.
+"""A keyed score table stored as immutable Parquet versions with a commit log.
 
-Each upsert writes the whole table to a new version folder,
-``<root>/version=<n>``, and never touches the version it read, so readers
-see either the old or the new table and a failed write leaves no damage.
+Each upsert writes the whole table to a new folder ``<root>/version=<n>``
+and only then appends ``n`` to the commit log ``<root>/_commits``. Readers
+take the newest committed version, so a write cut short by a lost executor
+or driver is never seen, and the version being read is never touched.
 Writing version ``n`` again (a replayed micro-batch) rebuilds the same
-content from version ``n - 1``, so replays are harmless.
+content from the newest committed version below ``n``, so replays are
+harmless.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators.cells import upsert_cells
 from lexiscope.schemas import CELL_KEY
 
-VERSION = "version"
+TABLE_DDL = "row_key STRING, family STRING, qualifier STRING, value BINARY"
+COMMITS_DDL = "version BIGINT"
 
 
 def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION}={version}"
+    return f"{root.rstrip('/')}/version={version}"
 
 
-def read_versions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("row_key STRING, family STRING, qualifier STRING, value BINARY, version BIGINT").parquet(root)
+def _commits_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
 
 
 def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
-    """The newest stored version below ``version`` (partition metadata only)."""
+    """The newest committed version below ``version``, or None."""
     try:
-        rows = read_versions(spark, root).where(F.col(VERSION) < version).agg(F.max(VERSION)).collect()
-    except Exception:
+        commits = spark.read.schema(COMMITS_DDL).parquet(_commits_path(root))
+        return commits.where(F.col("version") < version).agg(F.max("version")).collect()[0][0]
+    except AnalysisException:
         return None
-    return rows[0][0]
+
+
+def newest_version(spark: SparkSession, root: str) -> int | None:
+    return latest_version_before(spark, root, 2**62)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return read_versions(spark, root).where(F.col(VERSION) == version).select(*CELL_KEY, "value")
+    return spark.read.schema(TABLE_DDL).parquet(_version_path(root, version))
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The table as it stands: the newest version."""
-    newest = latest_version_before(spark, root, 2**62)
+    """The table as it stands: the newest committed version."""
+    newest = newest_version(spark, root)
     if newest is None:
-        raise FileNotFoundError(f"no table version under {root}")
+        raise FileNotFoundError(f"no committed table version under {root}")
     return read_version(spark, root, newest)
 
 
 def write_version(table: DataFrame, root: str, version: int) -> None:
+    """Write version ``version`` in full, then record it in the commit log."""
+    spark = table.sparkSession
     table.select(*CELL_KEY, "value").write.mode("overwrite").option("compression", "snappy").parquet(
         _version_path(root, version)
     )
+    spark.createDataFrame([(version,)], COMMITS_DDL).coalesce(1).write.mode("append").parquet(_commits_path(root))
 
 
 def upsert_version(spark: SparkSession, root: str, base: DataFrame, updates: DataFrame, version: int) -> None:
-    """Write version ``version``: the previous version (or ``base``) upserted."""
+    """Write version ``version``: the newest committed version below it (or ``base``) upserted."""
     previous = latest_version_before(spark, root, version)
     current = base if previous is None else read_version(spark, root, previous)
     write_version(upsert_cells(current, updates), root, version)
