@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiscope.operators import collect
+from pyspark.sql import functions as F
+
+from lexiscope.operators import collect, messages
 from lexiscope.session import new_work_dir
-from lexiscope.sinks import files
+from lexiscope.sinks import files, topic
 from lexiscope.sources import tables
 
 
@@ -58,9 +60,10 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
 def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Phrase lines to stored pages, with failed searches and downloads reported.
 
-    Writes ``pages`` (Parquet, or CSV lines with ``fmt="csv"``),
-    ``search_rejects`` and ``download_rejects`` under ``out`` and returns the
-    stored pages read back.
+    Writes ``pages`` (Parquet; CSV lines with ``fmt="csv"``; keyless JSON
+    messages to a page-topic folder with ``fmt="topic"``), ``search_rejects``
+    and ``download_rejects`` under ``out`` and returns the stored pages read
+    back.
     """
     out = out or new_work_dir(spark, "collect_job")
     lines = tables.search_phrases(spark, root)
@@ -72,6 +75,10 @@ def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str
     if fmt == "csv":
         files.write_pages_csv(pages, f"{out}/pages", mode="overwrite")
         return tables.read_pages_csv(spark, f"{out}/pages")
+    if fmt == "topic":
+        topic.publish(messages.encode_page_messages(pages), f"{out}/pages")
+        landed = spark.read.schema("key BINARY, value BINARY").parquet(f"{out}/pages")
+        return messages.decoded_page_messages(landed.withColumn("offset", F.lit(None).cast("bigint"))).drop("offset")
     files.write_pages_parquet(pages, f"{out}/pages", mode="overwrite")
     return tables.read_pages_parquet(spark, f"{out}/pages")
 

@@ -123,3 +123,16 @@ def test_phrase_files_keep_blank_lines_and_order(spark, scratch):
     got = [(r.line_no, r.line) for r in read_phrase_file(spark, f"{scratch}/phrases.txt").orderBy("line_no").collect()]
     assert got == [(1, "travel in Chad"), (2, ""), (3, "travel in Peru "), (4, "travel in Chad")]
     assert phrase_argument(spark, "travel in Mali").collect()[0].line == "travel in Mali"
+
+
+def test_collection_writes_any_page_format(spark, scratch, data_dir):
+    import os
+
+    from lexiscope.plans import collect as plans
+
+    root = os.path.join(data_dir, "sf0.001")
+    as_parquet = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/pq").collect())
+    as_topic = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/topic", fmt="topic").collect())
+    as_csv = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/csv", fmt="csv").collect())
+    assert as_parquet == as_topic
+    assert sum(as_csv.values()) == sum(as_parquet.values())
