@@ -83,7 +83,7 @@ def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str
     return tables.read_pages_parquet(spark, f"{out}/pages")
 
 
-# Reference SQL (DuckDB) for the download-log queries.
+# DuckDB statements of the download-log queries.
 DOWNLOADED_PAGES_SQL = """select fetch_id, link, coalesce(array_to_string(body_lines, ''), '') as body from web_fetches
 where error is null and status between 200 and 299"""
 FAILED_DOWNLOADS_SQL = """select fetch_id, link, status, coalesce(error, 'HTTP ' || status::VARCHAR) as reason from web_fetches

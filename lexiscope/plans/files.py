@@ -36,7 +36,7 @@ def store_pages(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_pages_parquet(spark, out)
 
 
-# Reference SQL (DuckDB) for the comma-separated line format.
+# DuckDB statements of the comma-separated line format.
 PAGE_LINES_SQL = r"""select concat_ws(',', coalesce(link, ''), coalesce(query, ''), regexp_replace(coalesce(body, ''), '[,\r\n]', '', 'g')) as line
 from crawled_pages
 where not coalesce(regexp_matches(link, '[,\r\n]'), false) and not coalesce(regexp_matches(query, '[,\r\n]'), false)"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators import messages, scoring
-from lexiscope.session import new_work_dir
+from lexiscope.plans.scoring import COUNTRY_HIT_TOTALS_SQL as _COUNTRY_TOTALS_SQL
+from lexiscope.plans.scoring import PHRASE_HIT_TOTALS_SQL as _PHRASE_TOTALS_SQL
+from lexiscope.session import new_work_dir, spread
 from lexiscope.sinks import topic
-from lexiscope.session import spread
 from lexiscope.sources import tables
 
 
@@ -61,10 +62,7 @@ def _published(spark: SparkSession, msgs: DataFrame) -> DataFrame:
     return spark.read.schema("key BINARY, value BINARY").parquet(f"{folder}/batch=0")
 
 
-# Reference SQL (DuckDB) for the compaction and score-encoding queries.
-from lexiscope.plans.scoring import COUNTRY_HIT_TOTALS_SQL as _COUNTRY_TOTALS_SQL
-from lexiscope.plans.scoring import PHRASE_HIT_TOTALS_SQL as _PHRASE_TOTALS_SQL
-
+# DuckDB statements of the compaction and score-encoding queries.
 COMPACTED_CHANGELOG_SQL = """select key, value, "offset" from score_messages where key is not null
 qualify row_number() over (partition by key order by "offset" desc) = 1 and value is not null"""
 COUNTRY_TEXT_MESSAGES_SQL = f"select encode(country) as key, encode(score::VARCHAR) as value from ({_COUNTRY_TOTALS_SQL})"

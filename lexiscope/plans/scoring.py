@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiscope.functions.html import body_part, head_part, visible_text
+from lexiscope.functions.html import page_words_sql as _words_sql
+from lexiscope.functions.text import flatten_lines
 from lexiscope.operators import scoring
 from lexiscope.session import spread
 from lexiscope.sources import tables
 from lexiscope.sources.lexicon import lexicon_words as _lexicon_words
-from lexiscope.functions.text import flatten_lines
-from pyspark.sql import functions as F
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +104,9 @@ def approx_distinct_links_per_country(spark: SparkSession, root: str, rsd: float
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) stating what the
+# DuckDB statements (over views named after the tables) of what the
 # scoring queries return; the tests compare each query with its statement.
 
-from lexiscope.functions.html import page_words_sql as _words_sql
-
 _COUNTRY_SQL = r"regexp_replace(replace(query, 'travel in', ''), '^[\x00-\x20]+|[\x00-\x20]+\z', '', 'g')"
 _LEXICON_LIST_SQL = "(select coalesce(list(distinct word), []::VARCHAR[]) as lex from lexicon where word is not null)"
 _PAGES_WITH_WORDS_SQL = f"""

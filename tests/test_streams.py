@@ -11,7 +11,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from conftest import lexicon_df
-from lexiscope.operators import cells
 from lexiscope.sinks import keyed_table, topic
 from lexiscope.streaming import jobs
 from lexiscope.streaming.sources import read_topic_stream
@@ -42,12 +41,10 @@ def run_in_two_restarts(spark, scratch, start):
     source = f"{scratch}/topic"
     out = jobs.outputs_under(f"{scratch}/job")
     lex = lexicon_df(spark, ["nice", "fine", "good-looking"])
-    per_batch = []
     for b in range(2):
         land(spark, source, b)
         stream = read_topic_stream(spark, source, max_files_per_trigger=1)
         jobs.run_until_drained(start(stream, lex, out))
-        per_batch.append(out)
     return out
 
 
