@@ -149,6 +149,20 @@ def lexicon_hits(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRA
     return explode_items(with_country(hits, phrase), "matched", "word", "country")
 
 
+def lexicon_join(occurrences: DataFrame, lexicon: DataFrame, max_broadcast: int = MAX_INLINE_WORDS) -> DataFrame:
+    """Word occurrences (any columns plus ``word``) inner-joined to the lexicon.
+
+    The relational form of ``lexicon_hits``: the distinct word list is
+    broadcast after a bounded size check, else joined on a shuffle. It yields
+    the same rows as filtering with the inlined word set, which the scoring
+    operators prefer because it needs no exploded occurrence table.
+    """
+    from lexiscope.operators.locate import bounded_broadcast
+
+    words = bounded_broadcast(lexicon_words(lexicon), max_broadcast)
+    return occurrences.join(words, "word", "inner").select(*occurrences.columns)
+
+
 def country_word_totals(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, word, hits: each country's total broken down by lexicon word."""
     hits = lexicon_hits(pages, lexicon, phrase)

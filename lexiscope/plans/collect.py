@@ -57,6 +57,28 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def download_job(spark: SparkSession, links: DataFrame, out: str, transport=None) -> DataFrame:
+    """Download ``links`` once, store the outcome, then split pages and rejects.
+
+    ``links`` needs a ``link`` column; the transport sees every column.
+
+    Spark may re-run a task or re-plan a query, so downloads (side effects)
+    are written to ``out/downloads`` first; ``out/pages`` and ``out/rejects``
+    are both derived from that stored table, never from a second download.
+    Returns the stored downloads.
+    """
+    from lexiscope.operators.fetch import fetch_pages
+
+    fetched = fetch_pages(links, transport=transport)
+    fetched.withColumn("fetch_id", F.monotonically_increasing_id()).withColumn(
+        "fetched_at", F.current_timestamp()
+    ).write.mode("overwrite").parquet(f"{out}/downloads")
+    stored = spark.read.parquet(f"{out}/downloads")
+    collect.fetched_pages(stored).write.mode("overwrite").parquet(f"{out}/pages")
+    collect.fetch_rejects(stored).write.mode("overwrite").parquet(f"{out}/rejects")
+    return stored
+
+
 def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Phrase lines to stored pages, with failed searches and downloads reported.
 
