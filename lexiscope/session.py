@@ -30,6 +30,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+# Tasks per core when a small input is spread, so that a few very large
+# pages do not leave most cores idle at the end of the stage.
+TASKS_PER_CORE = 3
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over at least the cluster's parallelism.
 
@@ -41,5 +46,5 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism * TASKS_PER_CORE)
     return df
