@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscope.operators import cells
-from lexiscope.session import new_work_dir
+from lexiscope.session import TASKS_PER_CORE, new_work_dir
 from lexiscope.sinks import keyed_table
 from lexiscope.sources import tables
 from lexiscope.sources.coordinates import parse_coordinate_lines
@@ -22,7 +22,8 @@ DRAIN = {"availableNow": True}
 
 
 def _page_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_stream(spark, root, file_name="page_messages.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return read_topic_stream(spark, root, file_name="page_messages.parquet", partitions=cores * TASKS_PER_CORE)
 
 
 def _score_stream(spark: SparkSession, root: str) -> DataFrame:
