@@ -136,3 +136,24 @@ def test_collection_writes_any_page_format(spark, scratch, data_dir):
     as_csv = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/csv", fmt="csv").collect())
     assert as_parquet == as_topic
     assert sum(as_csv.values()) == sum(as_parquet.values())
+
+
+HREF_FRAGMENTS = [
+    "<body>", "<BODY class='x'>", "<head>", "</head>", "<a ", "<A ", "<link ", 'href="', "HREF='", "href = \"", '"', "'",
+    ">", "</a>", "/url?q=", "http://", "https://", "ftp://", "a.example/", "google", "&amp;", "&lt;", "&quot;", "sa=U",
+    "&sa=", "&amp;sa=", "%3F", " ", "\n", "<!--", "-->", "<script>", "</script>", "x", "<p>", "data-href=\"z\"",
+]
+
+
+def test_random_result_pages_match_the_plain_rules(spark):
+    import random
+
+    import textref
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    docs = ["".join(rng.choice(HREF_FRAGMENTS) for _ in range(rng.randint(0, 50))) for _ in range(600)]
+    df = spark.createDataFrame(list(enumerate(docs)), "i int, html string")
+    hrefs = collect.page_hrefs(F.col("html"))
+    got = {r.i: (r.h, r.k) for r in df.select("i", hrefs.alias("h"), collect.kept_links(hrefs).alias("k")).collect()}
+    assert [d for i, d in enumerate(docs) if got[i] != (textref.hrefs(d), textref.kept_links(d))] == []

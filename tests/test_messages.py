@@ -80,3 +80,19 @@ def test_latest_scores_follow_offsets_and_tombstones(spark):
     msgs = spark.createDataFrame(rows, "offset bigint, key binary, value binary")
     got = {bytes(r.key): (bytes(r.value), r.offset) for r in messages.latest_scores(msgs).collect()}
     assert got == {b"A": (b"3", 2), b"C": (b"2", 5)}
+
+
+def test_random_pages_survive_encoding(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ['"', "\\", "\t", "\n", "\r", "\x00", "\x1f", "<", ">", "&", "'", "é", "日", "😀", " ", " ", "a", "/", "{", "}"]
+
+    def text():
+        return None if rng.random() < 0.15 else "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30)))
+
+    rows = [(text(), text(), text()) for _ in range(400)]
+    encoded = messages.encode_page_messages(pages_df(spark, rows)).withColumn("offset", F.monotonically_increasing_id())
+    decoded = [(r.link, r.query, r.body) for r in messages.decoded_page_messages(encoded).collect()]
+    assert sorted(map(repr, decoded)) == sorted(map(repr, rows))
+    assert messages.page_message_rejects(encoded).count() == 0

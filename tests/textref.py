@@ -31,3 +31,30 @@ def words(html):
 
 def country(query):
     return query.replace("travel in", "").strip("".join(chr(i) for i in range(0x21)))
+
+
+def hrefs(html):
+    """href values of body elements outside comments and scripts, decoded."""
+    m = re.search(r"<body\b[^>]*>", html, re.I | re.S)
+    if not m:
+        return []
+    body = re.sub(r"<!--.*?(?:-->|\Z)|<script\b[^>]*>.*?(?:</script\s*>|\Z)", "", html[m.end():], flags=re.I | re.S)
+    out = []
+    for mm in re.finditer(r"""<[a-z][^>]*?\shref\s*=\s*("[^"]*"|'[^']*')""", body, re.I | re.S):
+        v = mm.group(1)[1:-1]
+        for e, c in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")]:
+            v = v.replace(e, c)
+        out.append(v)
+    return out
+
+
+def kept_links(html):
+    out = []
+    for h in hrefs(html):
+        m = re.match(r"/url\?q=(.*)&sa=", h)
+        if not m or "google" in m.group(1):
+            continue
+        t = m.group(1)
+        if re.match(r"https?://", t) and not re.search(r"[ \t\n\x0b\f\r]", t):
+            out.append(t)
+    return out
