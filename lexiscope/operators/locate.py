@@ -34,24 +34,27 @@ def located_scores(decoded: DataFrame, coordinates: DataFrame) -> DataFrame:
 def country_clusters(located: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """country, cluster, score, longitude, latitude: k-means on map and score.
 
-    Longitude, latitude and score are standardised so that none dominates;
-    rows missing any of them are left out. Spark ML's k-means runs
-    distributed; only the k centres live on the driver.
+    Longitude, latitude and score are standardised (one global aggregate of
+    six numbers reaches the driver) so that none dominates; rows missing any
+    of them are left out. Spark ML's k-means runs distributed; only the k
+    centres live on the driver.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
+    features = ["longitude", "latitude", "score_d"]
     points = located.where(
         F.col("longitude").isNotNull() & F.col("latitude").isNotNull() & F.col("score").isNotNull()
     ).withColumn("score_d", F.col("score").cast("double"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["longitude", "latitude", "score_d"], outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
-        ]
-    )
-    model = pipeline.fit(points)
-    clustered = model.transform(points)
-    return clustered.select("country", F.col("cluster").cast("int"), "score", "longitude", "latitude")
+    stats = points.agg(
+        *[F.mean(c).alias(f"m_{c}") for c in features], *[F.stddev_pop(c).alias(f"s_{c}") for c in features]
+    ).collect()[0]
+    columns = ["country", F.col("cluster").cast("int").alias("cluster"), "score", "longitude", "latitude"]
+    if stats[f"m_{features[0]}"] is None:
+        return points.withColumn("cluster", F.lit(None).cast("int")).select(*columns)
+    for c in features:
+        spread_ = stats[f"s_{c}"] or 1.0
+        points = points.withColumn(f"z_{c}", (F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(spread_))
+    assembled = VectorAssembler(inputCols=[f"z_{c}" for c in features], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
+    return model.transform(assembled).select(*columns)
