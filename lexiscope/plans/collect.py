@@ -13,34 +13,42 @@ from lexiscope.sources import tables
 
 
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
+    """line_no, query, request_url: the search request URL of every phrase line."""
     return collect.search_requests(tables.search_phrases(spark, root))
 
 
 def result_page_hrefs(spark: SparkSession, root: str) -> DataFrame:
+    """request_id, position, href: every link target of each stored result page."""
     return collect.result_page_hrefs(tables.result_pages(spark, root))
 
 
 def result_links(spark: SparkSession, root: str) -> DataFrame:
+    """request_id, query, position, link: kept redirect targets of each result page."""
     return collect.result_links(tables.result_pages(spark, root))
 
 
 def result_link_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """request_id, position, target: malformed redirect targets, reported instead of aborting."""
     return collect.result_link_rejects(tables.result_pages(spark, root))
 
 
 def query_links(spark: SparkSession, root: str) -> DataFrame:
+    """line_no, position, query, link: every phrase line paired with its result links."""
     return collect.query_links(tables.search_phrases(spark, root), tables.result_pages(spark, root))
 
 
 def search_failures(spark: SparkSession, root: str) -> DataFrame:
+    """line_no, query, request_url, status of phrase lines whose search failed."""
     return collect.search_failures(tables.search_phrases(spark, root), tables.result_pages(spark, root))
 
 
 def fetched_pages(spark: SparkSession, root: str) -> DataFrame:
+    """fetch_id, link, body of successful downloads in the download log."""
     return collect.fetched_pages(tables.web_fetches(spark, root))
 
 
 def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """fetch_id, link, status, reason of failed downloads in the download log."""
     return collect.fetch_rejects(tables.web_fetches(spark, root))
 
 
@@ -52,6 +60,7 @@ def download_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """line_no, query, links, pages, failures: how much of each phrase line's search was collected."""
     return collect.crawl_coverage(
         tables.search_phrases(spark, root), tables.result_pages(spark, root), tables.web_fetches(spark, root)
     )

@@ -10,6 +10,7 @@ from lexiscope.sources.coordinates import parse_coordinate_lines
 
 
 def parsed_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """country, longitude, latitude from the coordinates file lines."""
     return parse_coordinate_lines(tables.coordinate_lines(spark, root))
 
 

@@ -14,10 +14,12 @@ from lexiscope.sources import tables
 
 
 def decoded_page_messages(spark: SparkSession, root: str) -> DataFrame:
+    """offset, link, query, body of every page message that decodes."""
     return messages.decoded_page_messages(tables.page_messages(spark, root))
 
 
 def page_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """offset, value of every page message that does not decode."""
     return messages.page_message_rejects(tables.page_messages(spark, root))
 
 
@@ -36,10 +38,12 @@ def encode_page_messages(spark: SparkSession, root: str, topic_dir: str | None =
 
 
 def decoded_score_messages(spark: SparkSession, root: str) -> DataFrame:
+    """offset, country, score of every score message, score parsed strictly."""
     return messages.decoded_score_messages(tables.score_messages(spark, root))
 
 
 def latest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """key, value, offset: the score changelog compacted to the current value per key."""
     return messages.latest_scores(tables.score_messages(spark, root))
 
 

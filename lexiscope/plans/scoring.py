@@ -27,62 +27,77 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_words(spark: SparkSession, root: str) -> DataFrame:
+    """link, query, words: each stored page split into words, body words before head words."""
     return scoring.page_words_of(tables.crawled_pages(spark, root))
 
 
 def matched_words(spark: SparkSession, root: str) -> DataFrame:
+    """link, query, matched: each stored page's lexicon hits in page order, repeats kept."""
     return scoring.matched_words(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def page_scores(spark: SparkSession, root: str) -> DataFrame:
+    """link, query, score: lexicon hits of each stored page row (null or empty body 0)."""
     return scoring.page_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def query_scores(spark: SparkSession, root: str) -> DataFrame:
+    """query, score: page scores summed per exact search phrase, zero totals kept."""
     return scoring.query_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def country_scores(spark: SparkSession, root: str) -> DataFrame:
+    """country, score: lexicon hits per country; countries without hits are absent."""
     return scoring.country_scores(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def country_words(spark: SparkSession, root: str) -> DataFrame:
+    """country, word: one row per word occurrence of every page with a phrase."""
     return scoring.country_words(tables.crawled_pages(spark, root))
 
 
 def lexicon_hits(spark: SparkSession, root: str) -> DataFrame:
+    """country, word: one row per lexicon hit of every page with a phrase."""
     return scoring.lexicon_hits(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def lexicon_words(spark: SparkSession, root: str) -> DataFrame:
+    """word: the lexicon as a relation of distinct words."""
     return _lexicon_words(tables.lexicon(spark, root))
 
 
 def lexicon_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """word, hits, pages: how often each lexicon word occurs and on how many page rows."""
     return scoring.lexicon_word_totals(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def country_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """country, word, hits: each country's hit total broken down by lexicon word."""
     return scoring.country_word_totals(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def top_lexicon_words_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """country, rank, word, hits: the three most frequent lexicon words per country."""
     return scoring.top_lexicon_words_per_country(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
 
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """link, query, word, freq: occurrences of each distinct word within each page row."""
     return scoring.word_frequencies(tables.crawled_pages(spark, root))
 
 
 def query_word_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """query, word, freq: word occurrences over all pages of each search phrase."""
     return scoring.query_word_frequencies(tables.crawled_pages(spark, root))
 
 
 def query_countries(spark: SparkSession, root: str) -> DataFrame:
+    """query, country: the country of each distinct phrase, with 'travel in' deleted."""
     return scoring.query_countries(tables.crawled_pages(spark, root))
 
 
 def unscorable_pages(spark: SparkSession, root: str) -> DataFrame:
+    """link, body: quarantined page rows whose search phrase is missing."""
     return scoring.unscorable_pages(tables.crawled_pages(spark, root))
 
 

@@ -37,36 +37,42 @@ def _run(spark: SparkSession, name: str, start) -> jobs.Outputs:
 
 
 def running_query_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase totals of the drained page stream, every known phrase each batch."""
     out = _run(spark, "running_query_scores", lambda o: jobs.running_query_scores(
         _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
     return jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query")
 
 
 def query_score_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase totals of the drained page stream, touched phrases each batch."""
     out = _run(spark, "query_score_changelog", lambda o: jobs.query_score_changelog(
         _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
     return jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query")
 
 
 def running_country_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Country hit counts of the drained page stream, changed countries each batch."""
     out = _run(spark, "running_country_scores", lambda o: jobs.running_country_scores(
         _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
     return jobs.latest_rows(spark, out.output, "country STRING, score BIGINT", "country")
 
 
 def country_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Changed country totals as keyed decimal-text messages; the compacted topic."""
     out = _run(spark, "country_stream_job", lambda o: jobs.country_stream_job(
         _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
     return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
 
 
 def changelog_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Touched phrase totals as keyed 4-byte messages; the compacted topic."""
     out = _run(spark, "changelog_stream_job", lambda o: jobs.changelog_stream_job(
         _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
     return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
 
 
 def snapshot_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed score table after upserting every phrase total at each batch."""
     work = new_work_dir(spark, "snapshot_stream_job")
     out = jobs.outputs_under(work)
     table_root = f"{work}/table"
@@ -81,17 +87,20 @@ def snapshot_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locate_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded score messages joined to coordinates, one output per micro-batch."""
     coords = parse_coordinate_lines(tables.coordinate_lines(spark, root))
     out = _run(spark, "locate_stream_job", lambda o: jobs.locate_stream_job(_score_stream(spark, root), coords, o, DRAIN))
     return spark.read.schema("country STRING, score BIGINT, longitude DOUBLE, latitude DOUBLE").parquet(out.output)
 
 
 def land_page_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Page messages landed as a stored page table; rejects kept apart."""
     out = _run(spark, "land_page_stream", lambda o: jobs.land_page_stream(_page_stream(spark, root), o, DRAIN))
     return tables.read_pages_parquet(spark, out.output)
 
 
 def country_map_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running country hit counts joined to their coordinates, latest per country."""
     coords = parse_coordinate_lines(tables.coordinate_lines(spark, root))
     out = _run(spark, "country_map_stream", lambda o: jobs.country_map_stream(
         _page_stream(spark, root), tables.lexicon(spark, root), coords, o, DRAIN))

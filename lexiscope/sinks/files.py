@@ -38,7 +38,3 @@ def write_pages_csv(pages: DataFrame, path: str, mode: str = "append") -> DataFr
 def write_pages_parquet(pages: DataFrame, path: str, mode: str = "append", compression: str = "snappy") -> None:
     """Write pages as compressed Parquet; ``append`` adds, ``overwrite`` replaces."""
     pages.select("link", "query", "body").write.mode(mode).option("compression", compression).parquet(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
