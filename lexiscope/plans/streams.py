@@ -30,8 +30,12 @@ def _score_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_topic_stream(spark, root, file_name="score_messages.parquet")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(spark: SparkSession, name: str, start) -> jobs.Outputs:
-    out = jobs.outputs_under(new_work_dir(spark, name))
+    out = jobs.outputs_under(new_work_dir(spark, name), _state_partitions(spark))
     jobs.run_until_drained(start(out))
     return out
 
@@ -74,7 +78,7 @@ def changelog_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """The keyed score table after upserting every phrase total at each batch."""
     work = new_work_dir(spark, "snapshot_stream_job")
-    out = jobs.outputs_under(work)
+    out = jobs.outputs_under(work, _state_partitions(spark))
     table_root = f"{work}/table"
     queries = jobs.snapshot_stream_job(
         spark, _page_stream(spark, root), tables.lexicon(spark, root), tables.score_cells(spark, root), table_root, out, DRAIN

@@ -30,15 +30,22 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 @dataclass
 class Outputs:
-    """Folders one run of a streaming job writes to."""
+    """Folders one run of a streaming job writes to, and its state layout.
+
+    ``state_partitions`` is the number of state-store partitions a new
+    checkpoint gets (the session's ``spark.sql.shuffle.partitions`` when
+    None); a checkpoint keeps the number it started with.
+    """
 
     checkpoint: str
     output: str
     rejects: str
+    state_partitions: int | None = None
 
 
-def outputs_under(work: str) -> Outputs:
-    return Outputs(f"{work}/checkpoint", f"{work}/output", f"{work}/rejects")
+def outputs_under(work: str, state_partitions: int | None = None) -> Outputs:
+    """The standard folders of a job run under ``work``."""
+    return Outputs(f"{work}/checkpoint", f"{work}/output", f"{work}/rejects", state_partitions)
 
 
 # ---------------------------------------------------------------- transforms
@@ -103,7 +110,7 @@ def _start(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None,
-    name: str | None = None,
+    state_partitions: int | None = None,
 ):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -113,9 +120,18 @@ def _start(
             batch.unpersist()
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
+    if state_partitions is None:
+        return writer.start()
+    # the query clones the session when it starts, so the setting is only
+    # needed around start() and the caller's session is left as it was
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _start_rejects(rejects: DataFrame, folder: str, checkpoint: str, trigger: dict | None):
@@ -151,7 +167,7 @@ def running_query_scores(stream: DataFrame, lexicon: DataFrame, out: Outputs, tr
     """All-time total per phrase; every batch writes every known phrase."""
     totals = phrase_totals(stream, lexicon)
     return [
-        _start(totals, "complete", _batches_to(out.output), f"{out.checkpoint}/totals", trigger),
+        _start(totals, "complete", _batches_to(out.output), f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(page_stream_rejects(stream), out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -160,7 +176,7 @@ def query_score_changelog(stream: DataFrame, lexicon: DataFrame, out: Outputs, t
     """Running total per phrase; each batch writes the phrases it touched."""
     totals = phrase_totals(stream, lexicon)
     return [
-        _start(totals, "update", _batches_to(out.output), f"{out.checkpoint}/totals", trigger),
+        _start(totals, "update", _batches_to(out.output), f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(page_stream_rejects(stream), out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -170,7 +186,7 @@ def running_country_scores(stream: DataFrame, lexicon: DataFrame, out: Outputs,
     totals = country_totals(stream, lexicon)
     rejects = page_stream_rejects(stream, null_query_needs_body=True)
     return [
-        _start(totals, "update", _batches_to(out.output), f"{out.checkpoint}/totals", trigger),
+        _start(totals, "update", _batches_to(out.output), f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(rejects, out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -185,7 +201,7 @@ def country_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trig
     rejects = page_stream_rejects(stream, null_query_needs_body=True)
     send = publish or (lambda m, b: topic.write_batch(m, out.output, b))
     return [
-        _start(totals, "update", lambda b, i: send(messages.score_messages_text(b, "country"), i), f"{out.checkpoint}/totals", trigger),
+        _start(totals, "update", lambda b, i: send(messages.score_messages_text(b, "country"), i), f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(rejects, out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -195,7 +211,7 @@ def changelog_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, tr
     totals = phrase_totals(stream, lexicon)
     send = publish or (lambda m, b: topic.write_batch(m, out.output, b))
     return [
-        _start(totals, "update", lambda b, i: send(messages.score_messages_int(b, "query"), i), f"{out.checkpoint}/totals", trigger),
+        _start(totals, "update", lambda b, i: send(messages.score_messages_int(b, "query"), i), f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(page_stream_rejects(stream), out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -215,7 +231,7 @@ def snapshot_stream_job(
         keyed_table.upsert_version(spark, table_root, base, cells.cells_from_totals(batch), batch_id + 1)
 
     return [
-        _start(totals, "complete", on_batch, f"{out.checkpoint}/totals", trigger),
+        _start(totals, "complete", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(page_stream_rejects(stream), out.rejects, f"{out.checkpoint}/rejects", trigger),
     ]
 
@@ -264,7 +280,7 @@ def country_map_stream(stream: DataFrame, lexicon: DataFrame, coordinates: DataF
         located = batch.join(coords, "country", "inner").select("country", "score", "longitude", "latitude")
         topic.write_batch(located, out.output, batch_id)
 
-    return [_start(totals, "update", on_batch, f"{out.checkpoint}/totals", trigger)]
+    return [_start(totals, "update", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions)]
 
 
 # ---------------------------------------------------------------- readers

@@ -153,3 +153,15 @@ def test_processing_time_trigger_resumes_after_stop(spark, scratch):
             q.stop()
     final = {r.query: r.score for r in jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query").collect()}
     assert final == {"travel in A": 3, "travel in B": 1, "travel in C": 0, "travel in D": 0}
+
+
+def test_state_partitions_apply_to_the_job_only(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    source = f"{scratch}/topic"
+    land(spark, source, 0)
+    out = jobs.outputs_under(f"{scratch}/job", state_partitions=2)
+    lex = lexicon_df(spark, ["nice", "fine"])
+    jobs.run_until_drained(jobs.running_country_scores(read_topic_stream(spark, source), lex, out, DRAIN))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    final = {r.country: r.score for r in jobs.latest_rows(spark, out.output, "country STRING, score BIGINT", "country").collect()}
+    assert final == {"A": 2, "B": 1}
