@@ -207,18 +207,25 @@ def crawl_coverage(lines: DataFrame, result_pages: DataFrame, fetches: DataFrame
     return joined.select("line_no", "query", links_n.alias("links"), pages_n.alias("pages"), (links_n - pages_n).alias("failures"))
 
 
-def collected_pages(lines: DataFrame, result_pages: DataFrame, fetches: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
-    """link, query, body: one stored page per line and successfully fetched link."""
-    links = query_links(lines, result_pages, base)
+def collected_pages(
+    lines: DataFrame, result_pages: DataFrame, fetches: DataFrame, base: str = SEARCH_BASE, links: DataFrame | None = None
+) -> DataFrame:
+    """link, query, body: one stored page per line and successfully fetched link.
+
+    ``links`` may hold an already stored ``query_links`` result.
+    """
+    links = query_links(lines, result_pages, base) if links is None else links
     downloads = latest_fetches(fetches).where(F.col("ok")).select(
         "link", F.coalesce(join_lines(F.col("body_lines")), F.lit("")).alias("body")
     )
     return links.join(downloads, "link", "inner").select("link", "query", "body")
 
 
-def download_rejects(lines: DataFrame, result_pages: DataFrame, fetches: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
+def download_rejects(
+    lines: DataFrame, result_pages: DataFrame, fetches: DataFrame, base: str = SEARCH_BASE, links: DataFrame | None = None
+) -> DataFrame:
     """line_no, query, link, reason of result links whose download failed."""
-    links = query_links(lines, result_pages, base)
+    links = query_links(lines, result_pages, base) if links is None else links
     status = latest_fetches(fetches, with_body=False)
     joined = links.join(status, "link", "left").where(~F.coalesce(F.col("ok"), F.lit(False)))
     reason = F.coalesce(

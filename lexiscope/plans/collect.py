@@ -101,8 +101,11 @@ def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str
     results = tables.result_pages(spark, root)
     fetches = tables.web_fetches(spark, root)
     collect.search_failures(lines, results).write.mode("overwrite").parquet(f"{out}/search_rejects")
-    collect.download_rejects(lines, results, fetches).write.mode("overwrite").parquet(f"{out}/download_rejects")
-    pages = collect.collected_pages(lines, results, fetches)
+    # the phrase-to-link pairs feed both branches, so they are extracted once and stored
+    collect.query_links(lines, results).write.mode("overwrite").parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    collect.download_rejects(lines, results, fetches, links=links).write.mode("overwrite").parquet(f"{out}/download_rejects")
+    pages = collect.collected_pages(lines, results, fetches, links=links)
     if fmt == "csv":
         files.write_pages_csv(pages, f"{out}/pages", mode="overwrite")
         return tables.read_pages_csv(spark, f"{out}/pages")
