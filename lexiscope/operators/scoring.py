@@ -233,3 +233,31 @@ def lexicon_word_totals(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
         F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
     )
+
+
+def country_score_per_page(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
+    """country, pages, hits, hits_per_page for every country of a scorable page.
+
+    Totals count every occurrence on every page row, so a country crawled
+    more deeply scores higher; hits per page row sets countries side by side.
+    """
+    scores = with_country(page_scores(scorable(pages), lexicon), phrase)
+    totals = scores.groupBy("country").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("score").cast("bigint").alias("hits")
+    )
+    return totals.withColumn("hits_per_page", F.col("hits") / F.col("pages"))
+
+
+def repeated_page_rows(pages: DataFrame) -> DataFrame:
+    """link, query, body_sha256, copies for page rows stored more than once.
+
+    Repeated rows count again in every total; this report finds them. Rows
+    are compared through a SHA-256 of the body, so the shuffle carries
+    digests rather than page bodies, and partial aggregation folds a hot
+    group of copies map-side.
+    """
+    keyed = pages.select(
+        "link", "query", F.sha2(F.col("body"), 256).alias("body_sha256"), F.col("body").isNull().alias("no_body")
+    )
+    groups = keyed.groupBy("link", "query", "body_sha256", "no_body").agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1).select("link", "query", "body_sha256", "copies")

@@ -107,6 +107,16 @@ def flattened_bodies(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("link", "query", flatten_lines(F.col("body")).alias("body"))
 
 
+def country_score_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """country, pages, hits, hits_per_page: hit totals set against crawl depth."""
+    return scoring.country_score_per_page(tables.crawled_pages(spark, root), tables.lexicon(spark, root))
+
+
+def repeated_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """link, query, body_sha256, copies: stored page rows written more than once."""
+    return scoring.repeated_page_rows(tables.crawled_pages(spark, root))
+
+
 def approx_distinct_links_per_country(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """country, links: HyperLogLog++ estimate of distinct links per country.
 
@@ -158,3 +168,8 @@ select query, word, count(*)::BIGINT as freq from occ group by query, word"""
 PHRASE_COUNTRIES_SQL = f"select query, {_COUNTRY_SQL} as country from (select distinct query from crawled_pages where query is not null)"
 PAGES_WITHOUT_PHRASE_SQL = "select link, body from crawled_pages where query is null"
 FLATTENED_BODIES_SQL = r"select link, query, regexp_replace(body, '[\r\n]', '', 'g') as body from crawled_pages"
+COUNTRY_HITS_PER_PAGE_SQL = f"""with {_PAGES_WITH_WORDS_SQL}
+select {_COUNTRY_SQL} as country, count(*)::BIGINT as pages, sum(len(matched))::BIGINT as hits,
+sum(len(matched))::DOUBLE / count(*) as hits_per_page from hits where query is not null group by 1"""
+REPEATED_PAGE_ROWS_SQL = """select link, query, sha256(body) as body_sha256, count(*)::BIGINT as copies
+from crawled_pages group by link, query, body having count(*) > 1"""
