@@ -1,0 +1,91 @@
+"""Page words through a real HTML tokenizer, for irregular markup.
+
+The default word chain (``functions.html``) is a set of regular expressions
+that runs inside Spark's generated code. It misreads a '>' inside a quoted
+attribute value and knows only a handful of entities. This path tokenizes
+each page with Python's standard ``html.parser`` in Arrow batches
+(``mapInPandas``) and applies the same rules: script, style and comment
+content is dropped, inline tags join text, other tags separate it, all
+entities are decoded, body words come before head words. It is several
+times slower, so it is meant for re-checking pages the fast path flags or
+for sources with badly broken markup.
+"""
+
+from __future__ import annotations
+
+import re
+from html.parser import HTMLParser
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+# Tags that do not separate words, and elements whose content is hidden.
+INLINE_TAGS = frozenset("a b i u em strong span font small big sub sup code abbr cite mark".split())
+HIDDEN_TAGS = frozenset(("script", "style"))
+SEPARATORS = re.compile(r"[ \t\n\x0b\f\r,!:;.?\-]+")
+
+
+class _TextCollector(HTMLParser):
+    """Collects visible text of a page, split at </head>."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.head: list[str] = []
+        self.body: list[str] = []
+        self.current = self.head
+        self.saw_head_end = False
+        self.hidden = 0
+
+    def handle_starttag(self, tag, attrs):
+        if tag in HIDDEN_TAGS:
+            self.hidden += 1
+        elif tag not in INLINE_TAGS:
+            self.current.append(" ")
+
+    def handle_startendtag(self, tag, attrs):
+        if tag not in INLINE_TAGS:
+            self.current.append(" ")
+
+    def handle_endtag(self, tag):
+        if tag in HIDDEN_TAGS:
+            self.hidden = max(0, self.hidden - 1)
+        elif tag == "head" and not self.saw_head_end:
+            self.saw_head_end = True
+            self.current.append(" ")
+            self.current = self.body
+        elif tag not in INLINE_TAGS:
+            self.current.append(" ")
+
+    def handle_data(self, data):
+        if not self.hidden:
+            # a no-break space separates words like a space
+            self.current.append(data.replace("\xa0", " "))
+
+    def handle_comment(self, data):
+        pass
+
+
+def parsed_words(html: str | None) -> list[str]:
+    """Words of one page through ``html.parser`` (body first, then head)."""
+    if not html:
+        return []
+    collector = _TextCollector()
+    collector.feed(html)
+    collector.close()
+    head, body = ("".join(collector.head), "".join(collector.body))
+    if not collector.saw_head_end:
+        head, body = "", head
+    return [w for w in SEPARATORS.split(body) if w] + [w for w in SEPARATORS.split(head) if w]
+
+
+def with_parsed_words(pages: DataFrame, html: str = "body", out: str = "words") -> DataFrame:
+    """Add ``out``: the page's words through the HTML tokenizer, per Arrow batch."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields) + f", `{out}` array<string>"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch[out] = [parsed_words(h) for h in batch[html]]
+            yield batch
+
+    return pages.mapInPandas(run, schema)
