@@ -15,14 +15,22 @@ from lexiscope.sources.lexicon import lexicon_words as _lexicon_words
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
-    """link, query, body_text, head_text: the visible text of each page part."""
+    """link, query, body_text, head_text: the visible text of each page part.
+
+    White-space runs collapse to one space and the ends are trimmed, as a
+    reader sees the text; splitting it gives the page's words.
+    """
     pages = spread(tables.crawled_pages(spark, root))
     html = F.col("body")
+
+    def readable(text):
+        return F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " "))
+
     return pages.select(
         "link",
         "query",
-        visible_text(body_part(html)).alias("body_text"),
-        visible_text(head_part(html)).alias("head_text"),
+        readable(visible_text(body_part(html))).alias("body_text"),
+        readable(visible_text(head_part(html))).alias("head_text"),
     )
 
 
