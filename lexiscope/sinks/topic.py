@@ -39,3 +39,17 @@ def latest_per_key(batches: DataFrame, key: str | list[str]) -> DataFrame:
     cols = [c for c in batches.columns if c not in keys and c != "batch"]
     last = batches.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("m"))
     return last.select(*keys, *[F.col(f"m.{c}").alias(c) for c in cols])
+
+
+def kafka_publisher(topic_name: str, options: dict):
+    """A ``publish(messages, batch_id)`` callable that appends to a Kafka topic.
+
+    Kafka delivery is at-least-once: a replayed micro-batch sends its
+    messages again, which is harmless because every value is a running total
+    and readers (or topic compaction) keep the latest per key.
+    """
+
+    def send(messages: DataFrame, batch_id: int) -> None:
+        publish(messages, topic_name, fmt="kafka", options=options)
+
+    return send
