@@ -25,7 +25,9 @@ from lexiscope.operators import cells, messages, scoring
 from lexiscope.operators.locate import bounded_broadcast, MAX_BROADCAST_COORDINATES
 from lexiscope.sinks import keyed_table, topic
 
+# Processing-time intervals: scoring jobs every 5 s, the location job every 3 s.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+LOCATE_TRIGGER = {"processingTime": "3 seconds"}
 
 
 @dataclass
@@ -252,7 +254,7 @@ def locate_stream_job(
         writer = writer.format("console").option("truncate", "false")
     else:
         writer = writer.format("parquet").option("path", out.output)
-    return [writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()]
+    return [writer.trigger(**(trigger or LOCATE_TRIGGER)).start()]
 
 
 def land_page_stream(stream: DataFrame, out: Outputs, trigger: dict | None = None):
