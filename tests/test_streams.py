@@ -165,3 +165,30 @@ def test_state_partitions_apply_to_the_job_only(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     final = {r.country: r.score for r in jobs.latest_rows(spark, out.output, "country STRING, score BIGINT", "country").collect()}
     assert final == {"A": 2, "B": 1}
+
+
+def test_any_batching_with_restarts_equals_the_batch_totals(spark, scratch, data_dir):
+    import os
+    import random
+
+    from lexiscope.operators import messages, scoring
+    from lexiscope.sources import tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    topic_rows = tables.page_messages(spark, root)
+    lex = tables.lexicon(spark, root)
+    pages = messages.decoded_page_messages(topic_rows).where(F.col("query").isNotNull())
+    batch = {r.query: r.score for r in scoring.query_scores(pages, lex).collect()}
+    offsets = [r.offset for r in topic_rows.select("offset").collect()]
+    for seed in (1, 2):
+        rng = random.Random(seed)
+        parts = rng.randint(2, 4)
+        assignment = {o: rng.randrange(parts) for o in offsets}
+        source, out = f"{scratch}/topic-{seed}", jobs.outputs_under(f"{scratch}/job-{seed}", state_partitions=3)
+        for p in range(parts):
+            chosen = [o for o, a in assignment.items() if a == p]
+            topic_rows.where(F.col("offset").isin(chosen)).coalesce(1).write.mode("append").parquet(source)
+            stream = read_topic_stream(spark, source, max_files_per_trigger=1)
+            jobs.run_until_drained(jobs.running_query_scores(stream, lex, out, DRAIN))
+        streamed = {r.query: r.score for r in jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query").collect()}
+        assert streamed == batch
