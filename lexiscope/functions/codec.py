@@ -14,14 +14,12 @@ PAGE_JSON = T.StructType(
         T.StructField("link", T.StringType()),
         T.StructField("query", T.StringType()),
         T.StructField("body", T.StringType()),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
 # Jackson options that make from_json accept strict JSON only.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowNonNumericNumbers": "false",
@@ -78,15 +76,20 @@ def decode_page_json(value: Column) -> Column:
 
     A value decodes when it is valid UTF-8 holding exactly one strict JSON
     object; missing fields and JSON nulls give null, other fields are ignored.
+    The text is parsed wrapped in '[' and ']' as an array of pages: the JSON
+    parser stops after the first complete value, so trailing text, a second
+    object or a non-object then fails the parse or shows as a second element,
+    while a valid object gives exactly one.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, PAGE_JSON, STRICT_JSON)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAGE_JSON), STRICT_JSON)
+    parsed = F.get(wrapped, 0)
     ok = (
         value.isNotNull()
         & F.is_valid_utf8(value)
         & text.rlike(OBJECT_END)
+        & (F.size(wrapped) == 1)
         & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
     )
     ok = F.coalesce(ok, F.lit(False))
     return F.struct(

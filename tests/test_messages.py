@@ -21,6 +21,12 @@ VALUES = [
     b"[1,2]",
     b'{"link":"\\u003cp\\u003e"}',
     b'{"link":"\xc3\x28"}',
+    b'{"link":"a"}{"x":1}',
+    b'{"link":"a"},{"x":1}',
+    b'{"link":"a"}]',
+    b"null",
+    b'"str"',
+    b"{}",
 ]
 
 
@@ -40,6 +46,7 @@ def test_strict_json_objects_decode_and_the_rest_are_rejected(spark):
         1: (None, "q", None),
         2: ("a", None, "b"),
         10: ("<p>", None, None),
+        17: (None, None, None),
     }
     rejects = {r.offset for r in messages.page_message_rejects(msgs).collect()}
     assert rejects == set(range(len(VALUES))) - set(decoded)

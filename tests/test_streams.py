@@ -24,7 +24,7 @@ def page_value(query, body):
 
 BATCHES = [
     [("travel in A", "nice nice"), ("travel in B", "fine"), ("travel in C", "dull")],
-    [("travel in A", "fine"), ("travel in D", None), "{broken"],
+    [("travel in A", "fine"), ("travel in D", None), "{broken", ""],
 ]
 
 
@@ -65,7 +65,7 @@ def test_all_known_phrases_every_batch(spark, scratch):
         {("travel in A", 3), ("travel in B", 1), ("travel in C", 0), ("travel in D", 0)},
     ]
     rejects = spark.read.parquet(out.rejects).select("offset", "reason").collect()
-    assert [(r.offset, r.reason) for r in rejects] == [(12, "undecodable")]
+    assert sorted((r.offset, r.reason) for r in rejects) == [(12, "undecodable"), (13, "undecodable")]
 
 
 def test_changed_countries_only(spark, scratch):
@@ -114,7 +114,7 @@ def test_landing_neither_loses_nor_repeats(spark, scratch):
     jobs.run_until_drained(jobs.land_page_stream(stream, out, DRAIN))
     pages = sorted((r.query, r.body) for r in spark.read.parquet(out.output).collect())
     assert pages == sorted([("travel in A", "nice nice"), ("travel in B", "fine"), ("travel in C", "dull"), ("travel in A", "fine"), ("travel in D", None)])
-    assert [r.offset for r in spark.read.parquet(out.rejects).collect()] == [12]
+    assert sorted(r.offset for r in spark.read.parquet(out.rejects).collect()) == [12, 13]
 
 
 def test_stream_total_equals_batch_total(spark, scratch):
