@@ -27,12 +27,10 @@ def pages_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_pages_csv(spark, out)
 
 
-def store_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Append stored pages twice to a fresh Parquet folder and read it back."""
-    out = new_work_dir(spark, "stored_pages")
-    pages = tables.crawled_pages(spark, root)
-    files.write_pages_parquet(pages, out, mode="append")
-    files.write_pages_parquet(pages, out, mode="append")
+def store_pages(spark: SparkSession, root: str, out: str | None = None, mode: str = "append") -> DataFrame:
+    """Store the pages as Snappy Parquet in ``out`` (append or overwrite); read the folder back."""
+    out = out or new_work_dir(spark, "stored_pages")
+    files.write_pages_parquet(tables.crawled_pages(spark, root), out, mode=mode)
     return tables.read_pages_parquet(spark, out)
 
 
@@ -42,4 +40,3 @@ from crawled_pages
 where not coalesce(regexp_matches(link, '[,\r\n]'), false) and not coalesce(regexp_matches(query, '[,\r\n]'), false)"""
 PAGE_LINES_READ_BACK_SQL = f"""select nullif(split_part(line, ',', 1), '') as link, nullif(split_part(line, ',', 2), '') as query,
 nullif(split_part(line, ',', 3), '') as body from ({PAGE_LINES_SQL})"""
-PAGES_APPENDED_TWICE_SQL = "select link, query, body from crawled_pages union all select link, query, body from crawled_pages"
