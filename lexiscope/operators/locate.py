@@ -35,9 +35,9 @@ def country_clusters(located: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     """country, cluster, score, longitude, latitude: k-means on map and score.
 
     Longitude, latitude and score are standardised (one global aggregate of
-    six numbers reaches the driver) so that none dominates; rows missing any
+    six numbers reaches the Spark driver) so that none dominates; rows missing any
     of them are left out. Spark ML's k-means runs distributed; only the k
-    centres live on the driver.
+    centres live on the Spark driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler

@@ -18,8 +18,8 @@ def lexicon_words(lexicon: DataFrame) -> DataFrame:
 def inline_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
     """The distinct words as a Python list when the list has at most ``limit`` rows.
 
-    At most ``limit + 1`` rows reach the driver, so the check itself is
-    bounded, and it needs no shuffle: repeats are dropped on the driver.
+    At most ``limit + 1`` rows reach the Spark driver, so the check itself is
+    bounded, and it needs no shuffle: repeats are dropped there.
     ``None`` means the list is too large to inline.
     """
     rows = lexicon.select("word").limit(limit + 1).collect()
