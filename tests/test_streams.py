@@ -192,3 +192,18 @@ def test_any_batching_with_restarts_equals_the_batch_totals(spark, scratch, data
             jobs.run_until_drained(jobs.running_query_scores(stream, lex, out, DRAIN))
         streamed = {r.query: r.score for r in jobs.latest_rows(spark, out.output, "query STRING, score BIGINT", "query").collect()}
         assert streamed == batch
+
+
+def test_stream_plan_combines_map_side_without_python(spark, scratch, capsys):
+    source = f"{scratch}/topic"
+    land(spark, source, 0)
+    out = jobs.outputs_under(f"{scratch}/job", state_partitions=2)
+    queries = jobs.running_country_scores(read_topic_stream(spark, source), lexicon_df(spark, ["nice"]), out, DRAIN)
+    jobs.run_until_drained(queries)
+    capsys.readouterr()
+    queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan
+    # partial counts per country are folded in each task before the state store
+    assert plan.index("partial_count") > plan.index("StateStoreSave")
+    assert "Python" not in plan and "ArrowEval" not in plan
