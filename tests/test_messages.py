@@ -103,3 +103,13 @@ def test_random_pages_survive_encoding(spark):
     decoded = [(r.link, r.query, r.body) for r in messages.decoded_page_messages(encoded).collect()]
     assert sorted(map(repr, decoded)) == sorted(map(repr, rows))
     assert messages.page_message_rejects(encoded).count() == 0
+
+
+def test_four_byte_values_decode_back(spark):
+    from lexiscope.functions.codec import int32_be_bytes, int32_be_value
+
+    df = spark.createDataFrame([(258,), (0,), (-1,), (2**31 - 1,), (-(2**31),), (2**32 + 7,)], "n bigint")
+    got = [r.v for r in df.select(int32_be_value(int32_be_bytes(F.col("n"))).alias("v")).collect()]
+    assert got == [258, 0, -1, 2**31 - 1, -(2**31), 7]
+    odd = spark.createDataFrame([(b"\x01\x02",), (None,)], "b binary")
+    assert [r.v for r in odd.select(int32_be_value(F.col("b")).alias("v")).collect()] == [None, None]
