@@ -102,9 +102,9 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
             F.max((F.col("last_words") - F.col("before")) / F.col("same_key")).alias("cut_share"),
         )
     )
-    return known.join(ends, F.col("of").eqNullSafe(F.col("cut_source")), "left").select(
-        "of", "source_size", "target", "passes", "cut_key", "cut_share"
-    )
+    cuts = known.join(ends, F.col("of").eqNullSafe(F.col("cut_source")), "left")
+    # Stored, so that its size is known: Spark sends few sources to every task and splits large ones otherwise.
+    return stored(cuts.select("of", "source_size", "target", "passes", "cut_key", "cut_share"), "mix-cuts")
 
 
 def _words_of_last_pass() -> Column:
