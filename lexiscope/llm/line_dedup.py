@@ -89,6 +89,7 @@ def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUN
         repeated_chunks(docs, lines_per_chunk)
         .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
         .agg(F.array_sort(F.collect_list(F.struct("first", "n"))).alias("gone"))
+        .hint("merge")  # grows with the corpus, so it is never sent whole to every task
     )
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     met = rows.join(gone, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
