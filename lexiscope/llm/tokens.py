@@ -1,25 +1,29 @@
 """Token ids of whole texts, encoded inside Spark tasks.
 
-A byte-pair tokenizer encodes each blank-separated word on its own, so a worker
-keeps the ids of the words it has met and asks the tokenizer only for new ones.
-Texts in which white space meets white space are encoded in one piece, since
-such runs are tokens of their own in some vocabularies.
+A byte-pair tokenizer encodes each word on its own, so a worker keeps the ids of
+the words it has met and asks the tokenizer only for new ones. Texts are cut only
+where every tokenizer cuts: before single blanks, and around the commas, full stops
+and line ends that touch no other mark or white space.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words whose ids one worker keeps at most.
-MAX_KEPT_WORDS = 600_000
+MAX_KEPT_WORDS = 1_200_000
 
 # A blank beside other white space.
 _MEETING_SPACES = re.compile(r" (?:\s|(?<=\s ))")
+# A comma or full stop after another mark, or a line end beside white space.
+_MEETING_MARKS = re.compile(r"[.,](?=\s)(?:(?<=[^\w\s].)|(?<=_.))|\n(?:\s|(?<=\s\n))")
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,18 +31,27 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters in which byte-level vocabularies write bytes: printable ones stay, others follow from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.drops_blanks = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        self.letters = _byte_letters()
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [
-            None if "\0" in t or _MEETING_SPACES.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts
-        ]
+        split = [self._words(t) for t in texts]
         needed = set().union(*(words for words in split if words is not None))
         new = needed - self.kept.keys()
         if len(self.kept) + len(new) > MAX_KEPT_WORDS:  # the words met first are the common ones
@@ -51,12 +64,32 @@ class TextEncoder:
             for text, words in zip(texts, split, strict=True)
         ]
 
+    def _words(self, text: str) -> list[str] | None:
+        if "\0" in text or _MEETING_SPACES.search(text):
+            return None
+        if self.lowers and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            lower = text.lower()
+            text = lower if unicodedata.is_normalized("NFC", lower) else text
+        cut = text.replace(" ", "\0 ")
+        if not _MEETING_MARKS.search(text):
+            cut = cut.replace("\n", "\0\n\0").replace(".\0", "\0.\0").replace(",\0", "\0,\0")
+        return cut.split("\0")
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str], at_once: int = 2000) -> None:
-        for i in range(0, len(words), at_once):
-            some = words[i : i + at_once]
+    def _learn(self, words: list[str], at_once: int = 200) -> None:
+        plain, others = [], []
+        for word in words:
+            (plain if self._is_plain(word) else others).append(word)
+        tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        for word in plain:
+            # One run of letters: neither normalizing nor splitting changes it, so the merges apply directly.
+            piece = word.lstrip(" ") if self.drops_blanks else word
+            tokens = tokenize(piece.encode().decode("latin-1").translate(letters))
+            self.kept[word] = array("I", [t.id for t in tokens]).tobytes()
+        for i in range(0, len(others), at_once):
+            some = others[i : i + at_once]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
@@ -66,6 +99,12 @@ class TextEncoder:
                 self.kept[word] = ids[start:end]
                 start = end
 
+    def _is_plain(self, word: str) -> bool:
+        bare = word[1:] if word[:1] == " " else word
+        if not bare.isalpha():
+            return False
+        return not self.lowers or (bare == bare.lower() and (bare.isascii() or unicodedata.is_normalized("NFC", bare)))
+
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> TextEncoder:

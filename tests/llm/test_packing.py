@@ -26,6 +26,15 @@ def test_words_kept_by_the_encoder_change_no_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("aBc9,.!_' \n\t\r\x85\u0301\u030cJΣσßİ漢\0"), max_size=40), max_size=5))
+def test_any_text_is_encoded_as_by_the_tokenizer(name, texts):
+    tokenizer = encoder(tokenizer_file(name)).tokenizer
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer_file(name))(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=60))
 def test_plans_use_each_length_exactly(lengths):
