@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiscope.llm.storage import documents, text_slices
+from lexiscope.llm.storage import documents, stored, text_slices
 from lexiscope.llm.tokens import encoder, tokenizer_file
 from lexiscope.session import new_work_dir
 
@@ -148,10 +148,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The segments under ``path`` with ``first``: how many ids stand before each in the whole corpus."""
     segments = spark.read.parquet(path)
     earlier = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (
+    parts = stored(
         segments.groupBy(F.col("part").alias("of"))
         .agg(F.sum("n_tokens").alias("n"))
-        .select("of", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_first"))
+        .select("of", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_first")),
+        "token-file-parts",
     )
     return segments.join(parts, F.col("part") == F.col("of")).withColumn("first", F.col("part_first") + F.col("before")).drop("of", "part_first")
 
@@ -170,9 +171,9 @@ def stored_documents_index(segments: DataFrame) -> DataFrame:
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for first, doc_ids, lengths, codes in frame.itertuples(index=False):
-                coded, ends = CodedIds(codes), np.cumsum(lengths)
+                tokens, ends = CodedIds(codes).between(0, int(sum(lengths))).astype("<u4", copy=False), np.cumsum(lengths)
                 starts = ends - lengths
-                sums = [zlib.crc32(coded.between(a, b).astype("<u4").tobytes()) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                sums = [zlib.crc32(tokens[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 ids = pd.Series(doc_ids).astype("Int64")
                 yield pd.DataFrame({"doc_id": ids, "start": first + starts, "n_tokens": lengths, "ids_crc32": sums})
 
