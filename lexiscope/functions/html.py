@@ -62,10 +62,18 @@ def decode_text_entities(text: Column) -> Column:
     return F.regexp_replace(text, AMP_ENTITY, "&")
 
 
+def without_hidden(html: Column) -> Column:
+    """A whole page without comments, scripts and styles.
+
+    This comes before the page is split at ``</head>``, since hidden content may
+    hold that tag as text.
+    """
+    return F.regexp_replace(html, HIDDEN_CONTENT, "")
+
+
 def visible_text(html: Column) -> Column:
-    """The visible text of an HTML fragment (steps 1 to 4 of the recipe)."""
-    text = F.regexp_replace(html, HIDDEN_CONTENT, "")
-    text = F.regexp_replace(text, INLINE_TAG, "")
+    """The visible text of markup without hidden content."""
+    text = F.regexp_replace(html, INLINE_TAG, "")
     text = F.regexp_replace(text, OTHER_TAG, " ")
     return decode_text_entities(text)
 
@@ -94,9 +102,12 @@ def head_part(html: Column) -> Column:
 
 def page_words(html: Column) -> Column:
     """Words of a page, body words before head words; empty for null or ''."""
-    body_words = split_words(visible_text(body_part(html)))
-    head_words = split_words(visible_text(head_part(html)))
-    return F.coalesce(F.concat(body_words, head_words), F.array().cast("array<string>"))
+    def parts(page: Column) -> Column:
+        return F.concat(split_words(visible_text(body_part(page))), split_words(visible_text(head_part(page))))
+
+    # The lambda binds the page without hidden content, so that it is made once for both parts.
+    words = F.transform(F.array(without_hidden(html)), parts)
+    return F.coalesce(F.get(words, F.lit(0)), F.array().cast("array<string>"))
 
 
 def _visible_text_sql(part: str) -> str:

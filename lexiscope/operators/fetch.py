@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 
 USER_AGENT = "Mozilla/5.0"
 TIMEOUT_SECONDS = 20.0
-MAX_BYTES = 5 * 1024 * 1024
 ALLOWED_SCHEMES = ("http", "https")
 THREADS_PER_TASK = 8
+# Links downloaded before their bodies leave the Python worker.
+LINKS_AT_ONCE = 32
 
 RESPONSE_DDL = "link STRING, status INT, content_type STRING, error STRING, body_lines ARRAY<STRING>"
 LINE_END = re.compile(r"\r\n|\r|\n")
@@ -47,7 +48,6 @@ def download(
     link: str,
     user_agent: str = USER_AGENT,
     timeout: float = TIMEOUT_SECONDS,
-    max_bytes: int = MAX_BYTES,
     schemes: tuple[str, ...] = ALLOWED_SCHEMES,
 ) -> dict:
     """One GET with the standard library; never raises, reports an error instead."""
@@ -64,11 +64,7 @@ def download(
         with urllib.request.urlopen(request, timeout=timeout) as response:
             out["status"] = response.status
             out["content_type"] = response.headers.get("Content-Type")
-            raw = response.read(max_bytes + 1)
-            if len(raw) > max_bytes:
-                out["error"] = f"body over {max_bytes} bytes"
-                return out
-            text = raw.decode(_charset(out["content_type"]), errors="replace")
+            text = response.read().decode(_charset(out["content_type"]), errors="replace")
             out["body_lines"] = split_lines(text)
     except urllib.error.HTTPError as e:
         out["status"] = e.code
@@ -81,7 +77,6 @@ def download(
 def http_transport(
     user_agent: str = USER_AGENT,
     timeout: float = TIMEOUT_SECONDS,
-    max_bytes: int = MAX_BYTES,
     threads: int = THREADS_PER_TASK,
 ) -> Transport:
     """The live transport: each batch's links downloaded by a small thread pool."""
@@ -89,7 +84,7 @@ def http_transport(
     def fetch(batch: pd.DataFrame) -> pd.DataFrame:
         links = list(batch["link"])
         with ThreadPoolExecutor(max_workers=max(1, min(threads, len(links) or 1))) as pool:
-            results = list(pool.map(lambda l: download(l, user_agent, timeout, max_bytes), links))
+            results = list(pool.map(lambda l: download(l, user_agent, timeout), links))
         return pd.DataFrame(results, columns=["link", "status", "content_type", "error", "body_lines"])
 
     return fetch
@@ -108,7 +103,7 @@ def fetch_pages(links: DataFrame, transport: Transport | None = None, partitions
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield transport(batch)[["link", "status", "content_type", "error", "body_lines"]]
+            for start in range(0, len(batch), LINKS_AT_ONCE):
+                yield transport(batch.iloc[start : start + LINKS_AT_ONCE])[["link", "status", "content_type", "error", "body_lines"]]
 
     return spread.mapInPandas(run, RESPONSE_DDL)

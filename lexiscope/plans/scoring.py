@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.functions.html import body_part, head_part, visible_text
+from lexiscope.functions.html import body_part, head_part, visible_text, without_hidden
 from lexiscope.functions.html import page_words_sql as _words_sql
 from lexiscope.functions.text import flatten_lines
 from lexiscope.operators import scoring
@@ -21,7 +21,7 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     reader sees the text; splitting it gives the page's words.
     """
     pages = spread(tables.crawled_pages(spark, root))
-    html = F.col("body")
+    html = without_hidden(F.col("body"))
 
     def readable(text):
         return F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " "))

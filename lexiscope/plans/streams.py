@@ -21,13 +21,18 @@ from lexiscope.streaming.sources import read_topic_stream
 DRAIN = {"availableNow": True}
 
 
+def _landed(root: str, table: str) -> str:
+    """A pattern that matches a landed table, be it one file or a folder of files."""
+    return f"{root}/{table}.parque[t]"
+
+
 def _page_stream(spark: SparkSession, root: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
-    return read_topic_stream(spark, root, file_name="page_messages.parquet", partitions=cores * TASKS_PER_CORE)
+    return read_topic_stream(spark, _landed(root, "page_messages"), partitions=cores * TASKS_PER_CORE)
 
 
 def _score_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_stream(spark, root, file_name="score_messages.parquet")
+    return read_topic_stream(spark, _landed(root, "score_messages"))
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -4,9 +4,9 @@ Each upsert writes the whole table to a new folder ``<root>/version=<n>``
 and only then appends ``n`` to the commit log ``<root>/_commits``. Readers
 take the newest committed version, so a write cut short by a lost executor
 or driver is never seen, and the version being read is never touched.
-Writing version ``n`` again (a replayed micro-batch) rebuilds the same
-content from the newest committed version below ``n``, so replays are
-harmless.
+Every write, whoever makes it, takes the number after the newest version. A
+stream also records its name and batch in the log, and a batch found there is
+not written again, so replays are harmless. Writers must take turns.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from lexiscope.operators.cells import upsert_cells
 from lexiscope.schemas import CELL_KEY
 
 TABLE_DDL = "row_key STRING, family STRING, qualifier STRING, value BINARY"
-COMMITS_DDL = "version BIGINT"
+COMMITS_DDL = "version BIGINT, writer STRING, batch BIGINT"
 
 
 def _version_path(root: str, version: int) -> str:
@@ -35,7 +35,9 @@ def latest_version_before(spark: SparkSession, root: str, version: int) -> int |
     try:
         commits = spark.read.schema(COMMITS_DDL).parquet(_commits_path(root))
         return commits.where(F.col("version") < version).agg(F.max("version")).collect()[0][0]
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -55,13 +57,13 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, root, newest)
 
 
-def write_version(table: DataFrame, root: str, version: int) -> None:
+def write_version(table: DataFrame, root: str, version: int, writer: str | None = None, batch: int | None = None) -> None:
     """Write version ``version`` in full, then record it in the commit log."""
     spark = table.sparkSession
     table.select(*CELL_KEY, "value").write.mode("overwrite").option("compression", "snappy").parquet(
         _version_path(root, version)
     )
-    spark.createDataFrame([(version,)], COMMITS_DDL).coalesce(1).write.mode("append").parquet(_commits_path(root))
+    spark.createDataFrame([(version, writer, batch)], COMMITS_DDL).coalesce(1).write.mode("append").parquet(_commits_path(root))
 
 
 def upsert_version(spark: SparkSession, root: str, base: DataFrame, updates: DataFrame, version: int) -> None:
@@ -69,3 +71,14 @@ def upsert_version(spark: SparkSession, root: str, base: DataFrame, updates: Dat
     previous = latest_version_before(spark, root, version)
     current = base if previous is None else read_version(spark, root, previous)
     write_version(upsert_cells(current, updates), root, version)
+
+
+def upsert_batch(spark: SparkSession, root: str, base: DataFrame, updates: DataFrame, writer: str, batch: int) -> None:
+    """Upsert a stream's micro-batch into the newest version, unless the log has it already."""
+    newest = newest_version(spark, root)
+    if newest is not None:
+        commits = spark.read.schema(COMMITS_DDL).parquet(_commits_path(root))
+        if commits.where((F.col("writer") == writer) & (F.col("batch") == batch)).head(1):
+            return
+    current = base if newest is None else read_version(spark, root, newest)
+    write_version(upsert_cells(current, updates), root, 1 + (newest or 0), writer, batch)

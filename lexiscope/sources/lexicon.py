@@ -16,13 +16,13 @@ def lexicon_words(lexicon: DataFrame) -> DataFrame:
 
 
 def inline_words(lexicon: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
-    """The distinct words as a Python list when the list has at most ``limit`` rows.
+    """The distinct words as a Python list when there are at most ``limit``.
 
-    At most ``limit + 1`` rows reach the Spark driver, so the check itself is
-    bounded, and it needs no shuffle: repeats are dropped there.
+    Repeats count once. At most ``limit + 1`` words reach the Spark driver, so the
+    check itself is bounded.
     ``None`` means the list is too large to inline.
     """
-    rows = lexicon.select("word").limit(limit + 1).collect()
+    rows = lexicon_words(lexicon).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return sorted({r["word"] for r in rows if r["word"] is not None})
+    return sorted(r["word"] for r in rows)

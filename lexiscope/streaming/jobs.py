@@ -223,14 +223,14 @@ def snapshot_stream_job(
 ):
     """Every phrase's total upserted into the keyed table at each batch.
 
-    Batch ``n`` writes table version ``n + 1`` from version ``n`` (or from
-    ``base_cells`` at the start), so a replayed batch rebuilds the same version.
+    Each batch writes the version after the newest one (``base_cells`` at the
+    start), whoever wrote that; a replayed batch changes nothing.
     """
     totals = phrase_totals(stream, lexicon)
     base = cells.current_cells(base_cells).select("row_key", "family", "qualifier", "value")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert_version(spark, table_root, base, cells.cells_from_totals(batch), batch_id + 1)
+        keyed_table.upsert_batch(spark, table_root, base, cells.cells_from_totals(batch), out.checkpoint, batch_id)
 
     return [
         _start(totals, "complete", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions),

@@ -16,8 +16,8 @@ def test_scoring_has_no_python_stage_and_one_regex_chain(spark, scratch):
     df = scoring.query_scores(tables.read_pages_parquet(spark, f"{scratch}/pages"), lexicon_df(spark, ["nice"] + [f"w{i}" for i in range(12)]))
     plan = executed(df)
     assert "Python" not in plan and "ArrowEval" not in plan
-    # four regex passes per page part (body and head), not repeated per use
-    assert plan.count("regexp_replace(") == 8
+    # one regex pass for hidden content and three per page part (body and head), not repeated per use
+    assert plan.count("regexp_replace(") == 7
     # the word list is a hash set inside the expression, not a join
     assert "INSET" in plan and "Join" not in plan
     assert "ReadSchema: struct<query:string,body:string>" in plan
@@ -36,14 +36,14 @@ def test_explodes_and_country_filters_keep_one_regex_chain(spark, scratch):
     pages.write.parquet(f"{scratch}/pages")
     stored = tables.read_pages_parquet(spark, f"{scratch}/pages")
     lex = lexicon_df(spark, ["nice", "fine"])
-    # 8 = four passes for the body part and four for the head part; the
+    # 7 = one pass for the page, three for its body and three for its head; the
     # country expression adds one more
     for df, passes in [
-        (scoring.country_scores(stored, lex), 9),
-        (scoring.country_words(stored), 9),
-        (scoring.lexicon_hits(stored, lex), 9),
-        (scoring.query_word_frequencies(stored), 8),
-        (scoring.word_frequencies(stored), 8),
+        (scoring.country_scores(stored, lex), 8),
+        (scoring.country_words(stored), 8),
+        (scoring.lexicon_hits(stored, lex), 8),
+        (scoring.query_word_frequencies(stored), 7),
+        (scoring.word_frequencies(stored), 7),
     ]:
         assert executed(df).count("regexp_replace(") == passes
 

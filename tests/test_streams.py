@@ -207,3 +207,12 @@ def test_stream_plan_combines_map_side_without_python(spark, scratch, capsys):
     # partial counts per country are folded in each task before the state store
     assert plan.index("partial_count") > plan.index("StateStoreSave")
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_a_table_stored_as_a_folder_streams_like_one_file(spark, data_dir, scratch):
+    from lexiscope.plans import streams
+
+    for table in ("page_messages", "lexicon"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    one, many = (sorted(map(str, streams.running_query_scores(spark, root).collect())) for root in (f"{data_dir}/sf0.001", scratch))
+    assert one == many and one

@@ -13,8 +13,7 @@ ENTITIES = [("&quot;", '"'), ("&lt;", "<"), ("&gt;", ">"), ("&copy;", "©"), ("&
 
 
 def visible(html):
-    t = HIDDEN.sub("", html)
-    t = INLINE.sub("", t)
+    t = INLINE.sub("", html)
     t = OTHER.sub(" ", t)
     for e, c in ENTITIES:
         t = t.replace(e, c)
@@ -24,6 +23,7 @@ def visible(html):
 def words(html):
     if html is None:
         return []
+    html = HIDDEN.sub("", html)
     m = re.search(r"</head>", html, re.I)
     head, body = (html[: m.start()], html[m.end():]) if m else ("", html)
     return [w for w in SEP.split(visible(body)) if w] + [w for w in SEP.split(visible(head)) if w]
