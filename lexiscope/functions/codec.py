@@ -29,9 +29,6 @@ STRICT_JSON = {
     "allowNumericLeadingZeros": "false",
 }
 
-# A JSON object's text ends with '}' and optional JSON white space.
-OBJECT_END = r"\}[ \t\n\r]*\z"
-
 
 def utf8_text(value: Column) -> Column:
     """Bytes read as UTF-8; invalid sequences become U+FFFD."""
@@ -76,25 +73,23 @@ def decode_page_json(value: Column) -> Column:
 
     A value decodes when it is valid UTF-8 holding exactly one strict JSON
     object; missing fields and JSON nulls give null, other fields are ignored.
-    The text is parsed wrapped in '[' and ']' as an array of pages: the JSON
-    parser stops after the first complete value, so trailing text, a second
-    object or a non-object then fails the parse or shows as a second element,
-    while a valid object gives exactly one.
+    The JSON parser stops after the first complete value, so the text is parsed
+    as the first element of an array whose second one holds the text's MD5. Only
+    one whole object lets the parser arrive at that mark as the second of two.
     """
     text = value.cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAGE_JSON), STRICT_JSON)
-    parsed = F.get(wrapped, 0)
-    ok = (
-        value.isNotNull()
-        & F.is_valid_utf8(value)
-        & text.rlike(OBJECT_END)
-        & (F.size(wrapped) == 1)
-        & parsed.isNotNull()
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        ok.alias("decoded"),
-        parsed["link"].alias("link"),
-        parsed["query"].alias("query"),
-        parsed["body"].alias("body"),
-    )
+    mark = F.md5(value)
+    marked = F.concat(F.lit("["), text, F.lit(',{"link":"'), mark, F.lit('"}]'))
+
+    def page(parsed: Column) -> Column:
+        first = F.get(parsed, F.lit(0))
+        whole = (F.size(parsed) == 2) & first.isNotNull() & (F.get(parsed, F.lit(1))["link"] == mark)
+        return F.struct(
+            F.coalesce(whole & F.is_valid_utf8(value), F.lit(False)).alias("decoded"),
+            first["link"].alias("link"),
+            first["query"].alias("query"),
+            first["body"].alias("body"),
+        )
+
+    # the lambda binds the parsed array, so that the text is parsed once
+    return F.get(F.transform(F.array(F.from_json(marked, T.ArrayType(PAGE_JSON), STRICT_JSON)), page), F.lit(0))

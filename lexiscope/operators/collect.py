@@ -22,11 +22,14 @@ BLOCKED = "google"
 WEB_SCHEME = r"^https?://"
 WHITE_SPACE = r"\s"
 
-# Where the body starts, comments and scripts (unclosed ones run to the end),
-# and quoted href attributes of elements (any case, either quote).
-BODY_START = r"(?is)<body\b[^>]*>"
+# Comments and scripts (unclosed ones run to the end).
 HIDDEN_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b[^>]*>.*?(?:</script\s*>|\z))"
-HREF_ATTRIBUTE = r"""(?is)<[a-z][^>]*?\shref\s*=\s*("[^"]*"|'[^']*')"""
+# An attribute with its value, if any; a quoted value may hold any other character.
+ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+"""
+# A whole start tag, the one that opens the body, and a tag's first quoted href.
+START_TAG = rf"(?i)<[a-z][^\s/>]*+(?:{ATTRIBUTE})*+[\s/]*+>"
+TO_BODY = rf"(?is)^.*?<body(?=[\s/>])(?:{ATTRIBUTE})*+[\s/]*+>"
+HREF_ATTRIBUTE = rf"""(?i)^<[a-z][^\s/>]*+(?:{ATTRIBUTE})*?[\s/]*+href\s*+=\s*+("[^"]*+"|'[^']*+')"""
 
 # Entities decoded in attribute values; '&amp;' last.
 HREF_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")]
@@ -48,14 +51,21 @@ def search_requests(lines: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     )
 
 
+def _latest_rows(log: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The row of each key with the latest fetched_at, ties to the larger id.
+
+    The ids, which are unique, are chosen from narrow columns, so texts are neither
+    sorted nor aggregated. The result is not partitioned by the key, which lets
+    adaptive execution split a frequent key when the rows are joined on it.
+    """
+    ids = log.groupBy(key).agg(F.max(F.struct("fetched_at", row_id)).alias("last")).select(f"last.{row_id}")
+    return log.join(ids, row_id, "left_semi")
+
+
 def latest_responses(result_pages: DataFrame) -> DataFrame:
     """The response of each request URL: latest fetched_at, ties larger id."""
-    latest = result_pages.groupBy("request_url").agg(
-        F.max_by(
-            F.struct("request_id", "query", "status", "html"), F.struct("fetched_at", "request_id")
-        ).alias("r")
-    )
-    return latest.select("request_url", "r.request_id", "r.query", "r.status", "r.html")
+    latest = _latest_rows(result_pages, "request_url", "request_id")
+    return latest.select("request_url", "request_id", "query", "status", "html")
 
 
 def _decode_href(value: Column) -> Column:
@@ -66,11 +76,15 @@ def _decode_href(value: Column) -> Column:
 
 def page_hrefs(html: Column) -> Column:
     """href values of body elements outside comments and scripts, in order."""
-    start = F.regexp_instr(html, F.lit(BODY_START))
-    after_tag = F.regexp_replace(html, r"(?is)^.*?<body\b[^>]*>", "")
-    body = F.when(start > 0, after_tag).otherwise(F.lit(""))
-    visible = F.regexp_replace(body, HIDDEN_MARKUP, "")
-    quoted = F.regexp_extract_all(visible, F.lit(HREF_ATTRIBUTE), 1)
+
+    def quoted_hrefs(visible: Column) -> Column:
+        before = F.length(F.regexp_extract(visible, TO_BODY, 0))
+        body = F.when(before > 0, visible.substr(before + 1, F.length(visible))).otherwise(F.lit(""))
+        tags = F.regexp_extract_all(body, F.lit(START_TAG), 0)
+        return F.filter(F.transform(tags, lambda tag: F.regexp_extract(tag, HREF_ATTRIBUTE, 1)), lambda q: q != "")
+
+    # the lambda binds the visible page, so that hidden markup is removed once
+    quoted = F.get(F.transform(F.array(F.regexp_replace(html, HIDDEN_MARKUP, "")), quoted_hrefs), F.lit(0))
     return F.transform(quoted, lambda q: _decode_href(q.substr(F.lit(2), F.length(q) - 2)))
 
 
@@ -128,19 +142,29 @@ def answered_requests(lines: DataFrame, result_pages: DataFrame, base: str = SEA
 
     Many lines may share one URL (a popular phrase), but each URL has one
     response row, so the join is many-to-one; adaptive execution splits a
-    skewed URL's partition.
+    skewed URL's partition. Only whether there was a page is kept of its HTML.
     """
     requests = search_requests(lines, base)
-    responses = latest_responses(result_pages).select(
-        "request_url", "status", "html", F.col("request_id").alias("response_id")
-    )
+    responses = latest_responses(result_pages).select("request_url", "status", F.col("html").isNotNull().alias("has_html"))
     return requests.join(responses, "request_url", "left")
 
 
+def responses_of(downloads: DataFrame) -> DataFrame:
+    """A download log of request URLs in the form of stored result pages."""
+    return downloads.select(
+        F.col("fetch_id").alias("request_id"),
+        F.lit(None).cast("string").alias("query"),
+        F.col("link").alias("request_url"),
+        "status",
+        "fetched_at",
+        F.array_join("body_lines", "\n").alias("html"),
+    )
+
+
 def search_failures(lines: DataFrame, result_pages: DataFrame, base: str = SEARCH_BASE) -> DataFrame:
     """line_no, query, request_url, status of lines whose search failed."""
     answered = answered_requests(lines, result_pages, base)
-    failed = ~is_success(F.col("status")) | F.col("html").isNull()
+    failed = ~is_success(F.col("status")) | ~F.coalesce("has_html", F.lit(False))
     return answered.where(failed).select("line_no", "query", "request_url", "status")
 
 
@@ -182,10 +206,7 @@ def fetch_rejects(fetches: DataFrame) -> DataFrame:
 def latest_fetches(fetches: DataFrame, with_body: bool = True) -> DataFrame:
     """The latest download of each link (latest fetched_at, ties larger id)."""
     cols = ["fetch_id", "status", "error"] + (["body_lines"] if with_body else [])
-    latest = fetches.groupBy("link").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("f")
-    )
-    out = latest.select("link", *[F.col(f"f.{c}").alias(c) for c in cols])
+    out = _latest_rows(fetches, "link", "fetch_id").select("link", *cols)
     return out.withColumn("ok", is_success(F.col("status"), F.col("error")))
 
 

@@ -17,8 +17,11 @@ from lexiscope.functions.codec import (
 
 
 def classify_page_messages(messages: DataFrame) -> DataFrame:
-    """Messages with a ``page`` struct: decoded flag, link, query, body."""
-    return messages.withColumn("page", decode_page_json(F.col("value")))
+    """Messages with a ``page`` struct: decoded flag, link, query, body.
+
+    A filter on the page stays above the generator, so each value is parsed once.
+    """
+    return messages.select("*", F.explode_outer(F.array(decode_page_json(F.col("value")))).alias("page"))
 
 
 def decoded_page_messages(messages: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from lexiscope.sources.lexicon import MAX_INLINE_WORDS, inline_words, lexicon_wo
 
 ROW_ID = "_row_id"
 
+# Ways in which a frequent word's occurrences are split in a join to a long word list.
+WORD_SPLITS = 16
+
 
 def explode_items(df: DataFrame, array: str, out: str, *keep: str) -> DataFrame:
     """One row per array element, keeping ``keep`` columns.
@@ -71,7 +74,7 @@ def _matched_by_join(df: DataFrame, lexicon: DataFrame, words: str, out: str) ->
     both branches of the join see the same ids even when tasks are retried.
     """
     if df.isStreaming:
-        raise ValueError("a streaming scorer needs a word list small enough to inline")
+        raise ValueError("a stream has no row ids to gather words by; use partial_scores or hit_words")
     tagged = df.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     occurrences = tagged.select(ROW_ID, F.posexplode(words).alias("pos", "word"))
     hits = occurrences.join(lexicon_words(lexicon), "word", "left_semi")
@@ -82,6 +85,42 @@ def _matched_by_join(df: DataFrame, lexicon: DataFrame, words: str, out: str) ->
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop(ROW_ID)
 
 
+def _occurrences_with_hits(df: DataFrame, lexicon: DataFrame, keep: tuple[str, ...], how: str) -> DataFrame:
+    """Word occurrences joined to a word list of any size, on streams too.
+
+    The word's place in its page splits frequent words over several tasks; the
+    word list is repeated once for each split.
+    """
+    occurrences = df.select(*keep, F.posexplode_outer("words").alias("pos", "word"))
+    split = occurrences.withColumn("split", F.coalesce(F.col("pos") % WORD_SPLITS, F.lit(0)))
+    listed = lexicon_words(lexicon).select(
+        "word", F.explode(F.sequence(F.lit(0), F.lit(WORD_SPLITS - 1))).alias("split"), F.lit(1).alias("hit")
+    )
+    return split.join(listed, ["word", "split"], how)
+
+
+def partial_scores(df: DataFrame, lexicon: DataFrame, *keep: str, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+    """``keep`` columns and score, to be summed: pages without hits give 0.
+
+    ``df`` has the pages' ``words``. There is one row per page while the word list
+    fits in an expression, and one per word occurrence beyond that.
+    """
+    inline = inline_words(lexicon, max_inline)
+    if inline is not None:
+        matched = df.withColumn("matched", _filter_hits(F.col("words"), inline))
+        return matched.select(*keep, F.size("matched").cast("bigint").alias("score"))
+    joined = _occurrences_with_hits(df, lexicon, keep, "left")
+    return joined.select(*keep, F.coalesce("hit", F.lit(0)).cast("bigint").alias("score"))
+
+
+def hit_words(df: DataFrame, lexicon: DataFrame, *keep: str, max_inline: int = MAX_INLINE_WORDS) -> DataFrame:
+    """``keep`` columns and word: one row per hit, for a word list of any size."""
+    inline = inline_words(lexicon, max_inline)
+    if inline is not None:
+        return explode_items(df.withColumn("matched", _filter_hits(F.col("words"), inline)), "matched", "word", *keep)
+    return _occurrences_with_hits(df, lexicon, keep, "inner").select(*keep, "word")
+
+
 def page_words_of(pages: DataFrame) -> DataFrame:
     """link, query, words: every page row, repeats kept; null body gives []."""
     return with_words(spread(pages)).select("link", "query", "words")
@@ -104,7 +143,7 @@ def query_scores(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     Phrases whose pages never hit keep a row with 0; empty input gives none.
     """
-    scores = page_scores(pages, lexicon)
+    scores = partial_scores(with_words(spread(pages)), lexicon, "query")
     return scores.groupBy("query").agg(F.sum("score").cast("bigint").alias("score"))
 
 
@@ -130,7 +169,7 @@ def query_countries(pages: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
 
 def country_scores(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, score: lexicon hits per country; countries with none are absent."""
-    scores = page_scores(scorable(pages), lexicon)
+    scores = partial_scores(with_words(spread(scorable(pages))), lexicon, "query")
     totals = with_country(scores, phrase).groupBy("country").agg(F.sum("score").cast("bigint").alias("score"))
     # filter after the aggregation: a filter on the page score would be pushed
     # below the projection and evaluate the word chain a second time
@@ -145,8 +184,7 @@ def country_words(pages: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
 
 def lexicon_hits(pages: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
     """country, word: one row per hit occurrence of every scorable page."""
-    hits = with_matched(with_words(spread(scorable(pages))), lexicon)
-    return explode_items(with_country(hits, phrase), "matched", "word", "country")
+    return hit_words(with_country(with_words(spread(scorable(pages))), phrase), lexicon, "country")
 
 
 def lexicon_join(occurrences: DataFrame, lexicon: DataFrame, max_broadcast: int = MAX_INLINE_WORDS) -> DataFrame:
@@ -185,20 +223,32 @@ def top_lexicon_words_per_country(
     return ranked.where(F.col("rank") <= k).select("country", F.col("rank").cast("int"), "word", "hits")
 
 
+def word_counts(words: Column) -> Column:
+    """(word, freq) of each distinct word: the lengths of the runs in sorted order."""
+
+    def runs(ordered: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(ordered))
+        firsts = F.filter(places, lambda i: (i == 1) | (F.get(ordered, i - 1) != F.get(ordered, i - 2)))
+        ends = F.concat(F.slice(firsts, 2, F.size(ordered)), F.array(F.size(ordered) + 1))
+        return F.zip_with(
+            firsts,
+            ends,
+            lambda first, end: F.struct(F.get(ordered, first - 1).alias("word"), (end - first).cast("bigint").alias("freq")),
+        )
+
+    # the lambda binds the sorted words, so that they are sorted once
+    some = F.filter(F.array(F.array_sort(words)), lambda ordered: F.size(ordered) > 0)
+    return F.get(F.transform(some, runs), F.lit(0))
+
+
 def word_frequencies(pages: DataFrame) -> DataFrame:
     """link, query, word, freq: occurrences of each distinct word per page row.
 
-    Identical page rows stay separate, so each row gets a row id at the scan
-    and the pages are hash-partitioned by it. The aggregation by (row id,
-    word) then needs no second shuffle: one exchange of the input pages
-    replaces an exchange of the (larger) output, where link and query repeat
-    for every distinct word.
+    Each row counts its own words, so nothing is shuffled and identical page
+    rows stay separate.
     """
-    tagged = pages.withColumn(ROW_ID, F.monotonically_increasing_id()).repartition(ROW_ID)
-    words = with_words(tagged)
-    exploded = explode_items(words, "words", "word", ROW_ID, "link", "query")
-    counts = exploded.groupBy(ROW_ID, "link", "query", "word").agg(F.count(F.lit(1)).alias("freq"))
-    return counts.drop(ROW_ID)
+    counted = with_words(spread(pages)).select("link", "query", word_counts(F.col("words")).alias("counts"))
+    return explode_items(counted, "counts", "c", "link", "query").select("link", "query", "c.word", "c.freq")
 
 
 def query_word_frequencies(pages: DataFrame) -> DataFrame:

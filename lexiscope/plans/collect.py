@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators import collect, messages
+from lexiscope.operators.fetch import fetch_pages
 from lexiscope.session import new_work_dir
 from lexiscope.sinks import files, topic
 from lexiscope.sources import tables
@@ -66,6 +67,14 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _download(spark: SparkSession, links: DataFrame, folder: str, transport=None) -> DataFrame:
+    """Download every row's ``link`` once and return the stored download log."""
+    fetched = fetch_pages(links, transport=transport)
+    logged = fetched.withColumn("fetch_id", F.monotonically_increasing_id()).withColumn("fetched_at", F.current_timestamp())
+    logged.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def download_job(spark: SparkSession, links: DataFrame, out: str, transport=None) -> DataFrame:
     """Download ``links`` once, store the outcome, then split pages and rejects.
 
@@ -76,13 +85,7 @@ def download_job(spark: SparkSession, links: DataFrame, out: str, transport=None
     are both derived from that stored table, never from a second download.
     Returns the stored downloads.
     """
-    from lexiscope.operators.fetch import fetch_pages
-
-    fetched = fetch_pages(links, transport=transport)
-    fetched.withColumn("fetch_id", F.monotonically_increasing_id()).withColumn(
-        "fetched_at", F.current_timestamp()
-    ).write.mode("overwrite").parquet(f"{out}/downloads")
-    stored = spark.read.parquet(f"{out}/downloads")
+    stored = _download(spark, links, f"{out}/downloads", transport)
     collect.fetched_pages(stored).write.mode("overwrite").parquet(f"{out}/pages")
     collect.fetch_rejects(stored).write.mode("overwrite").parquet(f"{out}/rejects")
     return stored
@@ -99,11 +102,45 @@ def collect_job(spark: SparkSession, root: str, out: str | None = None, fmt: str
     out = out or new_work_dir(spark, "collect_job")
     lines = tables.search_phrases(spark, root)
     results = tables.result_pages(spark, root)
-    fetches = tables.web_fetches(spark, root)
+    links = _store_links(spark, lines, results, out)
+    return _store_pages(spark, lines, results, tables.web_fetches(spark, root), links, out, fmt)
+
+
+def live_collect_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    out: str | None = None,
+    fmt: str = "parquet",
+    transport=None,
+    base: str = collect.SEARCH_BASE,
+) -> DataFrame:
+    """Search phrase lines on the web, download the results and store their pages.
+
+    ``lines`` (line_no, line) comes from a table, ``tables.read_phrase_file`` or
+    ``tables.phrase_argument``. Each request and each link is downloaded once,
+    whatever number of lines share it, and the answers are stored under ``out``
+    (``searches``, ``links``, ``downloads``) before anything is derived from them.
+    The pages and rejects are those that ``collect_job`` writes.
+    """
+    out = out or new_work_dir(spark, "live_collect_job")
+    requests = collect.search_requests(lines, base).select(F.col("request_url").alias("link")).distinct()
+    results = collect.responses_of(_download(spark, requests, f"{out}/searches", transport))
+    links = _store_links(spark, lines, results, out)
+    fetches = _download(spark, links.select("link").distinct(), f"{out}/downloads", transport)
+    return _store_pages(spark, lines, results, fetches, links, out, fmt)
+
+
+def _store_links(spark: SparkSession, lines: DataFrame, results: DataFrame, out: str) -> DataFrame:
+    """Report failed searches and store the phrase-to-link pairs, which feed pages and rejects."""
     collect.search_failures(lines, results).write.mode("overwrite").parquet(f"{out}/search_rejects")
-    # the phrase-to-link pairs feed both branches, so they are extracted once and stored
     collect.query_links(lines, results).write.mode("overwrite").parquet(f"{out}/links")
-    links = spark.read.parquet(f"{out}/links")
+    return spark.read.parquet(f"{out}/links")
+
+
+def _store_pages(
+    spark: SparkSession, lines: DataFrame, results: DataFrame, fetches: DataFrame, links: DataFrame, out: str, fmt: str
+) -> DataFrame:
+    """Report failed downloads, write the pages in the chosen format and read them back."""
     collect.download_rejects(lines, results, fetches, links=links).write.mode("overwrite").parquet(f"{out}/download_rejects")
     pages = collect.collected_pages(lines, results, fetches, links=links)
     if fmt == "csv":

@@ -7,9 +7,9 @@ from the last committed offsets and totals. Results leave through
 when a batch is replayed, so output is exactly-once even though the sinks
 are plain files. Readers take the latest row per key, never the sum.
 
-The lexicon is inlined after a size check, so scoring a page is one
-projection on the executor that holds it; only the per-key partial sums
-shuffle into the state store.
+A lexicon of ordinary size is inlined, so scoring a page is one projection on
+the executor that holds it and only the per-key partial sums shuffle into the
+state store. A longer one is joined to the words of each micro-batch.
 """
 
 from __future__ import annotations
@@ -76,16 +76,10 @@ def page_stream_rejects(stream: DataFrame, null_query_needs_body: bool = False)
     return rejected.select("offset", "value", reason.alias("reason"))
 
 
-def scored_pages(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """offset, query, score for every decodable page with a phrase."""
-    pages = decoded_pages(stream).where(F.col("query").isNotNull())
-    matched = scoring.with_matched(scoring.with_words(pages), lexicon)
-    return matched.select("offset", "query", F.size("matched").cast("bigint").alias("score"))
-
-
 def phrase_totals(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
     """query, score: running total per phrase, zero-score pages included."""
-    scored = scored_pages(stream, lexicon)
+    pages = decoded_pages(stream).where(F.col("query").isNotNull())
+    scored = scoring.partial_scores(scoring.with_words(pages), lexicon, "query")
     return scored.groupBy("query").agg(F.sum("score").cast("bigint").alias("score"))
 
 
@@ -97,9 +91,8 @@ def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_P
     aggregation folds a task's hits per country before the shuffle.
     """
     pages = decoded_pages(stream).where(F.col("query").isNotNull())
-    matched = scoring.with_matched(scoring.with_words(pages), lexicon)
-    with_country = matched.withColumn("country", country_of(F.col("query"), phrase))
-    hits = scoring.explode_items(with_country, "matched", "word", "country")
+    with_country = scoring.with_words(pages).withColumn("country", country_of(F.col("query"), phrase))
+    hits = scoring.hit_words(with_country, lexicon, "country")
     return hits.groupBy("country").agg(F.count(F.lit(1)).alias("score"))
 
 

@@ -138,22 +138,73 @@ def test_collection_writes_any_page_format(spark, scratch, data_dir):
     assert sum(as_csv.values()) == sum(as_parquet.values())
 
 
-HREF_FRAGMENTS = [
-    "<body>", "<BODY class='x'>", "<head>", "</head>", "<a ", "<A ", "<link ", 'href="', "HREF='", "href = \"", '"', "'",
-    ">", "</a>", "/url?q=", "http://", "https://", "ftp://", "a.example/", "google", "&amp;", "&lt;", "&quot;", "sa=U",
-    "&sa=", "&amp;sa=", "%3F", " ", "\n", "<!--", "-->", "<script>", "</script>", "x", "<p>", "data-href=\"z\"",
+def test_hrefs_of_irregular_markup(spark):
+    cases = {
+        '<body><a title="a > b" href="in-tag">': ["in-tag"],
+        '<body><a class="c"href="no-space">': ["no-space"],
+        """<body><a title="see href='x' " href="real">""": ["real"],
+        '<!-- <body> --><link href="head"><body><a href="body">': ["body"],
+        '<body><a title="<b href=\'x\'>">': [],
+        '<body><a data-href="x" HREF = \'\'>': [""],
+        "<a href='no-body'>": [],
+    }
+    df = spark.createDataFrame([(h,) for h in cases], "html string")
+    assert {r.html: r.h for r in df.select("html", collect.page_hrefs(df.html).alias("h")).collect()} == cases
+
+
+# Parts of tags, put together at random below.
+TAG_NAMES = ["a", "A", "link", "p", "area"]
+ATTRIBUTES = [
+    "href=", "HREF=", " href = ", "\nhref=", "data-href=", "title=", "class = ", "/href=",
 ]
+VALUES = ["/url?q=", "http://", "https://", "ftp://", "a.example/", "google", "&amp;", "&lt;", "sa=U", "&amp;sa=", "%3F", " ", "\n", ">", "<b>", "href="]
+BETWEEN = ["text", "</a>", "<!-- <a href='c'> -->", "<script>'<a href=\"s\">'</script>", "<body>", "<BODY class='x>'>", "<head>", "</head>", " < ", "<br/>"]
 
 
-def test_random_result_pages_match_the_plain_rules(spark):
+def test_random_result_pages_match_a_real_parser(spark):
     import random
 
     import textref
     from pyspark.sql import functions as F
 
     rng = random.Random(7)
-    docs = ["".join(rng.choice(HREF_FRAGMENTS) for _ in range(rng.randint(0, 50))) for _ in range(600)]
+
+    def tag():
+        quoted = []
+        for _ in range(rng.randint(0, 3)):
+            mark = rng.choice("'\"")
+            quoted.append(rng.choice(ATTRIBUTES) + mark + "".join(rng.choices(VALUES, k=rng.randint(0, 6))) + mark)
+        return f"<{rng.choice(TAG_NAMES)} {rng.choice(['', ' '])}" + rng.choice(["", " "]).join(quoted) + ">"
+
+    docs = ["".join(tag() if rng.random() < 0.6 else rng.choice(BETWEEN) for _ in range(rng.randint(0, 20))) for _ in range(600)]
     df = spark.createDataFrame(list(enumerate(docs)), "i int, html string")
     hrefs = collect.page_hrefs(F.col("html"))
     got = {r.i: (r.h, r.k) for r in df.select("i", hrefs.alias("h"), collect.kept_links(hrefs).alias("k")).collect()}
+    assert sum(len(h) for h, _ in got.values()) > 500
     assert [d for i, d in enumerate(docs) if got[i] != (textref.hrefs(d), textref.kept_links(d))] == []
+
+
+def test_live_collection_gives_the_pages_of_the_recorded_one(spark, scratch, data_dir):
+    import os
+
+    import pandas as pd
+
+    from lexiscope.plans import collect as plans
+    from lexiscope.sources import tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    # the recorded answers of both kinds of address stand in for the web
+    answers = {
+        r.request_url: (r.request_url, r.status, None, None, None if r.html is None else [r.html])
+        for r in collect.latest_responses(tables.result_pages(spark, root)).collect()
+    }
+    for r in collect.latest_fetches(tables.web_fetches(spark, root)).collect():
+        answers[r.link] = (r.link, r.status, None, r.error, r.body_lines)
+
+    def replay(batch):
+        rows = [answers.get(link, (link, None, None, "no such host", None)) for link in batch["link"]]
+        return pd.DataFrame(rows, columns=["link", "status", "content_type", "error", "body_lines"]).astype({"status": "Int32"})
+
+    live = plans.live_collect_job(spark, tables.search_phrases(spark, root), f"{scratch}/live", transport=replay)
+    recorded = plans.collect_job(spark, root, out=f"{scratch}/recorded")
+    assert Counter(map(tuple, live.collect())) == Counter(map(tuple, recorded.collect())) != Counter()

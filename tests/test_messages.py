@@ -27,6 +27,9 @@ VALUES = [
     b"null",
     b'"str"',
     b"{}",
+    b'{"link":"a"}]  junk }',
+    b'{"link":"a"}] [{}',
+    b'{"link":"a"},{"link":"b"}',
 ]
 
 

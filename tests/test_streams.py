@@ -37,10 +37,10 @@ def land(spark, folder, batch_no):
     df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def run_in_two_restarts(spark, scratch, start):
+def run_in_two_restarts(spark, scratch, start, lex=None):
     source = f"{scratch}/topic"
     out = jobs.outputs_under(f"{scratch}/job")
-    lex = lexicon_df(spark, ["nice", "fine", "good-looking"])
+    lex = lex or lexicon_df(spark, ["nice", "fine", "good-looking"])
     for b in range(2):
         land(spark, source, b)
         stream = read_topic_stream(spark, source, max_files_per_trigger=1)
@@ -68,6 +68,16 @@ def test_all_known_phrases_every_batch(spark, scratch):
     assert sorted((r.offset, r.reason) for r in rejects) == [(12, "undecodable"), (13, "undecodable")]
 
 
+def test_word_list_too_long_for_an_expression(spark, scratch):
+    long_list = spark.range(100_001).select(F.concat(F.lit("w"), "id").alias("word")).union(lexicon_df(spark, ["nice", "fine", "nice"]))
+    out = run_in_two_restarts(spark, f"{scratch}/q", lambda s, l, o: jobs.running_query_scores(s, l, o, DRAIN), long_list)
+    assert batch_rows(spark, out, "query STRING, score BIGINT")[-1] == {
+        ("travel in A", 3), ("travel in B", 1), ("travel in C", 0), ("travel in D", 0)
+    }
+    out = run_in_two_restarts(spark, f"{scratch}/c", lambda s, l, o: jobs.running_country_scores(s, l, o, DRAIN), long_list)
+    assert batch_rows(spark, out, "country STRING, score BIGINT") == [{("A", 2), ("B", 1)}, {("A", 3)}]
+
+
 def test_changed_countries_only(spark, scratch):
     out = run_in_two_restarts(spark, scratch, lambda s, l, o: jobs.running_country_scores(s, l, o, DRAIN))
     assert batch_rows(spark, out, "country STRING, score BIGINT") == [{("A", 2), ("B", 1)}, {("A", 3)}]

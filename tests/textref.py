@@ -1,6 +1,7 @@
 """A plain-Python statement of the page-word rules, used as a brute-force check."""
 
 import re
+from html.parser import HTMLParser
 
 HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<script\b[^>]*>.*?(?:</script\s*>|\Z)|<style\b[^>]*>.*?(?:</style\s*>|\Z)",
@@ -33,19 +34,25 @@ def country(query):
     return query.replace("travel in", "").strip("".join(chr(i) for i in range(0x21)))
 
 
+class BodyLinks(HTMLParser):
+    """Collects the href values of start tags after the first <body>."""
+
+    def __init__(self):
+        super().__init__()
+        self.inside, self.found = False, []
+
+    def handle_starttag(self, tag, attrs):
+        if self.inside:
+            self.found += [v or "" for k, v in attrs if k == "href"][:1]
+        self.inside = self.inside or tag == "body"
+
+
 def hrefs(html):
     """href values of body elements outside comments and scripts, decoded."""
-    m = re.search(r"<body\b[^>]*>", html, re.I | re.S)
-    if not m:
-        return []
-    body = re.sub(r"<!--.*?(?:-->|\Z)|<script\b[^>]*>.*?(?:</script\s*>|\Z)", "", html[m.end():], flags=re.I | re.S)
-    out = []
-    for mm in re.finditer(r"""<[a-z][^>]*?\shref\s*=\s*("[^"]*"|'[^']*')""", body, re.I | re.S):
-        v = mm.group(1)[1:-1]
-        for e, c in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")]:
-            v = v.replace(e, c)
-        out.append(v)
-    return out
+    parser = BodyLinks()
+    parser.feed(html)
+    parser.close()
+    return parser.found
 
 
 def kept_links(html):
