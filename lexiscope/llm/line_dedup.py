@@ -1,20 +1,25 @@
 """Remove passages of several lines that the corpus repeats, with DataFrame functions only.
 
-A rolling hash over each two neighbouring line hashes decides where a chunk of
-lines ends, so the same passage is cut alike wherever it stands in a document.
-Chunks of two or more lines are then grouped by their bytes; all but the first
-occurrence go.
+Rolling hashes over each two neighbouring line hashes decide where chunks of lines
+end, so the same passage is cut alike wherever it stands in a document. Chunks of
+two or more lines are then grouped by their bytes; all but the first occurrence go,
+with the lines next to them that are the same as next to the first occurrence: a
+passage's outer lines share their chunks with whatever stands around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscope.llm.storage import documents, stored
 
 # One line in so many ends a chunk.
 LINES_PER_CHUNK = 2
+# Rolling hashes, each of which cuts the lines in its own way.
+CUTS = 3
+# Lines compared on each side of a repeated chunk; a longer passage has further chunks there.
+NEIGHBOURS = 8
 
 
 def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
@@ -23,31 +28,62 @@ def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """doc_id, text_hash, first, n, chunk: the chunks of two or more lines with a word, lines counted from 0."""
+    """The chunks of two or more lines with a word: doc_id, text_hash, first, n, chunk, prior, later.
+
+    Lines are counted from 0; ``prior`` and ``later`` are the hashes of the lines around, the nearest first.
+    """
     lines = _as_rows(
         docs.select("doc_id", "text").filter(F.col("text").contains("\n")), lines=F.split("text", "\n", -1)
     ).select("doc_id", F.xxhash64("text").alias("text_hash"), "lines")
     hashed = _as_rows(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
     before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.size("hashes") - 1))
-    rolled = F.zip_with("hashes", before, lambda own, last: F.pmod(F.xxhash64(last, own), F.lit(lines_per_chunk)))
-    closed = F.filter(
-        F.transform(rolled, lambda value, i: F.when((value == 0) | (i == F.size("lines") - 1), i + 1)), lambda end: end.isNotNull()
-    )
-    ended = _as_rows(hashed, ends=closed)
-    starts = F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1))
-    spans = F.filter(
-        F.zip_with(starts, "ends", lambda start, end: F.struct(start.alias("first"), (end - start).alias("n"))),
-        lambda span: span["n"] > 1,
-    )
+
+    def ends(cut: int) -> Column:
+        rolled = F.zip_with("hashes", before, lambda own, last: F.pmod(F.xxhash64(last, own, F.lit(cut)), F.lit(lines_per_chunk)))
+        closed = F.transform(rolled, lambda value, i: F.when((value == 0) | (i == F.size("lines") - 1), i + 1))
+        return F.filter(closed, lambda end: end.isNotNull())
+
+    def spans(ends: str) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
+        every = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("first"), (end - start).alias("n")))
+        return F.filter(every, lambda span: span["n"] > 1)
+
+    ended = _as_rows(hashed, **{f"ends{cut}": ends(cut) for cut in range(CUTS)})
+    chunks = F.array_distinct(F.concat(*[spans(f"ends{cut}") for cut in range(CUTS)]))
+    first, after = F.col("first"), F.col("first") + F.col("n")
     return (
-        ended.select("doc_id", "text_hash", "lines", F.inline(spans))
-        .select("doc_id", "text_hash", "first", "n", F.array_join(F.slice("lines", F.col("first") + 1, F.col("n")), "\n").alias("chunk"))
+        ended.select("doc_id", "text_hash", "lines", "hashes", F.inline(chunks))
+        .select(
+            "doc_id",
+            "text_hash",
+            "first",
+            "n",
+            F.array_join(F.slice("lines", first + 1, F.col("n")), "\n").alias("chunk"),
+            F.reverse(F.slice("hashes", F.greatest(first - NEIGHBOURS, F.lit(0)) + 1, F.least(first, F.lit(NEIGHBOURS)))).alias("prior"),
+            F.slice("hashes", after + 1, NEIGHBOURS).alias("later"),
+        )
         .filter(F.col("chunk").rlike(r"[^\s]"))
     )
 
 
+def _alike(ours: str, theirs: str) -> Column:
+    """How many elements two arrays have in common before the first difference."""
+    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+
+
+def _joined_spans(spans: DataFrame) -> DataFrame:
+    """Spans of lines with those that overlap or touch made one."""
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("first", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.when(F.col("first") <= reached, 0).otherwise(1))
+    numbered = marked.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = numbered.groupBy("doc_id", "text_hash", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    return joined.select("doc_id", "text_hash", "first", (F.col("end") - F.col("first")).alias("n"))
+
+
 def repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """doc_id, text_hash, first, n: every occurrence of a repeated chunk but the one that stays.
+    """doc_id, text_hash, first, n: the runs of lines that repeat others, but for the occurrence that stays.
 
     The first occurrence in the document with the smallest doc_id stays. Rows that
     repeat a doc_id and its text are one document; rows without doc_id lose their
@@ -64,19 +100,34 @@ def repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     )
     found = stored(
         _chunks(docs, lines_per_chunk)
-        .select("doc_id", "text_hash", "first", "n", F.xxhash64("chunk").alias("hash"), F.hash("chunk").alias("hash_too"))
+        .select("doc_id", "text_hash", "first", "n", "prior", "later", F.xxhash64("chunk").alias("hash"), F.hash("chunk").alias("hash_too"))
         .join(repeated, (F.col("hash") == F.col("of")) & (F.col("hash_too") == F.col("of_too")))
-        .select("doc_id", "text_hash", "first", "n", "hash", "owner"),
+        .select("doc_id", "text_hash", "first", "n", "prior", "later", "hash", "owner"),
         "chunk-occurrences",
     )
+    owned = found.filter(F.col("doc_id").eqNullSafe(F.col("owner")))
+    # Stored, so that the join below can split a chunk that very many documents have.
+    around = stored(
+        owned.groupBy(F.col("hash").alias("of"))
+        .agg(F.min_by(F.struct("prior", "later"), F.struct("text_hash", "first")).alias("kept"))
+        .select("of", F.col("kept.prior").alias("kept_prior"), F.col("kept.later").alias("kept_later")),
+        "kept-neighbours",
+    )
     stays = (
-        found.filter(F.col("doc_id").eqNullSafe(F.col("owner")))
-        .groupBy("doc_id", "text_hash", "hash")
+        owned.groupBy("doc_id", "text_hash", "hash")
         .agg(F.min("first").alias("first"))
-        .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), F.col("first").alias("f"))
+        .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), F.col("first").alias("f"), F.col("hash").alias("h"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")) & (F.col("first") == F.col("f"))
-    return found.join(stays, same, "left_anti").select("doc_id", "text_hash", "first", "n").distinct()
+    gone = found.join(around, F.col("hash") == F.col("of")).select(
+        "doc_id",
+        "text_hash",
+        "first",
+        (F.col("first") - _alike("prior", "kept_prior")).alias("from"),
+        (F.col("first") + F.col("n") + _alike("later", "kept_later")).alias("end"),
+        "hash",
+    )
+    return _joined_spans(gone.join(stays, same & (F.col("hash") == F.col("h")), "left_anti").select("doc_id", "text_hash", F.col("from").alias("first"), "end"))
 
 
 def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, removed_as: str | None = None) -> DataFrame:

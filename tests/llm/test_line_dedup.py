@@ -26,12 +26,15 @@ def rows():
 
 
 def check(rows, found, least):
-    """Each text lost only runs of lines that the smallest doc_id with them still has."""
+    """Each text lost only runs of lines, and every one of these lines still stands in a text.
+
+    A run may join passages that stay in different documents.
+    """
     assert len(found) == len(rows)
     before = {}
     for doc_id, text, *_ in rows:
         before.setdefault(doc_id, []).append(text)
-    left, lost = {r.doc_id: r.text or "" for r in found}, 0
+    left, lost = {line for r in found for line in (r.text or "").split("\n")}, 0
     for r in found:
         matches = []
         for text in before[r.doc_id]:
@@ -45,8 +48,7 @@ def check(rows, found, least):
         if r.removed:
             lines = matches[0].split("\n")
             for span in r.removed:
-                chunk = "\n".join(lines[span.first : span.first + span.n])
-                assert span.n > 1 and any(chunk in text for text in left.values())
+                assert span.n > 1 and left.issuperset(lines[span.first : span.first + span.n])
                 lost += 1
     assert lost >= least
 
@@ -54,13 +56,23 @@ def check(rows, found, least):
 def test_repeated_passages_go_but_for_the_first(spark, rows):
     docs = docs_df(spark, rows)
     found = line_dedup.remove_repeated_lines(docs, removed_as="removed").collect()
-    check(rows, found, 60)
+    check(rows, found, 500)
     assert all(r.lines in ("kept", "x") and (not r.removed or r.n_chars == len(r.text)) for r in found)
     again = line_dedup.remove_repeated_lines(docs_df(spark, rows[::-1]), removed_as="removed").collect()
     assert sorted(map(str, found)) == sorted(map(str, again))
     assert line_dedup.remove_repeated_lines(docs).columns == docs.columns
 
 
+def test_whole_passages_stay_in_one_document_only(spark, rows):
+    found = line_dedup.remove_repeated_lines(docs_df(spark, rows)).collect()
+    owners = {}
+    for r in found:
+        for line in (r.text or "").split("\n"):
+            owners.setdefault(line, set()).add(r.doc_id)
+    assert {line for line, ids in owners.items() if len(ids) > 1} <= {""}
+    assert owners.keys() >= {line for _, text, *_ in rows for line in (text or "").split("\n")}
+
+
 def test_boundaries_do_not_depend_on_position(spark):
     passage = [f"line {i} of a passage" for i in range(40)]
     rows = [(i, "\n".join([f"own {i} {j}" for j in range(i)] + passage), None, None) for i in range(5)]
