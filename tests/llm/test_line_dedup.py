@@ -49,7 +49,7 @@ def check(rows, found, least):
             lines = matches[0].split("\n")
             for span in r.removed:
                 assert span.n > 1 and left.issuperset(lines[span.first : span.first + span.n])
-                lost += 1
+                lost += span.n
     assert lost >= least
 
 
