@@ -2,9 +2,10 @@
 
 Rolling hashes over each two neighbouring line hashes decide where chunks of lines
 end, so the same passage is cut alike wherever it stands in a document. Chunks of
-two or more lines are then grouped by their bytes; all but the first occurrence go,
-with the lines next to them that are the same as next to the first occurrence: a
-passage's outer lines share their chunks with whatever stands around it.
+two or more lines are then grouped by their bytes. A passage's outer lines, and all
+lines of a short one, may share their chunks with whatever stands around it, so each
+two neighbouring lines with words are grouped as well, by 128 bits of hashes. All but
+the first occurrence of a group go.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from lexiscope.llm.storage import documents, stored
 LINES_PER_CHUNK = 2
 # Rolling hashes, each of which cuts the lines in its own way.
 CUTS = 3
-# Lines compared on each side of a repeated chunk; a longer passage has further chunks there.
-NEIGHBOURS = 8
 
 
 def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
@@ -27,15 +26,17 @@ def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """The chunks of two or more lines with a word: doc_id, text_hash, first, n, chunk, prior, later.
-
-    Lines are counted from 0; ``prior`` and ``later`` are the hashes of the lines around, the nearest first.
-    """
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, lines, hashes: the lines of every text that has several."""
     lines = _as_rows(
         docs.select("doc_id", "text").filter(F.col("text").contains("\n")), lines=F.split("text", "\n", -1)
     ).select("doc_id", F.xxhash64("text").alias("text_hash"), "lines")
-    hashed = _as_rows(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
+    return _as_rows(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
+
+
+def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """The chunks of two or more lines with a word: doc_id, text_hash, first, n, chunk. Lines are counted from 0."""
+    hashed = _hashed_lines(docs)
     before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.size("hashes") - 1))
 
     def ends(cut: int) -> Column:
@@ -50,26 +51,25 @@ def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
 
     ended = _as_rows(hashed, **{f"ends{cut}": ends(cut) for cut in range(CUTS)})
     chunks = F.array_distinct(F.concat(*[spans(f"ends{cut}") for cut in range(CUTS)]))
-    first, after = F.col("first"), F.col("first") + F.col("n")
     return (
-        ended.select("doc_id", "text_hash", "lines", "hashes", F.inline(chunks))
-        .select(
-            "doc_id",
-            "text_hash",
-            "first",
-            "n",
-            F.array_join(F.slice("lines", first + 1, F.col("n")), "\n").alias("chunk"),
-            F.reverse(F.slice("hashes", F.greatest(first - NEIGHBOURS, F.lit(0)) + 1, F.least(first, F.lit(NEIGHBOURS)))).alias("prior"),
-            F.slice("hashes", after + 1, NEIGHBOURS).alias("later"),
-        )
+        ended.select("doc_id", "text_hash", "lines", F.inline(chunks))
+        .select("doc_id", "text_hash", "first", "n", F.array_join(F.slice("lines", F.col("first") + 1, F.col("n")), "\n").alias("chunk"))
         .filter(F.col("chunk").rlike(r"[^\s]"))
     )
 
 
-def _alike(ours: str, theirs: str) -> Column:
-    """How many elements two arrays have in common before the first difference."""
-    same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+def _neighbours(docs: DataFrame) -> DataFrame:
+    """Each line with a word, up to the next such line: doc_id, text_hash, first, n, hash, hash_too."""
+    worded = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"[^\s]"), i)), lambda i: i.isNotNull())
+    found = _as_rows(_hashed_lines(docs), worded=worded)
+    pairs = F.greatest(F.size("worded") - 1, F.lit(0))
+    spans = F.zip_with(
+        F.slice("worded", 1, pairs), F.slice("worded", 2, pairs), lambda a, b: F.struct(a.alias("first"), (b - a + 1).alias("n"))
+    )
+    both = F.slice("hashes", F.col("first") + 1, F.col("n"))
+    return found.select("doc_id", "text_hash", "hashes", F.inline(spans)).select(
+        "doc_id", "text_hash", "first", "n", F.xxhash64(both).alias("hash"), F.xxhash64(F.lit(1), both).alias("hash_too")
+    )
 
 
 def _joined_spans(spans: DataFrame) -> DataFrame:
@@ -89,45 +89,35 @@ def repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     repeat a doc_id and its text are one document; rows without doc_id lose their
     copies of what other documents have and keep what only they share.
     """
+    copies = F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("owner")
     # Grouping by the chunk itself compares bytes; its hash then stands for it.
+    hashes = F.xxhash64("chunk").alias("hash"), F.hash("chunk").cast("long").alias("hash_too")
+    chunks, neighbours = _chunks(docs, lines_per_chunk), _neighbours(docs)
     repeated = stored(
-        _chunks(docs, lines_per_chunk)
-        .groupBy("chunk")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("owner"))
+        chunks.groupBy("chunk")
+        .agg(*copies)
+        .select(*hashes, "copies", "owner")
+        .union(neighbours.groupBy("hash", "hash_too").agg(*copies))
         .filter(F.col("copies") > 1)
-        .select(F.xxhash64("chunk").alias("of"), F.hash("chunk").alias("of_too"), "owner"),
+        .select(F.col("hash").alias("of"), F.col("hash_too").alias("of_too"), "owner"),
         "repeated-chunks",
     )
     found = stored(
-        _chunks(docs, lines_per_chunk)
-        .select("doc_id", "text_hash", "first", "n", "prior", "later", F.xxhash64("chunk").alias("hash"), F.hash("chunk").alias("hash_too"))
+        chunks.select("doc_id", "text_hash", "first", "n", *hashes)
+        .union(neighbours)
         .join(repeated, (F.col("hash") == F.col("of")) & (F.col("hash_too") == F.col("of_too")))
-        .select("doc_id", "text_hash", "first", "n", "prior", "later", "hash", "owner"),
+        .select("doc_id", "text_hash", "first", "n", "hash", "owner"),
         "chunk-occurrences",
     )
-    owned = found.filter(F.col("doc_id").eqNullSafe(F.col("owner")))
-    # Stored, so that the join below can split a chunk that very many documents have.
-    around = stored(
-        owned.groupBy(F.col("hash").alias("of"))
-        .agg(F.min_by(F.struct("prior", "later"), F.struct("text_hash", "first")).alias("kept"))
-        .select("of", F.col("kept.prior").alias("kept_prior"), F.col("kept.later").alias("kept_later")),
-        "kept-neighbours",
-    )
     stays = (
-        owned.groupBy("doc_id", "text_hash", "hash")
+        found.filter(F.col("doc_id").eqNullSafe(F.col("owner")))
+        .groupBy("doc_id", "text_hash", "hash")
         .agg(F.min("first").alias("first"))
         .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), F.col("first").alias("f"), F.col("hash").alias("h"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")) & (F.col("first") == F.col("f"))
-    gone = found.join(around, F.col("hash") == F.col("of")).select(
-        "doc_id",
-        "text_hash",
-        "first",
-        (F.col("first") - _alike("prior", "kept_prior")).alias("from"),
-        (F.col("first") + F.col("n") + _alike("later", "kept_later")).alias("end"),
-        "hash",
-    )
-    return _joined_spans(gone.join(stays, same & (F.col("hash") == F.col("h")), "left_anti").select("doc_id", "text_hash", F.col("from").alias("first"), "end"))
+    gone = found.join(stays, same & (F.col("hash") == F.col("h")), "left_anti")
+    return _joined_spans(gone.select("doc_id", "text_hash", "first", (F.col("first") + F.col("n")).alias("end")))
 
 
 def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, removed_as: str | None = None) -> DataFrame:

@@ -73,6 +73,18 @@ def test_whole_passages_stay_in_one_document_only(spark, rows):
     assert owners.keys() >= {line for _, text, *_ in rows for line in (text or "").split("\n")}
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_short_passages_go_whatever_stands_around_them(spark, gap):
+    rows = []
+    for i in range(100):
+        passage = [f"passage {i} line {j}" for j in range(2 + i % 4)]
+        for doc_id in (i, 100 + i):
+            rows.append((doc_id, gap.join([f"before {doc_id}", *passage, f"after {doc_id}"]), None, None))
+    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs_df(spark, rows)).collect()}
+    assert all(texts[doc_id] == text for doc_id, text, *_ in rows if doc_id < 100)
+    assert not [doc_id for doc_id in range(100, 200) if "passage" in texts[doc_id]]
+
+
 def test_boundaries_do_not_depend_on_position(spark):
     passage = [f"line {i} of a passage" for i in range(40)]
     rows = [(i, "\n".join([f"own {i} {j}" for j in range(i)] + passage), None, None) for i in range(5)]
