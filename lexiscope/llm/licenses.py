@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import pairwise
 
 import pandas as pd
 import zstandard
@@ -31,13 +32,15 @@ WORDINGS = [
 ]
 # Words that only notices are likely to have; text without any is not compressed.
 CUES = r"licen[cs]e|copyright|©|rights reserved|permission is hereby|redistribution and use"
-LEAST_REDUCTION = 0.3
-BEST = 4
-# Opening words that notices vary freely.
+# A licence named without "under" counts only in a title or the like, at most so many times as long as the wording.
+LONGEST_TITLE = 2
+# Words around a licence's name that notices vary freely.
 OPENINGS = frozenset("this work is was software project document text released licensed distributed available published made under the terms of and a".split())
 
 _SENTENCES = re.compile(r"\n|(?<=[.!?])\s+(?=[^\W\d_a-z]|©)")
 _WORD = re.compile(r"\w+")
+# The words of each wording that no notice may leave out.
+_NEEDED = [set(_WORD.findall(wording.lower())) - OPENINGS for _, wording in WORDINGS]
 
 
 @lru_cache(maxsize=1)
@@ -57,14 +60,21 @@ def size_reductions(block: str) -> list[tuple[float, int]]:
 
 
 def differences(wording: str, block: str) -> tuple[list[str], list[str]]:
-    """Words that the block lacks, and words that it has between those of the wording."""
+    """Words that the block lacks, and words that it has between those of the wording.
+
+    Opening words that stand apart, earlier in the sentence, are not taken for those of the wording.
+    """
     a, b = (_WORD.findall(t.lower()) for t in (wording, block))
-    lacks, adds = [], []
-    for kind, i, j, k, m in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
-        if kind != "equal":
-            lacks += a[i:j]
-            adds += b[k:m] if 0 < i and j < len(a) else []
-    return lacks, adds
+    same = [m for m in SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks() if m.size]
+    gaps = [b[m.b + m.size : following.b] for m, following in pairwise(same)]
+    apart = 0
+    for i, gap in enumerate(gaps):
+        if not OPENINGS.issuperset(a[same[i].a : same[i].a + same[i].size]):
+            break
+        if not OPENINGS.issuperset(gap):
+            apart = i + 1
+    met = {i for m in same[apart:] for i in range(m.a, m.a + m.size)}
+    return [word for i, word in enumerate(a) if i not in met], [word for gap in gaps[apart:] for word in gap]
 
 
 def notices(text: str) -> list[tuple[int, str, str | None, float, list[str], list[str]]]:
@@ -73,11 +83,13 @@ def notices(text: str) -> list[tuple[int, str, str | None, float, list[str], lis
     for end in [*(m.span() for m in _SENTENCES.finditer(text)), (len(text), len(text))]:
         block = text[start : end[0]]
         if cue.search(block):
-            best = None
-            for reduction, index in size_reductions(block)[:BEST]:
+            best, words = None, set(_WORD.findall(block.lower()))
+            for reduction, index in size_reductions(block):
+                if best and not _NEEDED[-index] <= words:
+                    continue
                 licence, wording = WORDINGS[-index]
                 lacks, adds = differences(wording, block)
-                confirmed = reduction >= LEAST_REDUCTION and not adds and OPENINGS.issuperset(lacks)
+                confirmed = OPENINGS.issuperset(lacks + adds) and ("under" not in lacks or len(block) <= LONGEST_TITLE * len(wording))
                 if confirmed or best is None:
                     best = (start, block, licence if confirmed else None, reduction, lacks, adds)
                 if confirmed:

@@ -16,6 +16,12 @@ CASES = [
     ("You need a license to drive a car or to fish in the lake near the town.", [None]),
     ("Licensed under the Grapefruit Licence, Version 9.", [None]),
     ("Copyright 2021 Example. All rights reserved.", [None, "proprietary"]),
+    ("The maps and tables in this report are licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("The source code of the examples in this chapter is released under the MIT License.", ["MIT"]),
+    ("We released a book last year, and its examples are available under the terms of the MIT License.", ["MIT"]),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', ["Apache-2.0"]),
+    ("The students compared the text of the MIT License with several others that they had found in the library.", [None]),
+    ("MIT License", ["MIT"]),
     ("nothing of the kind", []),
     ("word " * 50_000 + "\nReleased under the MIT License.", ["MIT"]),
     ("", []),
