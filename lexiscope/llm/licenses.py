@@ -15,7 +15,23 @@ from pyspark.sql import functions as F
 
 from lexiscope.llm.storage import documents
 
-# Licences (SPDX identifiers) and wordings that grant them.
+GNU = [
+    ("GPL", "General Public License", "2.0", "2"),
+    ("GPL", "General Public License", "3.0", "3"),
+    ("LGPL", "Lesser General Public License", "2.1", "2.1"),
+    ("LGPL", "Lesser General Public License", "3.0", "3"),
+    ("AGPL", "Affero General Public License", "3.0", "3"),
+]
+GNU_DATES = ["June 1991", "29 June 2007", "February 1999", "29 June 2007", "19 November 2007"]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+# Licences (SPDX identifiers) and wordings that grant them: short notices, source headers, and the telling sentences and titles of licence texts.
 WORDINGS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -26,19 +42,38 @@ WORDINGS = [
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *(
+        (f"{short}-{version}", f"free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {number} of the License")
+        for short, name, version, number in GNU
+    ),
+    *((f"{short}-{version}", f"GNU {name} Version {number}, {date}") for (short, name, version, number), date in zip(GNU, GNU_DATES, strict=True)),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in CREATIVE_COMMONS),
+    *((f"CC-{kind}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License.") for kind, name in CREATIVE_COMMONS.items()),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("proprietary", "All rights reserved."),
 ]
 # Words that only notices are likely to have; text without any is not compressed.
-CUES = r"licen[cs]e|copyright|©|rights reserved|permission is hereby|redistribution and use"
+CUES = r"licen[cs]e|copyright|©|rights reserved|permission is hereby|permission to use|redistribution and use|redistribute it|endorse or promote|public domain"
 # A licence named without "under" counts only in a title or the like, at most so many times as long as the wording.
 LONGEST_TITLE = 2
 # Words around a licence's name that notices vary freely.
 OPENINGS = frozenset("this work is was software project document text released licensed distributed available published made under the terms of and a".split())
 
-_SENTENCES = re.compile(r"\n|(?<=[.!?])\s+(?=[^\W\d_a-z]|©)")
+# Ends of candidate blocks: lines without words, sentence ends, and line ends before a new notice. Other line ends only wrap a text.
+_SENTENCES = re.compile(
+    r"\n(?:[^\w\n©]*\n)+"
+    r"|(?<=[.!?])[^\S\n]*\n"
+    r"|\n(?=[^\w\n©]*(?:©|(?:Copyright|Licensed|Released|All rights reserved|Permission|Redistribution|This work)\b))"
+    r"|(?<=[.!?])\s+(?=[^\W\d_a-z]|©)"
+)
 _WORD = re.compile(r"\w+")
+# A line end, and the comment mark that begins the next line, may stand between the words of a cue.
+_WRAPPED_CUES = CUES.replace(" ", r"[^0-9A-Za-z]{1,40}")
 # The words of each wording that no notice may leave out.
 _NEEDED = [set(_WORD.findall(wording.lower())) - OPENINGS for _, wording in WORDINGS]
 
@@ -79,7 +114,7 @@ def differences(wording: str, block: str) -> tuple[list[str], list[str]]:
 
 def notices(text: str) -> list[tuple[int, str, str | None, float, list[str], list[str]]]:
     """Each candidate block's place, text, licence (null if none is confirmed), reduction and wording differences."""
-    found, start, cue = [], 0, re.compile(CUES, re.IGNORECASE)
+    found, start, cue = [], 0, re.compile(_WRAPPED_CUES, re.IGNORECASE)
     for end in [*(m.span() for m in _SENTENCES.finditer(text)), (len(text), len(text))]:
         block = text[start : end[0]]
         if cue.search(block):
@@ -113,7 +148,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
     schema = "doc_id long, place long, block string, license string, reduction double, lacks array<string>, adds array<string>"
-    candidates = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("text").rlike(f"(?iu){CUES}"))
+    candidates = docs.select(F.col("doc_id").cast("long"), "text").filter(F.col("text").rlike(f"(?iu){_WRAPPED_CUES}"))
     return candidates.mapInPandas(scan, schema)
 
 

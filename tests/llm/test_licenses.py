@@ -1,3 +1,5 @@
+import pytest
+
 from lexiscope.llm import licenses
 
 
@@ -40,6 +42,50 @@ def test_notices_are_found_and_told_apart(spark):
     assert licenses.scan_licenses(docs_df(spark, [])).collect() == []
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Some One
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+BSD = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+"""
+GPL = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}
+"""
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (MIT, ["MIT", None, "MIT"]),
+        (BSD, ["BSD-3-Clause"]),
+        (GPL.format("", 3), ["GPL-3.0"]),
+        (GPL.format("", 2), ["GPL-2.0"]),
+        (GPL.format("Lesser ", 2.1), ["LGPL-2.1"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n", ["GPL-3.0"]),
+        ("This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Copyright 2020 Some One\nAll rights reserved", [None, "proprietary"]),
+        ("some words, all\n// rights\n// reserved", ["proprietary"]),
+    ],
+)
+def test_wrapped_headers_and_licence_texts(text, names):
+    found = licenses.notices(text)
+    assert [licence for _, _, licence, *_ in found] == names
+    assert all(text[place:].startswith(block) for place, block, *_ in found)
+
+
 def test_known_wording_compresses_best():
     for index, (_, wording) in enumerate(licenses.WORDINGS):
         assert -licenses.size_reductions(wording)[0][1] == index
