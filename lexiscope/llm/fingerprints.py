@@ -16,11 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiscope.llm.storage import documents
+from lexiscope.llm.storage import documents, text_slices
 
 SHINGLE_CHARACTERS = 12
-# One shingle hash in so many is kept.
-ONE_IN = 32
+# One shingle hash in so many is kept; with fewer, texts of one short line often have none to compare.
+ONE_IN = 4
 FIRST = -(2**63)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -87,15 +87,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return contained(a, b) if len(a) <= len(b) else contained(b, a)
 
 
+def _parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of bounded text, since fingerprints take more room than their texts."""
+    for frame in frames:
+        for part in text_slices(frame["text"].fillna("").tolist()):
+            yield frame.iloc[part]
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_chars, fingerprint of every whole text; a null text counts as empty."""
 
     def take(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _parts(frames):
             texts = frame["text"].fillna("")
             yield pd.DataFrame(
                 {
-                    "doc_id": frame["doc_id"].astype("Int64"),
+                    "doc_id": frame["doc_id"].astype("Int64").values,
                     "n_chars": [len(t) for t in texts],
                     "fingerprint": [to_text(sketch(t)) for t in texts],
                 }
@@ -149,7 +156,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
-        for frame in frames:
+        for frame in _parts(frames):
             found = []
             for run, next_run, place, text in frame.itertuples(index=False):
                 own = sketch(text)

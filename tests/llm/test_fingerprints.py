@@ -36,6 +36,15 @@ def test_fingerprints_merge_and_tell_containment():
     assert fp.likeness(fp.sketch(""), fp.sketch(None)) == 1 and fp.likeness(a, fp.sketch("")) == 0
 
 
+def test_short_texts_are_found_in_long_ones():
+    rng = random.Random(5)
+    long = words(rng, 5000)
+    starts = [rng.randrange(len(long) - 50) for _ in range(300)]
+    shorts, whole = [long[i : i + 50] for i in starts], fp.sketch(long)
+    assert all(fp.likeness(fp.sketch(short), whole) == 1 for short in shorts)
+    assert all(fp.likeness(fp.sketch(short), fp.sketch(fp.edited(short, long))) > 0 for short in shorts)
+
+
 @pytest.mark.parametrize("partitions", ["1", "7"])
 def test_every_document_meets_the_next(spark, partitions):
     rng = random.Random(3)
