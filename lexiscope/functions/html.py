@@ -29,6 +29,10 @@ HIDDEN_CONTENT = (
     r"|style\b[^>]*>.*?(?:</style\s*>|\z))"
 )
 
+# A script or style tag that never ends is text up to the next comment. Taking it as a
+# whole keeps each further '<script' in it from searching the rest of the page again.
+ENDLESS_TAG = r"|(<s(?:cript|tyle)\b(?:(?!<!--)[^>])*+)"
+
 # Inline tags that do not separate words.
 INLINE_TAG = (
     r"(?i)</?(?:a|b|i|u|em|strong|span|font|small|big|sub|sup|code|abbr|cite|mark)"
@@ -68,14 +72,27 @@ def without_hidden(html: Column) -> Column:
     This comes before the page is split at ``</head>``, since hidden content may
     hold that tag as text.
     """
-    return F.regexp_replace(html, HIDDEN_CONTENT, "")
+    return F.regexp_replace(html, HIDDEN_CONTENT + ENDLESS_TAG, "$1")
+
+
+def _replace_tags(html: Column, tag: str, replacement: str) -> Column:
+    """``html`` with every match of ``tag`` replaced, in time linear in its length.
+
+    Text after the last '>' holds no tag and is set aside, or each '<' in it would be
+    followed to the end of the page.
+    """
+
+    def replace(text: Column) -> Column:
+        rest = F.substring_index(text, ">", -1)
+        tagged = text.substr(F.lit(1), F.length(text) - F.length(rest))
+        return F.concat(F.regexp_replace(tagged, tag, replacement), rest)
+
+    return F.get(F.transform(F.array(html), replace), F.lit(0))
 
 
 def visible_text(html: Column) -> Column:
     """The visible text of markup without hidden content."""
-    text = F.regexp_replace(html, INLINE_TAG, "")
-    text = F.regexp_replace(text, OTHER_TAG, " ")
-    return decode_text_entities(text)
+    return decode_text_entities(_replace_tags(_replace_tags(html, INLINE_TAG, ""), OTHER_TAG, " "))
 
 
 def split_words(text: Column) -> Column:

@@ -22,14 +22,18 @@ BLOCKED = "google"
 WEB_SCHEME = r"^https?://"
 WHITE_SPACE = r"\s"
 
-# Comments and scripts (unclosed ones run to the end).
-HIDDEN_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b[^>]*>.*?(?:</script\s*>|\z))"
+# Comments and scripts (unclosed ones run to the end); a script tag that never ends stays, as group 1.
+HIDDEN_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b[^>]*+>.*?(?:</script\s*+>|\z))|(<script\b(?:(?!<!--)[^>])*+)"
 # An attribute with its value, if any; a quoted value may hold any other character.
-ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+"""
-# A whole start tag, the one that opens the body, and a tag's first quoted href.
-START_TAG = rf"(?i)<[a-z][^\s/>]*+(?:{ATTRIBUTE})*+[\s/]*+>"
-TO_BODY = rf"(?is)^.*?<body(?=[\s/>])(?:{ATTRIBUTE})*+[\s/]*+>"
-HREF_ATTRIBUTE = rf"""(?i)^<[a-z][^\s/>]*+(?:{ATTRIBUTE})*?[\s/]*+href\s*+=\s*+("[^"]*+"|'[^']*+')"""
+QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+ATTRIBUTE = rf"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{QUOTED}|[^\s>"'][^\s>]*+))?+"""
+# All patterns are possessive: they neither go back over a tag nor nest with its attributes, however
+# many it has. A tag that the page breaks off runs to the end, so no later part is read twice.
+START_TAG = rf"(?i)<[a-z][^\s/>]*+(?:{ATTRIBUTE})*+[\s/]*+(?:>|\z)"
+TO_BODY = rf"(?is)^.*?<body(?=[\s/>])(?:{ATTRIBUTE})*+[\s/]*+(?:>|\z)"
+# A tag's first quoted href, after all attributes that are none.
+HREF = r"[\s/]*+href\s*+=\s*+"
+HREF_ATTRIBUTE = rf"(?i)^<[a-z][^\s/>]*+(?:(?!{HREF}{QUOTED}){ATTRIBUTE})*+{HREF}({QUOTED})"
 
 # Entities decoded in attribute values; '&amp;' last.
 HREF_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&")]
@@ -80,11 +84,11 @@ def page_hrefs(html: Column) -> Column:
     def quoted_hrefs(visible: Column) -> Column:
         before = F.length(F.regexp_extract(visible, TO_BODY, 0))
         body = F.when(before > 0, visible.substr(before + 1, F.length(visible))).otherwise(F.lit(""))
-        tags = F.regexp_extract_all(body, F.lit(START_TAG), 0)
+        tags = F.filter(F.regexp_extract_all(body, F.lit(START_TAG), 0), lambda tag: tag.endswith(">"))
         return F.filter(F.transform(tags, lambda tag: F.regexp_extract(tag, HREF_ATTRIBUTE, 1)), lambda q: q != "")
 
     # the lambda binds the visible page, so that hidden markup is removed once
-    quoted = F.get(F.transform(F.array(F.regexp_replace(html, HIDDEN_MARKUP, "")), quoted_hrefs), F.lit(0))
+    quoted = F.get(F.transform(F.array(F.regexp_replace(html, HIDDEN_MARKUP, "$1")), quoted_hrefs), F.lit(0))
     return F.transform(quoted, lambda q: _decode_href(q.substr(F.lit(2), F.length(q) - 2)))
 
 

@@ -1,8 +1,11 @@
 """Collection: request URLs, result links, downloads, pages and coverage."""
 
 import datetime as dt
+import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from lexiscope.operators import collect
 
 T0 = dt.datetime(2026, 3, 1)
@@ -161,12 +164,28 @@ VALUES = ["/url?q=", "http://", "https://", "ftp://", "a.example/", "google", "&
 BETWEEN = ["text", "</a>", "<!-- <a href='c'> -->", "<script>'<a href=\"s\">'</script>", "<body>", "<BODY class='x>'>", "<head>", "</head>", " < ", "<br/>"]
 
 
+def test_tags_of_any_size_give_their_link(spark):
+    many = " ".join(f"data-{i}='{i}>'" for i in range(100_000))
+    cases = {
+        f"<body><a {many} href='/x'>y</a><a href='/z'>": ["/x", "/z"],
+        "<body>" + "<a " * 300_000 + "href='/x'": [],
+        "<body>" + "<a " * 300_000 + "href='/x'>": ["/x"],
+        "<body " * 200_000: [],
+        "<script " * 200_000 + "><body><a href='/x'>": [],
+        "<body><a =x == href = '/x' href='/y'><a title=''=''href='/z'>": ["/x"],
+        "<body>" + "<a b=''=" * 100_000: [],
+    }
+    started = time.monotonic()
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, html string")
+    found = {r.i: r.h for r in df.select("i", collect.page_hrefs(F.col("html")).alias("h")).collect()}
+    assert found == dict(enumerate(cases.values()))
+    assert time.monotonic() - started < 20
+
+
 def test_random_result_pages_match_a_real_parser(spark):
     import random
 
     import textref
-    from pyspark.sql import functions as F
-
     rng = random.Random(7)
 
     def tag():
