@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiscope.operators import cells
+from lexiscope.plans.cells import batch_score_job
 from lexiscope.session import TASKS_PER_CORE, new_work_dir
-from lexiscope.sinks import keyed_table
+from lexiscope.sinks import score_table
 from lexiscope.sources import tables
 from lexiscope.sources.coordinates import parse_coordinate_lines
 from lexiscope.streaming import jobs
@@ -80,19 +80,30 @@ def changelog_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
 
 
-def snapshot_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed score table after upserting every phrase total at each batch."""
+def snapshot_stream_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The keyed score table after upserting every phrase total at each batch.
+
+    ``table`` may be a folder that other jobs write to as well; a new one starts as the
+    stored cells.
+    """
     work = new_work_dir(spark, "snapshot_stream_job")
+    table = table or f"{work}/table"
+    score_table.create(tables.score_cells(spark, root), table)
     out = jobs.outputs_under(work, _state_partitions(spark))
-    table_root = f"{work}/table"
-    queries = jobs.snapshot_stream_job(
-        spark, _page_stream(spark, root), tables.lexicon(spark, root), tables.score_cells(spark, root), table_root, out, DRAIN
-    )
-    jobs.run_until_drained(queries)
-    if keyed_table.newest_version(spark, table_root) is None:
-        current = cells.current_cells(tables.score_cells(spark, root))
-        return current.select("row_key", "family", "qualifier", "value")
-    return keyed_table.read_current(spark, table_root)
+    jobs.run_until_drained(jobs.snapshot_stream_job(_page_stream(spark, root), tables.lexicon(spark, root), table, out, DRAIN))
+    return score_table.read_current(spark, table)
+
+
+def shared_score_table_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One score table fed by stored pages, then by the page topic, then by the topic again from its start.
+
+    Each phrase has the total that was written last, be it smaller than an earlier one,
+    and scoring a topic again adds nothing. Earlier versions stay readable in ``table``.
+    """
+    table = table or f"{new_work_dir(spark, 'shared_score_table_job')}/table"
+    batch_score_job(spark, root, table)
+    snapshot_stream_job(spark, root, table)
+    return snapshot_stream_job(spark, root, table)
 
 
 def locate_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ state store. A longer one is joined to the words of each micro-batch.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Callable
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lexiscope.functions.text import TRAVEL_PHRASE, country_of
 from lexiscope.operators import cells, messages, scoring
 from lexiscope.operators.locate import bounded_broadcast, MAX_BROADCAST_COORDINATES
-from lexiscope.sinks import keyed_table, topic
+from lexiscope.sinks import score_table, topic
 
 # Processing-time intervals: scoring jobs every 5 s, the location job every 3 s.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -211,20 +212,18 @@ def changelog_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, tr
     ]
 
 
-def snapshot_stream_job(
-    spark: SparkSession, stream: DataFrame, lexicon: DataFrame, base_cells: DataFrame, table_root: str, out: Outputs, trigger: dict | None = None
-):
-    """Every phrase's total upserted into the keyed table at each batch.
+def snapshot_stream_job(stream: DataFrame, lexicon: DataFrame, table: str, out: Outputs, trigger: dict | None = None):
+    """Every phrase's total upserted into the score table in the folder ``table`` at each batch.
 
-    Each batch writes the version after the newest one (``base_cells`` at the
-    start), whoever wrote that; a replayed batch changes nothing.
+    A batch appends the cells that differ from the table's, whoever wrote those; a
+    replayed batch replaces its own.
     """
-    totals = phrase_totals(stream, lexicon)
-    base = cells.current_cells(base_cells).select("row_key", "family", "qualifier", "value")
+    writer = hashlib.sha256(out.checkpoint.encode()).hexdigest()[:16]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert_batch(spark, table_root, base, cells.cells_from_totals(batch), out.checkpoint, batch_id)
+        score_table.upsert(cells.cells_from_totals(batch), table, f"{writer}-{batch_id}")
 
+    totals = phrase_totals(stream, lexicon)
     return [
         _start(totals, "complete", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions),
         _start_rejects(page_stream_rejects(stream), out.rejects, f"{out.checkpoint}/rejects", trigger),

@@ -11,7 +11,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from conftest import lexicon_df
-from lexiscope.sinks import keyed_table, topic
+from lexiscope.sinks import score_table, topic
 from lexiscope.streaming import jobs
 from lexiscope.streaming.sources import read_topic_stream
 
@@ -105,8 +105,9 @@ def test_snapshot_upserts_every_batch(spark, scratch):
         "row_key string, family string, qualifier string, value binary, version timestamp",
     )
     table = f"{scratch}/table"
-    run_in_two_restarts(spark, scratch, lambda s, l, o: jobs.snapshot_stream_job(spark, s, l, base, table, o, DRAIN))
-    got = {(r.row_key, r.qualifier): bytes(r.value) for r in keyed_table.read_current(spark, table).collect()}
+    score_table.create(base, table)
+    run_in_two_restarts(spark, scratch, lambda s, l, o: jobs.snapshot_stream_job(s, l, table, o, DRAIN))
+    got = {(r.row_key, r.qualifier): bytes(r.value) for r in score_table.read_current(spark, table).collect()}
     assert got == {
         ("travel in A", "score"): b"3",
         ("travel in A", "note"): b"n",
@@ -115,6 +116,8 @@ def test_snapshot_upserts_every_batch(spark, scratch):
         ("travel in D", "score"): b"0",
         ("travel in Z", "score"): b"5",
     }
+    written = score_table.read_versions(spark, table).where("write != 'import'").groupBy("write").count()
+    assert sorted(r["count"] for r in written.collect()) == [2, 3]  # the second batch left B and C alone
 
 
 def test_landing_neither_loses_nor_repeats(spark, scratch):
