@@ -28,5 +28,5 @@ def flatten_lines(body: Column) -> Column:
 
 
 def join_lines(lines: Column) -> Column:
-    """Concatenate body lines with nothing between; an empty list gives ''."""
+    """Concatenate body lines with nothing between; an empty list gives '', a null one null."""
     return F.array_join(lines, "")

@@ -197,7 +197,7 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
 def fetched_pages(fetches: DataFrame) -> DataFrame:
     """fetch_id, link, body of successful downloads, lines joined as stored."""
     ok = fetch_outcomes(fetches).where(F.col("ok"))
-    return ok.select("fetch_id", "link", F.coalesce(join_lines(F.col("body_lines")), F.lit("")).alias("body"))
+    return ok.select("fetch_id", "link", join_lines(F.col("body_lines")).alias("body"))
 
 
 def fetch_rejects(fetches: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def collected_pages(
     """
     links = query_links(lines, result_pages, base) if links is None else links
     downloads = latest_fetches(fetches).where(F.col("ok")).select(
-        "link", F.coalesce(join_lines(F.col("body_lines")), F.lit("")).alias("body")
+        "link", join_lines(F.col("body_lines")).alias("body")
     )
     return links.join(downloads, "link", "inner").select("link", "query", "body")
 

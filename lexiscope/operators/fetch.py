@@ -3,8 +3,8 @@
 Links are spread over ``partitions`` tasks and each task downloads its links
 with a small thread pool through a *transport*: a function from a pandas
 batch of links to a batch of responses. The default transport uses the
-standard library with a fixed user agent, a timeout, a size cap and an
-http/https allow-list; tests and offline runs inject another one. Downloads
+standard library with a fixed user agent, a timeout and an http/https
+allow-list; tests and offline runs inject another one. Downloads
 are side effects, so callers store the result once before splitting it into
 pages and rejects (``plans.collect.download_job`` does).
 """

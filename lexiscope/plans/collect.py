@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.operators import collect, messages
 from lexiscope.operators.fetch import fetch_pages
-from lexiscope.session import new_work_dir
+from lexiscope.schemas import PAGE
+from lexiscope.session import is_stored, new_work_dir
 from lexiscope.sinks import files, topic
 from lexiscope.sources import tables
 
 
+# What downloads a table of links: fetch_pages, or a stand-in that returns the same columns.
+Fetch = Callable[[DataFrame], DataFrame]
+
+
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
     """line_no, query, request_url: the search request URL of every phrase line."""
     return collect.search_requests(tables.search_phrases(spark, root))
@@ -67,10 +73,9 @@ def crawl_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _download(spark: SparkSession, links: DataFrame, folder: str, transport=None) -> DataFrame:
+def _download(spark: SparkSession, links: DataFrame, folder: str, fetch: Fetch = fetch_pages) -> DataFrame:
     """Download every row's ``link`` once and return the stored download log."""
-    fetched = fetch_pages(links, transport=transport)
-    logged = fetched.withColumn("fetch_id", F.monotonically_increasing_id()).withColumn("fetched_at", F.current_timestamp())
+    logged = fetch(links).withColumn("fetch_id", F.monotonically_increasing_id()).withColumn("fetched_at", F.current_timestamp())
     logged.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -85,7 +90,7 @@ def download_job(spark: SparkSession, links: DataFrame, out: str, transport=None
     are both derived from that stored table, never from a second download.
     Returns the stored downloads.
     """
-    stored = _download(spark, links, f"{out}/downloads", transport)
+    stored = _download(spark, links, f"{out}/downloads", lambda rows: fetch_pages(rows, transport=transport))
     collect.fetched_pages(stored).write.mode("overwrite").parquet(f"{out}/pages")
     collect.fetch_rejects(stored).write.mode("overwrite").parquet(f"{out}/rejects")
     return stored
@@ -111,29 +116,63 @@ def live_collect_job(
     lines: DataFrame,
     out: str | None = None,
     fmt: str = "parquet",
-    transport=None,
+    fetch: Fetch = fetch_pages,
     base: str = collect.SEARCH_BASE,
 ) -> DataFrame:
     """Search phrase lines on the web, download the results and store their pages.
 
-    ``lines`` (line_no, line) comes from a table, ``tables.read_phrase_file`` or
-    ``tables.phrase_argument``. Each request and each link is downloaded once,
+    ``lines`` (line_no, line) comes from a table, ``phrases.read_phrase_files`` or
+    ``phrases.phrase_argument``. Each request and each link is downloaded once,
     whatever number of lines share it, and the answers are stored under ``out``
     (``searches``, ``links``, ``downloads``) before anything is derived from them.
     The pages and rejects are those that ``collect_job`` writes.
     """
     out = out or new_work_dir(spark, "live_collect_job")
-    requests = collect.search_requests(lines, base).select(F.col("request_url").alias("link")).distinct()
-    results = collect.responses_of(_download(spark, requests, f"{out}/searches", transport))
-    links = _store_links(spark, lines, results, out)
-    fetches = _download(spark, links.select("link").distinct(), f"{out}/downloads", transport)
+    results = _search(spark, lines, out, fetch, base)
+    links = _store_links(spark, lines, results, out, base)
+    fetches = _download(spark, links.select("link").distinct(), f"{out}/downloads", fetch)
     return _store_pages(spark, lines, results, fetches, links, out, fmt)
 
 
-def _store_links(spark: SparkSession, lines: DataFrame, results: DataFrame, out: str) -> DataFrame:
+def repeat_collect_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    store: str,
+    out: str | None = None,
+    fetch: Fetch = fetch_pages,
+    base: str = collect.SEARCH_BASE,
+) -> DataFrame:
+    """Search phrase lines again and add the pages that the folder ``store`` lacks.
+
+    A page is a pair of link and phrase, stored once however many lines or results
+    repeat it. Stored pages are neither downloaded again nor changed; whatever failed
+    before is tried again. Failed searches and downloads of this run are reported under
+    ``out``. A run that was cut short is made good by the next one. Returns the store.
+    """
+    out = out or new_work_dir(spark, "repeat_collect_job")
+    links = _store_links(spark, lines, _search(spark, lines, out, fetch, base), out, base)
+    wanted = links.select("link", "query").distinct()
+    if is_stored(spark, store):
+        wanted = wanted.join(tables.read_pages_parquet(spark, store), ["link", "query"], "left_anti")
+    wanted.write.mode("overwrite").parquet(f"{out}/wanted")
+    wanted = spark.read.parquet(f"{out}/wanted")
+    fetches = _download(spark, wanted.select("link").distinct(), f"{out}/downloads", fetch)
+    collect.fetch_rejects(fetches).write.mode("overwrite").parquet(f"{out}/download_rejects")
+    pages = wanted.join(collect.fetched_pages(fetches), "link").select(*PAGE.names)
+    files.write_pages_parquet(pages, store)
+    return tables.read_pages_parquet(spark, store)
+
+
+def _search(spark: SparkSession, lines: DataFrame, out: str, fetch: Fetch, base: str) -> DataFrame:
+    """Send each search request of the lines once; returns the stored answers as result pages."""
+    requests = collect.search_requests(lines, base).select(F.col("request_url").alias("link")).distinct()
+    return collect.responses_of(_download(spark, requests, f"{out}/searches", fetch))
+
+
+def _store_links(spark: SparkSession, lines: DataFrame, results: DataFrame, out: str, base: str = collect.SEARCH_BASE) -> DataFrame:
     """Report failed searches and store the phrase-to-link pairs, which feed pages and rejects."""
-    collect.search_failures(lines, results).write.mode("overwrite").parquet(f"{out}/search_rejects")
-    collect.query_links(lines, results).write.mode("overwrite").parquet(f"{out}/links")
+    collect.search_failures(lines, results, base).write.mode("overwrite").parquet(f"{out}/search_rejects")
+    collect.query_links(lines, results, base).write.mode("overwrite").parquet(f"{out}/links")
     return spark.read.parquet(f"{out}/links")
 
 
@@ -147,7 +186,7 @@ def _store_pages(
         files.write_pages_csv(pages, f"{out}/pages", mode="overwrite")
         return tables.read_pages_csv(spark, f"{out}/pages")
     if fmt == "topic":
-        topic.publish(messages.encode_page_messages(pages), f"{out}/pages")
+        topic.publish(messages.encode_page_messages(pages), f"{out}/pages", mode="overwrite")
         landed = spark.read.schema("key BINARY, value BINARY").parquet(f"{out}/pages")
         return messages.decoded_page_messages(landed.withColumn("offset", F.lit(None).cast("bigint"))).drop("offset")
     files.write_pages_parquet(pages, f"{out}/pages", mode="overwrite")
@@ -155,7 +194,7 @@ def _store_pages(
 
 
 # DuckDB statements of the download-log queries.
-DOWNLOADED_PAGES_SQL = """select fetch_id, link, coalesce(array_to_string(body_lines, ''), '') as body from web_fetches
+DOWNLOADED_PAGES_SQL = """select fetch_id, link, array_to_string(body_lines, '') as body from web_fetches
 where error is null and status between 200 and 299"""
 FAILED_DOWNLOADS_SQL = """select fetch_id, link, status, coalesce(error, 'HTTP ' || status::VARCHAR) as reason from web_fetches
 where not coalesce(error is null and status between 200 and 299, false)"""

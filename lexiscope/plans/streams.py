@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiscope.plans.cells import batch_score_job
-from lexiscope.session import TASKS_PER_CORE, new_work_dir
+from lexiscope.plans.collect import collect_job
+from lexiscope.session import TASKS_PER_CORE, is_stored, new_work_dir
 from lexiscope.sinks import score_table
+from lexiscope.sinks.topic import folder_publisher
 from lexiscope.sources import tables
 from lexiscope.sources.coordinates import parse_coordinate_lines
 from lexiscope.streaming import jobs
 from lexiscope.streaming.sources import read_topic_stream
 
 DRAIN = {"availableNow": True}
+LOCATED_DDL = "country STRING, score BIGINT, longitude DOUBLE, latitude DOUBLE"
 
 
 def _landed(root: str, table: str) -> str:
@@ -73,6 +76,36 @@ def country_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
 
 
+def country_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """day, country, score: lexicon hits per country and UTC day of the drained page stream."""
+    out = _run(spark, "country_trend_job", lambda o: jobs.country_trend_job(
+        _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
+    return jobs.latest_rows(spark, out.output, "day DATE, country STRING, score BIGINT", ["day", "country"])
+
+
+def phrase_to_map_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """From phrase lines to the map: collect pages, publish them, score countries and locate them.
+
+    Each stage reads what the one before published: pages, then country totals. A run
+    that was stopped goes on if it is started again with the same ``work`` folder:
+    streams resume from their checkpoints, and pages are collected again only while no
+    stream has read them. Rejects of every stage lie in that folder too. Returns
+    country, score, longitude, latitude as they stand once all is drained.
+    """
+    work = work or new_work_dir(spark, "phrase_to_map_job")
+    scored = jobs.outputs_under(f"{work}/scored", _state_partitions(spark))
+    located = jobs.outputs_under(f"{work}/located")
+    if not is_stored(spark, scored.checkpoint):
+        collect_job(spark, root, out=f"{work}/collected", fmt="topic")
+    pages = read_topic_stream(spark, f"{work}/collected/pages", partitions=_state_partitions(spark) * TASKS_PER_CORE)
+    publish = folder_publisher(f"{work}/country-scores")
+    jobs.run_until_drained(jobs.country_stream_job(pages, tables.lexicon(spark, root), scored, DRAIN, publish=publish))
+    coords = parse_coordinate_lines(tables.coordinate_lines(spark, root))
+    jobs.run_until_drained(jobs.locate_stream_job(read_topic_stream(spark, f"{work}/country-scores"), coords, located, DRAIN))
+    rows = spark.read.schema(f"offset BIGINT, {LOCATED_DDL}").parquet(located.output)
+    return jobs.rows_of_latest(rows, "country", "offset")
+
+
 def changelog_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Touched phrase totals as keyed 4-byte messages; the compacted topic."""
     out = _run(spark, "changelog_stream_job", lambda o: jobs.changelog_stream_job(
@@ -110,7 +143,7 @@ def locate_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Decoded score messages joined to coordinates, one output per micro-batch."""
     coords = parse_coordinate_lines(tables.coordinate_lines(spark, root))
     out = _run(spark, "locate_stream_job", lambda o: jobs.locate_stream_job(_score_stream(spark, root), coords, o, DRAIN))
-    return spark.read.schema("country STRING, score BIGINT, longitude DOUBLE, latitude DOUBLE").parquet(out.output)
+    return spark.read.schema(LOCATED_DDL).parquet(out.output)
 
 
 def land_page_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -124,4 +157,4 @@ def country_map_stream(spark: SparkSession, root: str) -> DataFrame:
     coords = parse_coordinate_lines(tables.coordinate_lines(spark, root))
     out = _run(spark, "country_map_stream", lambda o: jobs.country_map_stream(
         _page_stream(spark, root), tables.lexicon(spark, root), coords, o, DRAIN))
-    return jobs.latest_batch_rows(spark, out.output, "country STRING, score BIGINT, longitude DOUBLE, latitude DOUBLE", "country")
+    return jobs.latest_batch_rows(spark, out.output, LOCATED_DDL, "country")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +31,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists where Spark reads and writes."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 # Tasks per core when a small input is spread, so that a few very large
 # pages do not leave most cores idle at the end of the stage.
 TASKS_PER_CORE = 3

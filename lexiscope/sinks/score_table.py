@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiscope.operators.cells import changed_cells, current_cells
 from lexiscope.schemas import CELL, CELL_KEY
+from lexiscope.session import is_stored
 
 FIRST_WRITE = "import"
 VERSIONS = T.StructType([*CELL.fields, T.StructField("write", T.StringType())])
@@ -34,11 +34,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 def create(cells: DataFrame, table: str) -> None:
     """Start a table with the versions in ``cells``, unless it exists."""
-    try:
-        read_versions(cells.sparkSession, table)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not is_stored(cells.sparkSession, table):
         cells.select(*CELL.names).write.parquet(f"{table}/write={FIRST_WRITE}")
 
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def publish(messages: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, mode: str = "append") -> None:
     """Append ``key, value`` messages to a Kafka topic or a Parquet folder.
 
     With ``fmt="kafka"``, ``target`` is the topic and ``options`` carry the
-    broker settings; otherwise ``target`` is a folder.
+    broker settings; otherwise ``target`` is a folder, which ``mode="overwrite"`` replaces.
     """
     options = dict(options or {})
     if fmt == "kafka":
         messages.select("key", "value").write.format("kafka").options(**options).option("topic", target).save()
     else:
-        messages.select("key", "value").write.mode("append").options(**options).format(fmt).save(target)
+        messages.select("key", "value").write.mode(mode).options(**options).format(fmt).save(target)
 
 
 def write_batch(messages: DataFrame, folder: str, batch_id: int) -> None:
@@ -41,6 +41,19 @@ def latest_per_key(batches: DataFrame, key: str | list[str]) -> DataFrame:
     return last.select(*keys, *[F.col(f"m.{c}").alias(c) for c in cols])
 
 
+def folder_publisher(folder: str):
+    """A ``publish(messages, batch_id)`` callable that lands messages in a topic folder.
+
+    Offsets rise from batch to batch. As on a broker, a replayed batch lands again.
+    """
+
+    def send(messages: DataFrame, batch_id: int) -> None:
+        landed = messages.select(F.lit(batch_id).cast("bigint").alias("offset"), "key", "value")
+        landed.write.mode("append").parquet(folder)
+
+    return send
+
+
 def kafka_publisher(topic_name: str, options: dict):
     """A ``publish(messages, batch_id)`` callable that appends to a Kafka topic.
 

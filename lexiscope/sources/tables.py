@@ -76,19 +76,3 @@ def result_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def web_fetches(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_fetches", schemas.FETCH)
-
-
-def read_phrase_file(spark: SparkSession, path: str) -> DataFrame:
-    """line_no, line for every line of phrase text files, blank lines kept.
-
-    Line numbers are contiguous from 1 in file order; ``zipWithIndex`` gives
-    them without pulling the lines into one task.
-    """
-    lines = spark.read.option("wholetext", "false").text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(numbered, schemas.PHRASE_LINE)
-
-
-def phrase_argument(spark: SparkSession, phrase: str) -> DataFrame:
-    """A single phrase given on the command line, as a one-line table."""
-    return spark.createDataFrame([(1, phrase)], schemas.PHRASE_LINE)

@@ -18,7 +18,7 @@ import hashlib
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import TRAVEL_PHRASE, country_of
@@ -55,9 +55,9 @@ def outputs_under(work: str, state_partitions: int | None = None) -> Outputs:
 
 
 def decoded_pages(stream: DataFrame) -> DataFrame:
-    """offset, link, query, body of messages that decode; others are dropped."""
+    """offset, timestamp, link, query, body of messages that decode; others are dropped."""
     classified = messages.classify_page_messages(stream)
-    return classified.where(F.col("page.decoded")).select("offset", "page.link", "page.query", "page.body")
+    return classified.where(F.col("page.decoded")).select("offset", "timestamp", "page.link", "page.query", "page.body")
 
 
 def page_stream_rejects(stream: DataFrame, null_query_needs_body: bool = False) -> DataFrame:
@@ -84,8 +84,13 @@ def phrase_totals(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.groupBy("query").agg(F.sum("score").cast("bigint").alias("score"))
 
 
-def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE) -> DataFrame:
-    """country, score: running hit count per country; only hits enter.
+def utc_day(time: Column) -> Column:
+    """The calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_PHRASE, daily: bool = False) -> DataFrame:
+    """country, score: running hit count per country; only hits enter. With ``daily``, one for each day and country.
 
     Each hit is one row, so a country reaches the state store in a batch only
     when its count changed; pages without hits add no row at all. Partial
@@ -93,8 +98,9 @@ def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_P
     """
     pages = decoded_pages(stream).where(F.col("query").isNotNull())
     with_country = scoring.with_words(pages).withColumn("country", country_of(F.col("query"), phrase))
-    hits = scoring.hit_words(with_country, lexicon, "country")
-    return hits.groupBy("country").agg(F.count(F.lit(1)).alias("score"))
+    keys = ["day", "country"] if daily else ["country"]
+    hits = scoring.hit_words(with_country.withColumn("day", utc_day(F.col("timestamp"))), lexicon, *keys)
+    return hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("score"))
 
 
 # ---------------------------------------------------------------- running
@@ -187,6 +193,20 @@ def running_country_scores(stream: DataFrame, lexicon: DataFrame, out: Outputs,
     ]
 
 
+def country_trend_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trigger: dict | None = None):
+    """Running hit count per day and country; each batch writes those it changed.
+
+    A page counts on the day of its message, however late that arrives, so all days
+    stay open: the state holds one number for each day and country.
+    """
+    totals = country_totals(stream, lexicon, daily=True)
+    rejects = page_stream_rejects(stream, null_query_needs_body=True)
+    return [
+        _start(totals, "update", _batches_to(out.output), f"{out.checkpoint}/totals", trigger, out.state_partitions),
+        _start_rejects(rejects, out.rejects, f"{out.checkpoint}/rejects", trigger),
+    ]
+
+
 def country_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trigger: dict | None = None, publish: Callable[[DataFrame, int], None] | None = None):
     """Changed country totals published as keyed decimal-text messages.
 
@@ -235,12 +255,13 @@ def locate_stream_job(
 ):
     """Decoded score messages joined to coordinates, one output per micro-batch.
 
+    Each row keeps its message's offset, by which readers find a country's latest score.
     ``sink="console"`` prints each batch; otherwise rows append to Parquet
     in ``out.output`` through the exactly-once file sink.
     """
     decoded = messages.decoded_score_messages(stream.where(F.col("key").isNotNull()))
     coords = bounded_broadcast(coordinates.where(F.col("country").isNotNull()), MAX_BROADCAST_COORDINATES)
-    located = decoded.join(coords, "country", "inner").select("country", "score", "longitude", "latitude")
+    located = decoded.join(coords, "country", "inner").select("offset", "country", "score", "longitude", "latitude")
     writer = located.writeStream.outputMode("append").option("checkpointLocation", f"{out.checkpoint}/located")
     if sink == "console":
         writer = writer.format("console").option("truncate", "false")
@@ -285,8 +306,12 @@ def latest_rows(spark: SparkSession, folder: str, schema: str, key: str | list[s
     return topic.latest_per_key(topic.read_batches(spark, folder, schema), key)
 
 
+def rows_of_latest(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """All rows with their key's highest ``order`` (a key may have several), without that column."""
+    last = rows.groupBy(key).agg(F.max(order).alias(order))
+    return rows.join(last, [key, order], "inner").drop(order)
+
+
 def latest_batch_rows(spark: SparkSession, folder: str, schema: str, key: str) -> DataFrame:
-    """All rows of each key's latest batch (a key may have several rows)."""
-    rows = topic.read_batches(spark, folder, schema)
-    last = rows.groupBy(key).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [key, "batch"], "inner").drop("batch")
+    """All rows of each key's latest batch."""
+    return rows_of_latest(topic.read_batches(spark, folder, schema), key, "batch")

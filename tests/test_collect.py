@@ -1,12 +1,17 @@
 """Collection: request URLs, result links, downloads, pages and coverage."""
 
 import datetime as dt
+import os
 import time
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lexiscope.operators import collect
+from lexiscope.operators.fetch import fetch_pages
+from lexiscope.plans import collect as plans
+from lexiscope.sources import tables
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -118,21 +123,7 @@ def test_download_rejects_give_reasons(spark):
     assert got == [("https://b.example/p", "HTTP 404")]
 
 
-def test_phrase_files_keep_blank_lines_and_order(spark, scratch):
-    from lexiscope.sources.tables import phrase_argument, read_phrase_file
-
-    with open(f"{scratch}/phrases.txt", "w", encoding="utf-8") as f:
-        f.write("travel in Chad\n\ntravel in Peru \ntravel in Chad\n")
-    got = [(r.line_no, r.line) for r in read_phrase_file(spark, f"{scratch}/phrases.txt").orderBy("line_no").collect()]
-    assert got == [(1, "travel in Chad"), (2, ""), (3, "travel in Peru "), (4, "travel in Chad")]
-    assert phrase_argument(spark, "travel in Mali").collect()[0].line == "travel in Mali"
-
-
 def test_collection_writes_any_page_format(spark, scratch, data_dir):
-    import os
-
-    from lexiscope.plans import collect as plans
-
     root = os.path.join(data_dir, "sf0.001")
     as_parquet = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/pq").collect())
     as_topic = Counter(tuple(r) for r in plans.collect_job(spark, root, out=f"{scratch}/topic", fmt="topic").collect())
@@ -203,27 +194,52 @@ def test_random_result_pages_match_a_real_parser(spark):
     assert [d for i, d in enumerate(docs) if got[i] != (textref.hrefs(d), textref.kept_links(d))] == []
 
 
-def test_live_collection_gives_the_pages_of_the_recorded_one(spark, scratch, data_dir):
-    import os
+def replayed(answers):
+    """A downloader that returns recorded answers: link -> (status, error, body_lines)."""
 
-    import pandas as pd
+    def replay(batch):
+        rows = [(link, s, None, e, b) for link in batch["link"] for s, e, b in [answers.get(link, (None, "no such host", None))]]
+        return pd.DataFrame(rows, columns=["link", "status", "content_type", "error", "body_lines"]).astype({"status": "Int32"})
+
+    return lambda links: fetch_pages(links, transport=replay)
 
-    from lexiscope.plans import collect as plans
-    from lexiscope.sources import tables
 
+def test_live_collection_gives_the_pages_of_the_recorded_one(spark, scratch, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    # the recorded answers of both kinds of address stand in for the web
-    answers = {
-        r.request_url: (r.request_url, r.status, None, None, None if r.html is None else [r.html])
-        for r in collect.latest_responses(tables.result_pages(spark, root)).collect()
-    }
+    latest = collect.latest_responses(tables.result_pages(spark, root)).collect()
+    answers = {r.request_url: (r.status, None, None if r.html is None else [r.html]) for r in latest}
     for r in collect.latest_fetches(tables.web_fetches(spark, root)).collect():
-        answers[r.link] = (r.link, r.status, None, r.error, r.body_lines)
-
-    def replay(batch):
-        rows = [answers.get(link, (link, None, None, "no such host", None)) for link in batch["link"]]
-        return pd.DataFrame(rows, columns=["link", "status", "content_type", "error", "body_lines"]).astype({"status": "Int32"})
-
-    live = plans.live_collect_job(spark, tables.search_phrases(spark, root), f"{scratch}/live", transport=replay)
+        answers[r.link] = (r.status, r.error, r.body_lines)
+    live = plans.live_collect_job(spark, tables.search_phrases(spark, root), f"{scratch}/live", fetch=replayed(answers))
     recorded = plans.collect_job(spark, root, out=f"{scratch}/recorded")
     assert Counter(map(tuple, live.collect())) == Counter(map(tuple, recorded.collect())) != Counter()
+
+
+def results_page(*links):
+    return (200, None, ["<body>" + "".join(f'<a href="/url?q={link}&amp;sa=U">x</a>' for link in links)])
+
+
+def test_repeated_collection_adds_what_is_new_and_retries_what_failed(spark, scratch):
+    lines, base, store = lines_df(spark, ["a", "a", "b", "c"]), "https://other.example/?q=", f"{scratch}/store"
+    web = {
+        f"{base}a": results_page("http://x/1", "http://x/1", "http://x/2"),
+        f"{base}b": (503, "HTTP 503", None),
+        "http://x/1": (200, None, ["one"]),
+        "http://x/2": (404, "HTTP 404", None),
+        "http://x/3": (200, None, None),
+    }
+
+    def run(n):
+        pages = plans.repeat_collect_job(spark, lines, store, f"{scratch}/run{n}", replayed(web), base).collect()
+        asked = {r.link for r in spark.read.parquet(f"{scratch}/run{n}/downloads").collect()}
+        return sorted(map(tuple, pages)), asked
+
+    assert run(1) == ([("http://x/1", "a", "one")], {"http://x/1", "http://x/2"})
+    reasons = {r.link: r.reason for r in spark.read.parquet(f"{scratch}/run1/download_rejects").collect()}
+    assert reasons == {"http://x/2": "HTTP 404"}
+    assert {r.query for r in spark.read.parquet(f"{scratch}/run1/search_rejects").collect()} == {"b", "c"}
+    # The web changes: a page is back, a search answers, and a stored page has other text.
+    web |= {f"{base}b": results_page("http://x/1", "http://x/3"), "http://x/2": (200, None, ["t", "wo"]), "http://x/1": (200, None, ["new"])}
+    pages = [("http://x/1", "a", "one"), ("http://x/1", "b", "new"), ("http://x/2", "a", "two"), ("http://x/3", "b", None)]
+    assert run(2) == (pages, {"http://x/1", "http://x/2", "http://x/3"})
+    assert run(3) == (pages, set())

@@ -5,13 +5,21 @@ Batch 0: (A, 'nice nice'), (B, 'fine'), (C, 'dull'); batch 1: (A, 'fine'),
 restarted from its checkpoint between the batches.
 """
 
+import datetime as dt
 import json
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import lexicon_df
+from lexiscope.operators import locate, scoring
+from lexiscope.plans import streams
+from lexiscope.plans.collect import collect_job
+from lexiscope.plans.locate import parsed_coordinates
 from lexiscope.sinks import score_table, topic
+from lexiscope.sources import tables
 from lexiscope.streaming import jobs
 from lexiscope.streaming.sources import read_topic_stream
 
@@ -148,7 +156,7 @@ def test_located_stream_joins_coordinates(spark, scratch):
     coords = spark.createDataFrame([("Chad", 18.7, 15.4), ("Chad", 18.7, 15.4)], "country string, longitude double, latitude double")
     out = jobs.outputs_under(f"{scratch}/job")
     jobs.run_until_drained(jobs.locate_stream_job(read_topic_stream(spark, source), coords, out, DRAIN))
-    got = Counter(tuple(r) for r in spark.read.parquet(out.output).collect())
+    got = Counter(tuple(r) for r in spark.read.parquet(out.output).drop("offset").collect())
     assert got == Counter({("Chad", 4, 18.7, 15.4): 2, ("Chad", None, 18.7, 15.4): 2})
 
 
@@ -229,3 +237,58 @@ def test_a_table_stored_as_a_folder_streams_like_one_file(spark, data_dir, scrat
         spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     one, many = (sorted(map(str, streams.running_query_scores(spark, root).collect())) for root in (f"{data_dir}/sf0.001", scratch))
     assert one == many and one
+
+
+def test_days_stay_open_for_late_messages(spark, scratch):
+    """Made-up messages around midnight UTC, some a day late, with a restart between two batches."""
+    schema = "offset bigint, topic string, partition int, timestamp timestamp, key binary, value binary"
+    lex, out = lexicon_df(spark, ["nice"]), jobs.outputs_under(f"{scratch}/job")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        for batch in ([("2026-03-01 23:59:59", 1), ("2026-03-02 00:00:00", 2)], [("2026-03-02 23:00:00", 1), ("2026-03-01 00:00:00", 4)]):
+            rows = [(i, "pages", 0, dt.datetime.fromisoformat(f"{t}+00:00"), None, page_value("travel in A", "nice " * n)) for i, (t, n) in enumerate(batch)]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+            jobs.run_until_drained(jobs.country_trend_job(read_topic_stream(spark, f"{scratch}/topic"), lex, out, DRAIN))
+        found = jobs.latest_rows(spark, out.output, "day DATE, country STRING, score BIGINT", ["day", "country"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {(str(r.day), r.country, r.score) for r in found} == {("2026-03-01", "A", 5), ("2026-03-02", "A", 3)}
+
+
+def test_the_chain_from_phrases_to_the_map_resumes_anywhere(spark, scratch, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.01")
+    pages = collect_job(spark, root, out=f"{scratch}/pages")
+    totals = scoring.country_scores(pages, tables.lexicon(spark, root))
+    expected = Counter(map(tuple, locate.locate(totals, parsed_coordinates(spark, root)).collect()))
+    assert expected
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    for stage in ("country_stream_job", "locate_stream_job"):
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, stage, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                streams.phrase_to_map_job(spark, root, f"{scratch}/work")
+    for _ in range(2):
+        assert Counter(map(tuple, streams.phrase_to_map_job(spark, root, f"{scratch}/work").collect())) == expected
+
+
+def test_located_scores_print_to_the_console(spark, scratch):
+    rows = [(1, "A", b"5"), (2, "nowhere", b"7"), (3, "A", b"6")]
+    messages = spark.createDataFrame(rows, "offset bigint, key string, value binary")
+    messages.withColumn("key", F.col("key").cast("binary")).write.parquet(f"{scratch}/scores")
+    coords = spark.createDataFrame([("A", 1.0, 2.0)], "country string, longitude double, latitude double")
+    queries = jobs.locate_stream_job(read_topic_stream(spark, f"{scratch}/scores"), coords, jobs.outputs_under(scratch), DRAIN, sink="console")
+    jobs.run_until_drained(queries)
+    progress = queries[0].lastProgress
+    assert "Console" in progress["sink"]["description"] and progress["sink"]["numOutputRows"] == 2
+
+
+def test_stream_of_countries_on_the_map_equals_the_batch(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    scores = {r.key.decode(): int(r.value) for r in streams.country_stream_job(spark, root).collect()}
+    coords = parsed_coordinates(spark, root).collect()
+    expected = Counter((r.country, scores[r.country], r.longitude, r.latitude) for r in coords if r.country in scores)
+    assert Counter(map(tuple, streams.country_map_stream(spark, root).collect())) == expected != Counter()
