@@ -27,7 +27,9 @@ class LogisticModel:
         if not n:
             return cls(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        z = np.hstack([(x - mean) / scale, np.ones((n, 1))]).astype(np.float32)
+        z = np.ones((n, width + 1), np.float32)
+        np.subtract(x, mean, out=z[:, :width], casting="same_kind")
+        z[:, :width] /= scale
         w = ahead = np.zeros(width + 1, np.float32)
         direction = np.ones(width + 1, np.float32)
         for _ in range(15):  # the largest curvature bounds the step

@@ -3,17 +3,19 @@
 Both start from the labelled documents. In each round the views score all
 documents, and the labels of which one view is sure join the other view's training
 rows. In the end each view is calibrated on labelled rows that neither was fitted
-on, and their log odds are averaged.
+on, and what each adds to the prior odds is summed.
 """
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,42 +28,52 @@ ROUNDS = 2
 PASSED_ON = 500
 SURE = 0.97
 PAIR_BUCKETS = 512
+CONTENT_FEATURES = PAIR_BUCKETS + 6
 NAME_BUCKETS = 16
+SIZE_BUCKETS = 24
+METADATA_FEATURES = 2 * NAME_BUCKETS + SIZE_BUCKETS
+
+CAPITALS = string.ascii_uppercase.encode()
+NO_MARKS = f"{string.ascii_letters}{string.digits} \t\r\n".encode() + bytes(range(128, 256))
 
 
 def content_view(texts: list[str]) -> np.ndarray:
-    """How the characters follow each other: shares of hashed byte pairs, as square roots."""
-    x = np.zeros((len(texts), PAIR_BUCKETS), np.float32)
+    """What a text consists of: shares of hashed byte pairs, as square roots, and of lines, marks, capitals and repeated words."""
+    x = np.zeros((len(texts), CONTENT_FEATURES), np.float32)
     for row, text in zip(x, texts, strict=True):
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
-        if len(data) > 1:
-            pairs = (data[:-1] * np.uint32(0x9E3779B1) + data[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(23)
-            row[:] = np.sqrt(np.bincount(pairs, minlength=PAIR_BUCKETS) / len(pairs))
-    return x
-
-
-def metadata_view(texts: list[str], langs: list, sources: list) -> np.ndarray:
-    """Language, source, size and layout of a page."""
-    x = np.zeros((len(texts), 2 * NAME_BUCKETS + 7), np.float32)
-    for row, text, lang, source in zip(x, texts, langs, sources, strict=True):
-        row[zlib.crc32(str(lang).encode()) % NAME_BUCKETS] = 1
-        row[NAME_BUCKETS + zlib.crc32(str(source).encode()) % NAME_BUCKETS] = 1
-        data, words, size = text.encode("utf-8", "surrogatepass"), text.split(), max(1, len(text))
-        marks = len(data.translate(None, b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ \t\r\n" + bytes(range(128, 256))))
-        capitals = len(data) - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        data = text.encode("utf-8", "surrogatepass")
+        codes = np.frombuffer(data, np.uint8).astype(np.uint32)
+        if len(codes) > 1:
+            pairs = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(23)
+            row[:PAIR_BUCKETS] = np.sqrt(np.bincount(pairs, minlength=PAIR_BUCKETS) / len(pairs))
+        words, size = text.split(), max(1, len(text))
         many = max(1, len(words))
-        row[2 * NAME_BUCKETS :] = (
-            np.log1p(len(text)),
+        row[PAIR_BUCKETS:] = (
             np.log1p(text.count("\n")),
-            marks / size,
-            capitals / size,
+            len(data.translate(None, NO_MARKS)) / size,
+            (len(data) - len(data.translate(None, CAPITALS))) / size,
             len(words) / size,
-            len(set(words)) / many / many**-0.1,
+            len(set(words)) / many**0.9,
             sum(map(str.__eq__, words, words[1:])) / many,
         )
     return x
 
 
+def metadata_view(sizes: list[int], langs: list, sources: list) -> np.ndarray:
+    """A page's language, source and size in characters, each as one of several kinds."""
+    x = np.zeros((len(sizes), METADATA_FEATURES), np.float32)
+    for row, size, lang, source in zip(x, sizes, langs, sources, strict=True):
+        row[zlib.crc32(str(lang).encode()) % NAME_BUCKETS] = 1
+        row[NAME_BUCKETS + zlib.crc32(str(source).encode()) % NAME_BUCKETS] = 1
+        row[2 * NAME_BUCKETS + min(size.bit_length(), SIZE_BUCKETS - 1)] = 1
+    return x
+
+
+def _both_views(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    texts = frame["text"].fillna("").tolist()
+    return content_view(texts), metadata_view([len(t) for t in texts], frame["lang"].tolist(), frame["source"].tolist())
+
+
 @dataclass
 class QualityModel:
     """Both views' classifiers with their calibrations."""
@@ -69,28 +81,39 @@ class QualityModel:
     content: LogisticModel
     metadata: LogisticModel
     calibrations: tuple[LogisticModel, LogisticModel]
+    prior: float  # log odds of good quality of a document that nothing is known of
+
+    def quality(self, views: np.ndarray) -> np.ndarray:
+        """Log odds by both views, each of which adds what it knows beyond the prior."""
+        return views.sum(axis=1) - self.prior
 
     def views(self, frame: pd.DataFrame) -> np.ndarray:
         """Calibrated log odds of good quality, a column for each view."""
-        texts = frame["text"].fillna("").tolist()
-        x = self.content.logits(content_view(texts)), self.metadata.logits(metadata_view(texts, frame["lang"].tolist(), frame["source"].tolist()))
-        return np.column_stack([c.logits(view[:, None]) for c, view in zip(self.calibrations, x, strict=True)])
+        models = self.content, self.metadata
+        odds = [model.logits(view) for model, view in zip(models, _both_views(frame), strict=True)]
+        return np.column_stack([c.logits(view[:, None]) for c, view in zip(self.calibrations, odds, strict=True)])
+
 
+def _features(docs: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The labels of the few documents of ``docs`` and both their views, in an order that reruns repeat.
+
+    They arrive as Arrow buffers, which the driver reads in place.
+    """
 
-def _features(docs: DataFrame, extra: str) -> pd.DataFrame:
-    """Both views of the few documents of ``docs``, with the columns ``extra``."""
     def views(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = frame["text"].fillna("").tolist()
-            both = content_view(texts), metadata_view(texts, frame["lang"].tolist(), frame["source"].tolist())
-            out = frame.drop(columns=["text", "lang", "source"])
-            yield out.assign(content=[r.tobytes() for r in both[0]], metadata=[r.tobytes() for r in both[1]])
+            content, metadata = _both_views(frame)
+            yield frame[["doc_id", "label"]].assign(content=[r.tobytes() for r in content], metadata=[r.tobytes() for r in metadata])
 
-    return docs.mapInPandas(views, f"{extra}, content binary, metadata binary").toPandas()
+    found = docs.mapInPandas(views, "doc_id long, label int, content binary, metadata binary").toArrow()
+    found = found.sort_by([(c, "ascending") for c in found.column_names]).combine_chunks()
+    label = found["label"].to_numpy().astype(np.float32)
+    return label, [_matrix(found[c], w) for c, w in (("content", CONTENT_FEATURES), ("metadata", METADATA_FEATURES))]
 
 
-def _matrix(rows: pd.Series, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), np.float32).reshape(-1, width)
+def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
+    parts = [np.frombuffer(part.buffers()[2], np.float32, len(part) * width) for part in rows.chunks if len(part)]
+    return np.concatenate(parts or [np.empty(0, np.float32)]).reshape(-1, width)
 
 
 def _fit(x: list[np.ndarray], y: list[np.ndarray], held: tuple[list[np.ndarray], np.ndarray]) -> QualityModel:
@@ -98,12 +121,13 @@ def _fit(x: list[np.ndarray], y: list[np.ndarray], held: tuple[list[np.ndarray],
     # Log odds of rows kept apart, with one invented row of each class so that neither is ever certain.
     if not len(held[1]):
         same = LogisticModel(np.zeros(1), np.ones(1), np.ones(1), 0.0)
-        return QualityModel(models[0], models[1], (same, same))
+        return QualityModel(models[0], models[1], (same, same), 0.0)
     calibrations = []
     for model, rows in zip(models, held[0], strict=True):
         odds = np.concatenate((model.logits(rows), [4.0, -4.0]))
         calibrations.append(LogisticModel.fit(odds[:, None], np.concatenate((held[1], [1, 0])), ridge=1e-2))
-    return QualityModel(models[0], models[1], (calibrations[0], calibrations[1]))
+    good = (held[1].sum() + 1) / (len(held[1]) + 2)
+    return QualityModel(models[0], models[1], (calibrations[0], calibrations[1]), float(np.log(good / (1 - good))))
 
 
 def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, rows: int = LABELLED_ROWS) -> QualityModel:
@@ -116,15 +140,12 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, rows: int =
     chosen = known.orderBy(F.xxhash64("of"), "label").limit(rows)
     columns = ["doc_id", "text", *[F.col(c).cast("string") for c in ("lang", "source")]]
     texts = docs.select(F.col("doc_id").cast("long"), *columns[1:])
-    found = _features(texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).drop("of").limit(2 * rows), "doc_id long, label int")
-    found = found.sort_values(["doc_id", "label", "content"])
-    widths = PAIR_BUCKETS, 2 * NAME_BUCKETS + 7
-    views = [_matrix(found[c], w) for c, w in zip(("content", "metadata"), widths, strict=True)]
-    label, apart = found["label"].to_numpy(np.float32), np.arange(len(found)) % 5 == 0
+    label, views = _features(texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).drop("of").limit(2 * rows))
+    apart = np.arange(len(label)) % 5 == 0
     held = [v[apart] for v in views], label[apart]
     x, y = [v[~apart] for v in views], [label[~apart]] * 2
     model = _fit(x, y, held)
-    for turn in range(rounds if len(found) else 0):
+    for turn in range(rounds if len(label) else 0):
         scored = stored(_view_scores(texts, model).join(F.broadcast(chosen.select("of")), F.col("doc_id") == F.col("of"), "left_anti"), "view-scores")
         for teacher, learner in ((0, 1), (1, 0)):
             name, sure = ("content", "metadata")[teacher], np.log(SURE / (1 - SURE))
@@ -132,10 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, rows: int =
                 scored.filter(F.col(name) * sign > sure).select(F.col("doc_id").alias("of"), F.lit(int(sign > 0)).alias("label")).distinct().orderBy(F.xxhash64(F.lit(turn), "of"), "of").limit(PASSED_ON)
                 for sign in (1, -1)
             ]
-            more = _features(texts.join(F.broadcast(picks[0].union(picks[1])), F.col("doc_id") == F.col("of")).drop("of").limit(4 * PASSED_ON), "doc_id long, label int")
-            more = more.sort_values(["doc_id", "label", "content"])
-            x[learner] = np.vstack([x[learner], _matrix(more[("content", "metadata")[learner]], widths[learner])])
-            y[learner] = np.concatenate([y[learner], more["label"].to_numpy(np.float32)])
+            more_labels, more = _features(texts.join(F.broadcast(picks[0].union(picks[1])), F.col("doc_id") == F.col("of")).drop("of").limit(4 * PASSED_ON))
+            x[learner] = np.vstack([x[learner], more[learner]])
+            y[learner] = np.concatenate([y[learner], more_labels])
         model = _fit(x, y, held)
     return model
 
@@ -155,7 +175,7 @@ def quality_scores(model: QualityModel):
     @F.pandas_udf("content double, metadata double, quality double")
     def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.DataFrame:
         odds = model.views(pd.DataFrame({"text": text, "lang": lang, "source": source}))
-        return pd.DataFrame({"content": sigmoid(odds[:, 0]), "metadata": sigmoid(odds[:, 1]), "quality": sigmoid(odds.mean(axis=1))})
+        return pd.DataFrame({"content": sigmoid(odds[:, 0]), "metadata": sigmoid(odds[:, 1]), "quality": sigmoid(model.quality(odds))})
 
     return lambda docs: score(docs["text"], docs["lang"].cast("string"), docs["source"].cast("string"))
 
