@@ -1,11 +1,11 @@
 """Remove passages of several lines that the corpus repeats, with DataFrame functions only.
 
 Rolling hashes over each two neighbouring line hashes decide where chunks of lines
-end, so the same passage is cut alike wherever it stands in a document. Chunks of
-two or more lines are then grouped by their bytes. A passage's outer lines, and all
-lines of a short one, may share their chunks with whatever stands around it, so each
-two neighbouring lines with words are grouped as well, by 128 bits of hashes. All but
-the first occurrence of a group go.
+end, so the same passage is cut alike wherever it stands in a document. A passage's
+outer lines, and all lines of a short one, may share their chunks with whatever stands
+around it, so each two neighbouring lines are a small chunk as well. Chunks are grouped
+by their bytes, and all but the first occurrence of a group go. Lines without a word
+count only between others, and a line that repeats alone stays.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from lexiscope.llm.storage import documents, stored
 
 # One line in so many ends a chunk.
-LINES_PER_CHUNK = 2
-# Rolling hashes, each of which cuts the lines in its own way.
-CUTS = 3
+LINES_PER_CHUNK = 3
 
 
 def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
@@ -26,50 +24,30 @@ def _as_rows(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash, lines, hashes: the lines of every text that has several."""
-    lines = _as_rows(
-        docs.select("doc_id", "text").filter(F.col("text").contains("\n")), lines=F.split("text", "\n", -1)
-    ).select("doc_id", F.xxhash64("text").alias("text_hash"), "lines")
-    return _as_rows(lines, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
-
-
 def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
     """The chunks of two or more lines with a word: doc_id, text_hash, first, n, chunk. Lines are counted from 0."""
-    hashed = _hashed_lines(docs)
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, F.size("hashes") - 1))
-
-    def ends(cut: int) -> Column:
-        rolled = F.zip_with("hashes", before, lambda own, last: F.pmod(F.xxhash64(last, own, F.lit(cut)), F.lit(lines_per_chunk)))
-        closed = F.transform(rolled, lambda value, i: F.when((value == 0) | (i == F.size("lines") - 1), i + 1))
-        return F.filter(closed, lambda end: end.isNotNull())
-
-    def spans(ends: str) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
-        every = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("first"), (end - start).alias("n")))
-        return F.filter(every, lambda span: span["n"] > 1)
-
-    ended = _as_rows(hashed, **{f"ends{cut}": ends(cut) for cut in range(CUTS)})
-    chunks = F.array_distinct(F.concat(*[spans(f"ends{cut}") for cut in range(CUTS)]))
-    return (
-        ended.select("doc_id", "text_hash", "lines", F.inline(chunks))
-        .select("doc_id", "text_hash", "first", "n", F.array_join(F.slice("lines", F.col("first") + 1, F.col("n")), "\n").alias("chunk"))
-        .filter(F.col("chunk").rlike(r"[^\s]"))
-    )
-
-
-def _neighbours(docs: DataFrame) -> DataFrame:
-    """Each line with a word, up to the next such line: doc_id, text_hash, first, n, hash, hash_too."""
-    worded = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"[^\s]"), i)), lambda i: i.isNotNull())
-    found = _as_rows(_hashed_lines(docs), worded=worded)
-    pairs = F.greatest(F.size("worded") - 1, F.lit(0))
-    spans = F.zip_with(
-        F.slice("worded", 1, pairs), F.slice("worded", 2, pairs), lambda a, b: F.struct(a.alias("first"), (b - a + 1).alias("n"))
-    )
-    both = F.slice("hashes", F.col("first") + 1, F.col("n"))
-    return found.select("doc_id", "text_hash", "hashes", F.inline(spans)).select(
-        "doc_id", "text_hash", "first", "n", F.xxhash64(both).alias("hash"), F.xxhash64(F.lit(1), both).alias("hash_too")
-    )
+    texts = docs.select("doc_id", "text").filter(F.col("text").contains("\n"))
+    lines = _as_rows(texts, lines=F.split("text", "\n", -1)).select("doc_id", F.xxhash64("text").alias("text_hash"), "lines")
+    worded = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    placed = _as_rows(lines, at=worded).filter(F.size("at") > 1)
+    hashed = _as_rows(placed, hashes=F.transform("at", lambda i: F.xxhash64(F.get("lines", i))))
+
+    def span(start: Column, end: Column) -> Column:
+        """Lines from one with a word to another, given by their places in ``at``."""
+        first, last = F.get("at", start), F.get("at", end)
+        return F.struct(first.alias("first"), (last - first + 1).alias("n"))
+
+    count = F.size("at")
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("hashes", 1, count - 1))
+    closes = F.zip_with("hashes", before, lambda own, last: F.pmod(F.xxhash64(last, own), F.lit(lines_per_chunk)) == 0)
+    ends = F.filter(F.transform(closes, lambda end, i: F.when(end | (i == count - 1), i)), lambda i: i.isNotNull())
+    ended = _as_rows(hashed, ends=ends)
+    starts = F.concat(F.array(F.lit(0)), F.transform(F.slice("ends", 1, F.size("ends") - 1), lambda end: end + 1))
+    bounds = F.filter(F.zip_with(starts, "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end"))), lambda b: b["end"] > b["start"])
+    neighbours = F.transform(F.sequence(F.lit(0), count - 2), lambda i: span(i, i + 1))
+    spans = F.array_distinct(F.concat(F.transform(bounds, lambda b: span(b["start"], b["end"])), neighbours))
+    chunk = F.array_join(F.slice("lines", F.col("first") + 1, F.col("n")), "\n")
+    return ended.select("doc_id", "text_hash", "lines", F.inline(spans)).select("doc_id", "text_hash", "first", "n", chunk.alias("chunk"))
 
 
 def _joined_spans(spans: DataFrame) -> DataFrame:
@@ -89,22 +67,18 @@ def repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     repeat a doc_id and its text are one document; rows without doc_id lose their
     copies of what other documents have and keep what only they share.
     """
-    copies = F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("owner")
-    # Grouping by the chunk itself compares bytes; its hash then stands for it.
-    hashes = F.xxhash64("chunk").alias("hash"), F.hash("chunk").cast("long").alias("hash_too")
-    chunks, neighbours = _chunks(docs, lines_per_chunk), _neighbours(docs)
+    # Grouping by the chunk itself compares bytes; its hashes then stand for it.
+    hashes = F.xxhash64("chunk").alias("hash"), F.hash("chunk").alias("hash_too")
+    chunks = _chunks(docs, lines_per_chunk)
     repeated = stored(
         chunks.groupBy("chunk")
-        .agg(*copies)
-        .select(*hashes, "copies", "owner")
-        .union(neighbours.groupBy("hash", "hash_too").agg(*copies))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("owner"))
         .filter(F.col("copies") > 1)
-        .select(F.col("hash").alias("of"), F.col("hash_too").alias("of_too"), "owner"),
+        .select(*[h.alias(name) for h, name in zip(hashes, ("of", "of_too"), strict=True)], "owner"),
         "repeated-chunks",
     )
     found = stored(
         chunks.select("doc_id", "text_hash", "first", "n", *hashes)
-        .union(neighbours)
         .join(repeated, (F.col("hash") == F.col("of")) & (F.col("hash_too") == F.col("of_too")))
         .select("doc_id", "text_hash", "first", "n", "hash", "owner"),
         "chunk-occurrences",

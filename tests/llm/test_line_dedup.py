@@ -85,6 +85,39 @@ def test_short_passages_go_whatever_stands_around_them(spark, gap):
     assert not [doc_id for doc_id in range(100, 200) if "passage" in texts[doc_id]]
 
 
+def removed_directly(rows):
+    """Line numbers that each text loses, found by comparing all neighbouring lines with words."""
+    pairs, texts = {}, sorted({(d, t) for d, t, *_ in rows if t})
+    for doc_id, text in texts:
+        lines = text.split("\n")
+        worded = [i for i, line in enumerate(lines) if line.strip()]
+        for a, b in zip(worded, worded[1:]):
+            pairs.setdefault("\n".join(lines[a : b + 1]), []).append((doc_id, text, range(a, b + 1)))
+    gone = {place: set() for place in texts}
+    for places in pairs.values():
+        for doc_id, text, span in places[1:]:
+            gone[doc_id, text].update(span)
+    return gone
+
+
+def test_removed_lines_equal_a_direct_comparison(spark):
+    rng = random.Random(9)
+    parts = ["a", "b", "c", "", " ", "d e", "f"]
+    rows = [(i, "\n".join(rng.choice(parts) + str(rng.randrange(3)) * rng.randrange(2) for _ in range(rng.randrange(25))), None, None) for i in range(80)]
+    expected = removed_directly(rows)
+    found = line_dedup.remove_repeated_lines(docs_df(spark, rows), removed_as="removed").collect()
+    for r in found:
+        text = rows[r.doc_id][1]
+        lost = {i for span in r.removed for i in range(span.first, span.first + span.n)}
+        assert lost == expected.get((r.doc_id, text), set())
+    assert sum(map(len, expected.values())) > 200
+
+
+def test_lone_headings_stay(spark):
+    rows = [(i, f"own {i}\n\nHeading\n\nother {i}", None, None) for i in range(40)]
+    assert all("\n\nHeading\n\n" in r.text for r in line_dedup.remove_repeated_lines(docs_df(spark, rows)).collect())
+
+
 def test_boundaries_do_not_depend_on_position(spark):
     passage = [f"line {i} of a passage" for i in range(40)]
     rows = [(i, "\n".join([f"own {i} {j}" for j in range(i)] + passage), None, None) for i in range(5)]
