@@ -111,13 +111,13 @@ def _rounded(histogram: np.ndarray, shares: dict[tuple[int, ...], float]) -> Cou
     for length in range(capacity, 0, -1):
         while counts[length]:
             counts[length] -= 1
-            rest = _fullest(capacity - length, counts)
-            needs = Counter(rest)
-            again = 0 if length in needs else min([counts[length], *(counts[x] // n - 1 for x, n in needs.items())])
-            plan[(length, *sorted(rest, reverse=True))] += 1 + again
-            counts[length] -= again
+            pattern = (length, *sorted(_fullest(capacity - length, counts), reverse=True))
+            counts[length] += 1
+            needs = Counter(pattern)
+            times = min(counts[x] // n for x, n in needs.items())
+            plan[pattern] += times
             for x, n in needs.items():
-                counts[x] -= n * (1 + again)
+                counts[x] -= n * times
     return plan
 
 

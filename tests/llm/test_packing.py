@@ -1,3 +1,4 @@
+import time
 import zlib
 
 import numpy as np
@@ -91,3 +92,11 @@ def test_empty_table_packs_nothing(spark):
 def test_stored_documents(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()
     check_packed(rows, 2048, packing.packed_documents(spark, f"{data_dir}/sf0.001").collect())
+
+
+def test_equal_lengths_are_planned_at_once():
+    histogram = np.zeros(2049, np.int64)
+    histogram[600] = 10_000_000
+    started = time.monotonic()
+    plan = packing_plan(histogram)
+    assert sum(times for _, times in plan) == 3_333_334 and time.monotonic() - started < 5
