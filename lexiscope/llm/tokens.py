@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 # Words whose ids one worker keeps at most.
 MAX_KEPT_WORDS = 1_200_000
 
-# A blank beside other white space.
+# White space other than blanks and line ends, and a blank beside any white space.
+_RARE_SPACE = re.compile(r"[^\S \n]")
 _MEETING_SPACES = re.compile(r" (?:\s|(?<=\s ))")
 # A comma or full stop after another mark, or a line end beside white space.
 _MEETING_MARKS = re.compile(r"[.,](?=\s)(?:(?<=[^\w\s].)|(?<=_.))|\n(?:\s|(?<=\s\n))")
@@ -38,6 +39,13 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _spaces_meet(text: str) -> bool:
+    """Whether a blank stands beside other white space; most texts are settled by plain searches."""
+    if "  " in text or " \n" in text or "\n " in text:
+        return True
+    return bool(_RARE_SPACE.search(text) and _MEETING_SPACES.search(text))
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -65,7 +73,7 @@ class TextEncoder:
         ]
 
     def _words(self, text: str) -> list[str] | None:
-        if "\0" in text or _MEETING_SPACES.search(text):
+        if "\0" in text or _spaces_meet(text):
             return None
         if self.lowers and "Σ" not in text and unicodedata.is_normalized("NFC", text):
             lower = text.lower()
@@ -83,11 +91,13 @@ class TextEncoder:
         for word in words:
             (plain if self._is_plain(word) else others).append(word)
         tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        blank = letters[ord(" ")]
         for word in plain:
             # One run of letters: neither normalizing nor splitting changes it, so the merges apply directly.
             piece = word.lstrip(" ") if self.drops_blanks else word
-            tokens = tokenize(piece.encode().decode("latin-1").translate(letters))
-            self.kept[word] = array("I", [t.id for t in tokens]).tobytes()
+            # Letters of ASCII stand for themselves.
+            written = piece.replace(" ", blank) if piece.isascii() else piece.encode().decode("latin-1").translate(letters)
+            self.kept[word] = array("I", [t.id for t in tokenize(written)]).tobytes()
         for i in range(0, len(others), at_once):
             some = others[i : i + at_once]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
