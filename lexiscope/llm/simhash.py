@@ -200,23 +200,24 @@ def links(distinct: DataFrame, apart: int = MAX_BITS_APART) -> DataFrame:
     """a, b: links that connect all fingerprints at most ``apart`` bits from each other.
 
     Groups of near copies come back as spanning links, not as all their pairs.
-    Values under which very many fingerprints are filed are cut into blocks, and
-    every pair of blocks is compared in a task of its own.
+    Values under which very many fingerprints are filed or looked up are cut into
+    blocks, and every pair of blocks is compared in a task of its own.
     """
-    parts = None
+    parts = crowds = None
     for number, (bits, limit) in enumerate(search_plan(distinct, apart)):
         near = [_mask(list(flip)) for k in range(limit + 1) for flip in combinations(bits, k)]
-        rows = distinct.select(
-            F.lit(number).alias("part"),
-            "fingerprint",
-            F.explode(F.array(*[F.lit(x) for x in near])).alias("flip"),
-        ).withColumn("value", F.col("fingerprint").bitwiseAND(F.lit(_mask(bits))).bitwiseXOR(F.col("flip")))
+        flips = F.explode(F.array(*[F.lit(x) for x in near])).alias("flip")
+        value = F.col("fingerprint").bitwiseAND(F.lit(_mask(bits)))
+        rows = distinct.select(F.lit(number).alias("part"), "fingerprint", flips).withColumn("value", value.bitwiseXOR(F.col("flip")))
+        # Fingerprints filed under a value look themselves up under all near ones, which get as crowded.
+        filed = distinct.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > ROWS_PER_BLOCK / len(near))
+        crowd = filed.select(F.lit(number).alias("part"), "value", "n", flips).withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
         parts = rows if parts is None else parts.union(rows)
-    filed = parts.filter(F.col("flip") == 0)
+        crowds = crowd if crowds is None else crowds.union(crowd)
     blocks = F.ceil(F.col("n") / ROWS_PER_BLOCK)
     large = (
-        filed.groupBy("part", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        crowds.groupBy("part", "value")
+        .agg(F.sum("n").alias("n"))
         .filter(F.col("n") > ROWS_PER_BLOCK)
         .select(F.col("part").alias("large_part"), F.col("value").alias("large_value"), blocks.alias("blocks"))
     )
