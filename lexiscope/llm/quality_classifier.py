@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiscope.llm.linear import LogisticModel, sigmoid
@@ -94,8 +94,8 @@ class QualityModel:
         return np.column_stack([c.logits(view[:, None]) for c, view in zip(self.calibrations, odds, strict=True)])
 
 
-def _features(docs: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The labels of the few documents of ``docs`` and both their views, in an order that reruns repeat.
+def _features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """learner, label and both views of the few documents of ``docs``, in an order that reruns repeat.
 
     They arrive as Arrow buffers, which the driver reads in place.
     """
@@ -103,12 +103,12 @@ def _features(docs: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
     def views(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             content, metadata = _both_views(frame)
-            yield frame[["doc_id", "label"]].assign(content=[r.tobytes() for r in content], metadata=[r.tobytes() for r in metadata])
+            yield frame[["doc_id", "label", "learner"]].assign(content=[r.tobytes() for r in content], metadata=[r.tobytes() for r in metadata])
 
-    found = docs.mapInPandas(views, "doc_id long, label int, content binary, metadata binary").toArrow()
+    found = docs.mapInPandas(views, "doc_id long, label int, learner int, content binary, metadata binary").toArrow()
     found = found.sort_by([(c, "ascending") for c in found.column_names]).combine_chunks()
-    label = found["label"].to_numpy().astype(np.float32)
-    return label, [_matrix(found[c], w) for c, w in (("content", CONTENT_FEATURES), ("metadata", METADATA_FEATURES))]
+    learner, label = found["learner"].to_numpy(), found["label"].to_numpy().astype(np.float32)
+    return learner, label, [_matrix(found[c], w) for c, w in (("content", CONTENT_FEATURES), ("metadata", METADATA_FEATURES))]
 
 
 def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -140,26 +140,38 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, rows: int =
     chosen = known.orderBy(F.xxhash64("of"), "label").limit(rows)
     columns = ["doc_id", "text", *[F.col(c).cast("string") for c in ("lang", "source")]]
     texts = docs.select(F.col("doc_id").cast("long"), *columns[1:])
-    label, views = _features(texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).drop("of").limit(2 * rows))
+    texts_of = lambda some: texts.join(F.broadcast(some), F.col("doc_id") == F.col("of")).drop("of")
+    _, label, views = _features(texts_of(chosen.withColumn("learner", F.lit(0))).limit(2 * rows))
     apart = np.arange(len(label)) % 5 == 0
     held = [v[apart] for v in views], label[apart]
     x, y = [v[~apart] for v in views], [label[~apart]] * 2
     model = _fit(x, y, held)
     for turn in range(rounds if len(label) else 0):
         scored = stored(_view_scores(texts, model).join(F.broadcast(chosen.select("of")), F.col("doc_id") == F.col("of"), "left_anti"), "view-scores")
-        for teacher, learner in ((0, 1), (1, 0)):
-            name, sure = ("content", "metadata")[teacher], np.log(SURE / (1 - SURE))
-            picks = [
-                scored.filter(F.col(name) * sign > sure).select(F.col("doc_id").alias("of"), F.lit(int(sign > 0)).alias("label")).distinct().orderBy(F.xxhash64(F.lit(turn), "of"), "of").limit(PASSED_ON)
-                for sign in (1, -1)
-            ]
-            more_labels, more = _features(texts.join(F.broadcast(picks[0].union(picks[1])), F.col("doc_id") == F.col("of")).drop("of").limit(4 * PASSED_ON))
-            x[learner] = np.vstack([x[learner], more[learner]])
-            y[learner] = np.concatenate([y[learner], more_labels])
+        picks = _sure_labels(scored, turn)
+        learner, more_labels, more = _features(texts_of(picks).limit(8 * PASSED_ON))
+        x = [np.vstack([x[i], more[i][learner == i]]) for i in (0, 1)]
+        y = [np.concatenate([y[i], more_labels[learner == i]]) for i in (0, 1)]
         model = _fit(x, y, held)
     return model
 
 
+def _sure_labels(scored: DataFrame, turn: int) -> DataFrame:
+    """of, learner, label: the documents of whose class one view is sure, for the other view to learn from.
+
+    Of each class, the first by hash are passed on; the hashes differ from turn to turn.
+    """
+
+    def vote(view: str, learner: int) -> Column:
+        label = (F.col(view) > 0).cast("int")
+        return F.when(F.abs(view) > float(np.log(SURE / (1 - SURE))), F.struct(F.lit(learner).alias("learner"), label.alias("label")))
+
+    votes = scored.select(F.col("doc_id").alias("of"), F.explode(F.array(vote("content", 1), vote("metadata", 0))).alias("vote"))
+    order = Window.partitionBy("learner", "label").orderBy(F.xxhash64(F.lit(turn), "of"), "of")
+    placed = votes.filter("vote is not null and of is not null").select("of", "vote.*").withColumn("place", F.dense_rank().over(order))
+    return placed.filter(F.col("place") <= PASSED_ON).drop("place").distinct()
+
+
 def _view_scores(texts: DataFrame, model: QualityModel) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
