@@ -78,12 +78,15 @@ def _decode_href(value: Column) -> Column:
     return value
 
 
-def page_hrefs(html: Column) -> Column:
-    """href values of body elements outside comments and scripts, in order."""
+def page_hrefs(html: Column, needs_body: bool = True) -> Column:
+    """href values of body elements outside comments and scripts, in order.
+
+    A page without a body tag has none, or is all body unless ``needs_body``.
+    """
 
     def quoted_hrefs(visible: Column) -> Column:
         before = F.length(F.regexp_extract(visible, TO_BODY, 0))
-        body = F.when(before > 0, visible.substr(before + 1, F.length(visible))).otherwise(F.lit(""))
+        body = F.when(before > 0, visible.substr(before + 1, F.length(visible))).otherwise(F.lit("") if needs_body else visible)
         tags = F.filter(F.regexp_extract_all(body, F.lit(START_TAG), 0), lambda tag: tag.endswith(">"))
         return F.filter(F.transform(tags, lambda tag: F.regexp_extract(tag, HREF_ATTRIBUTE, 1)), lambda q: q != "")
 
@@ -114,6 +117,20 @@ def kept_links(hrefs: Column) -> Column:
     return F.filter(targets, lambda t: ~_blocked(t) & _well_formed(t))
 
 
+def followed_links(html: Column) -> Column:
+    """The distinct web addresses that a page links to: no white space, not blocked."""
+    return F.array_distinct(F.filter(page_hrefs(html, needs_body=False), lambda h: ~_blocked(h) & _well_formed(h)))
+
+
+def failure_reason() -> Column:
+    """Why a link has no page, from the error, status and ok columns of its download."""
+    return F.coalesce(
+        F.col("error"),
+        F.concat(F.lit("HTTP "), F.col("status").cast("string")),
+        F.when(F.col("ok").isNull(), F.lit("not downloaded")),
+    )
+
+
 def result_page_hrefs(result_pages: DataFrame) -> DataFrame:
     """request_id, position, href for every href of every stored result page."""
     pages = result_pages.where(F.col("html").isNotNull())
@@ -253,9 +270,4 @@ def download_rejects(
     links = query_links(lines, result_pages, base) if links is None else links
     status = latest_fetches(fetches, with_body=False)
     joined = links.join(status, "link", "left").where(~F.coalesce(F.col("ok"), F.lit(False)))
-    reason = F.coalesce(
-        F.col("error"),
-        F.concat(F.lit("HTTP "), F.col("status").cast("string")),
-        F.when(F.col("fetch_id").isNull(), F.lit("not downloaded")),
-    )
-    return joined.select("line_no", "query", "link", reason.alias("reason"))
+    return joined.select("line_no", "query", "link", failure_reason().alias("reason"))

@@ -7,12 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiscope.functions.text import join_lines
 from lexiscope.operators import collect, messages
+from lexiscope.operators.coverage import lost_countries
 from lexiscope.operators.fetch import fetch_pages
 from lexiscope.schemas import PAGE
 from lexiscope.session import is_stored, new_work_dir
 from lexiscope.sinks import files, topic
 from lexiscope.sources import tables
+from lexiscope.sources.coordinates import parse_coordinate_lines
 
 
 # What downloads a table of links: fetch_pages, or a stand-in that returns the same columns.
@@ -163,6 +166,53 @@ def repeat_collect_job(
     return tables.read_pages_parquet(spark, store)
 
 
+def lost_countries_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """country, lines, pages, score, lost_at: at which stage from phrase to map each country is lost.
+
+    Collects the phrase lines' pages under ``out`` first and reports on what was stored.
+    """
+    out = out or new_work_dir(spark, "lost_countries_job")
+    pages = collect_job(spark, root, out)
+    failures, links = spark.read.parquet(f"{out}/search_rejects"), spark.read.parquet(f"{out}/links")
+    coordinates = parse_coordinate_lines(tables.coordinate_lines(spark, root))
+    return lost_countries(tables.search_phrases(spark, root), failures, links, pages, tables.lexicon(spark, root), coordinates)
+
+
+def deep_collect_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """link, query, body, depth: search results, and every page that links lead to from them.
+
+    Writes ``pages``, ``search_rejects`` and ``download_rejects`` under ``out``. Each
+    downloaded page's links are read once. A round then follows the links of the pages
+    that the last one reached, as pairs of link and phrase without bodies, until none is
+    new; ``depth`` is the round in which a phrase first reached the page.
+    """
+    out = out or new_work_dir(spark, "deep_collect_job")
+    lines, results = tables.search_phrases(spark, root), tables.result_pages(spark, root)
+    first = _store_links(spark, lines, results, out).select("link", "query").distinct()
+    fetches = collect.latest_fetches(tables.web_fetches(spark, root))
+    downloads = fetches.select("link", "ok", "status", "error", F.when(F.col("ok"), join_lines(F.col("body_lines"))).alias("body"))
+    downloads.withColumn("leads_to", collect.followed_links(F.col("body"))).write.mode("overwrite").parquet(f"{out}/downloads")
+    downloads = spark.read.parquet(f"{out}/downloads")
+    leads = downloads.where("ok").select("link", F.explode("leads_to").alias("next"))
+
+    wanted, depth = first, 0
+    while True:
+        # downloads that failed are reached as well, so that they are reported, but lead nowhere
+        wanted.write.mode("overwrite").parquet(f"{out}/reached/depth={depth}")
+        reached = spark.read.schema("link STRING, query STRING, depth INT").parquet(f"{out}/reached")
+        newest = reached.where(F.col("depth") == depth)
+        if newest.isEmpty():
+            break
+        followed = newest.join(leads, "link").select(F.col("next").alias("link"), "query").distinct()
+        wanted, depth = followed.join(reached, ["link", "query"], "left_anti"), depth + 1
+
+    met = reached.join(downloads.select("link", "ok", "status", "error"), "link", "left").where(~F.coalesce("ok", F.lit(False)))
+    met.select("link", "query", "depth", collect.failure_reason().alias("reason")).write.mode("overwrite").parquet(f"{out}/download_rejects")
+    pages = reached.join(downloads.where("ok").select("link", "body"), "link")
+    pages.select("link", "query", "body", "depth").write.mode("overwrite").parquet(f"{out}/pages")
+    return spark.read.parquet(f"{out}/pages")
+
+
 def _search(spark: SparkSession, lines: DataFrame, out: str, fetch: Fetch, base: str) -> DataFrame:
     """Send each search request of the lines once; returns the stored answers as result pages."""
     requests = collect.search_requests(lines, base).select(F.col("request_url").alias("link")).distinct()

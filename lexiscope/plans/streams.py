@@ -9,6 +9,7 @@ back from what the sinks committed: the latest row per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiscope.plans.cells import batch_score_job
 from lexiscope.plans.collect import collect_job
@@ -76,6 +77,21 @@ def country_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
 
 
+def recrawl_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """country, score of the drained page stream, each page counted by its newest message only."""
+    out = _run(spark, "recrawl_stream_job", lambda o: jobs.recrawl_stream_job(
+        _page_stream(spark, root), tables.lexicon(spark, root), o, DRAIN))
+    latest = jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key").where("value is not null")
+    return latest.select(F.col("key").cast("string").alias("country"), F.col("value").cast("string").cast("bigint").alias("score"))
+
+
+def backfill_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Country totals of the stored pages and the drained page stream together; the compacted topic."""
+    out = _run(spark, "backfill_stream_job", lambda o: jobs.backfill_stream_job(
+        _page_stream(spark, root), tables.crawled_pages(spark, root), tables.lexicon(spark, root), o, DRAIN))
+    return jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key")
+
+
 def country_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """day, country, score: lexicon hits per country and UTC day of the drained page stream."""
     out = _run(spark, "country_trend_job", lambda o: jobs.country_trend_job(

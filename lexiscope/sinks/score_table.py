@@ -4,6 +4,7 @@ The table is a folder with one subfolder per write, each holding versioned cells
 ``(row_key, family, qualifier, value, version)``; nothing that was written is changed.
 A write's version is later than every version the table holds, so the latest version
 of a cell is the last one written, whoever wrote it. Writers must take turns.
+A version without a value deletes its cell: that and all earlier versions are hidden.
 """
 
 from __future__ import annotations
@@ -22,14 +23,22 @@ FIRST_WRITE = "import"
 VERSIONS = T.StructType([*CELL.fields, T.StructField("write", T.StringType())])
 
 
-def read_versions(spark: SparkSession, table: str) -> DataFrame:
-    """Every version of every cell, and the write that made it."""
+def _written(spark: SparkSession, table: str) -> DataFrame:
+    """Every version as written, deletions included, and the write that made it."""
     return spark.read.schema(VERSIONS).parquet(table)
 
 
+def read_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Every version of every cell since its last deletion, and the write that made it."""
+    written = _written(spark, table)
+    deleted = written.where(F.col("value").isNull()).groupBy(*CELL_KEY).agg(F.max("version").alias("deleted"))
+    kept = F.col("deleted").isNull() | (F.col("version") > F.col("deleted"))
+    return written.join(deleted, CELL_KEY, "left").where(kept).select(*VERSIONS.names)
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """row_key, family, qualifier, value: the table as it stands."""
-    return current_cells(read_versions(spark, table)).select(*CELL_KEY, "value")
+    return current_cells(_written(spark, table)).where(F.col("value").isNotNull()).select(*CELL_KEY, "value")
 
 
 def create(cells: DataFrame, table: str) -> None:
@@ -39,7 +48,7 @@ def create(cells: DataFrame, table: str) -> None:
 
 
 def upsert(updates: DataFrame, table: str, write: str | None = None) -> None:
-    """Append the cells in ``updates`` (one row per cell) that differ from the table's.
+    """Append the cells in ``updates`` (one row per cell) that differ from the table's; null values delete.
 
     ``write`` names a write that may be repeated, such as a stream's micro-batch: the
     repetition replaces its own cells and keeps their version, so it never hides what
@@ -47,7 +56,7 @@ def upsert(updates: DataFrame, table: str, write: str | None = None) -> None:
     """
     spark = updates.sparkSession
     write = write or uuid.uuid4().hex
-    versions = read_versions(spark, table)
+    versions = _written(spark, table)
     micros = F.unix_micros("version")
     own, newest = versions.agg(F.max(F.when(F.col("write") == write, micros)), F.max(micros)).first()
     now = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]

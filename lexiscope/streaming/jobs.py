@@ -15,15 +15,18 @@ state store. A longer one is joined to the words of each micro-batch.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiscope.functions.text import TRAVEL_PHRASE, country_of
 from lexiscope.operators import cells, messages, scoring
 from lexiscope.operators.locate import bounded_broadcast, MAX_BROADCAST_COORDINATES
+from lexiscope.session import is_stored
 from lexiscope.sinks import score_table, topic
 
 # Processing-time intervals: scoring jobs every 5 s, the location job every 3 s.
@@ -60,20 +63,22 @@ def decoded_pages(stream: DataFrame) -> DataFrame:
     return classified.where(F.col("page.decoded")).select("offset", "timestamp", "page.link", "page.query", "page.body")
 
 
-def page_stream_rejects(stream: DataFrame, null_query_needs_body: bool = False) -> DataFrame:
+def page_stream_rejects(stream: DataFrame, null_query_needs_body: bool = False, needs_link: bool = False) -> DataFrame:
     """offset, value, reason of messages a scoring job cannot use.
 
     Undecodable values are rejected, and so are pages without a phrase
     (only those with a body when ``null_query_needs_body``, since a missing
-    body adds nothing to a country total anyway).
+    body adds nothing to a country total anyway) and, with ``needs_link``,
+    pages without a link.
     """
     classified = messages.classify_page_messages(stream)
     no_query = F.col("page.query").isNull()
     if null_query_needs_body:
         no_query = no_query & F.col("page.body").isNotNull()
     undecodable = ~F.col("page.decoded")
-    rejected = classified.where(undecodable | no_query)
-    reason = F.when(undecodable, F.lit("undecodable")).otherwise(F.lit("no query"))
+    no_link = F.col("page.link").isNull() & F.lit(needs_link)
+    rejected = classified.where(undecodable | no_query | no_link)
+    reason = F.when(undecodable, F.lit("undecodable")).when(no_query, F.lit("no query")).otherwise(F.lit("no link"))
     return rejected.select("offset", "value", reason.alias("reason"))
 
 
@@ -103,6 +108,40 @@ def country_totals(stream: DataFrame, lexicon: DataFrame, phrase: str = TRAVEL_P
     return hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("score"))
 
 
+def _newest_page_score(page: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Replace a page's score if a newer message came; yields by how much its phrase's total changes."""
+    *newest, before = state.get if state.exists else (None, None, None, 0)
+    newest, score = tuple(newest), before
+    for frame in frames:
+        for *order, hits in zip(*(frame[c].tolist() for c in ("sent", "offset", "partition", "score")), strict=True):
+            if newest[0] is None or tuple(order) > newest:
+                newest, score = tuple(order), hits
+            elif tuple(order) == newest:  # a long word list gives one row for each word of a message
+                score += hits
+    state.update((*newest, score))
+    if score != before:
+        yield pd.DataFrame({"query": [page[1]], "change": [score - before]})
+
+
+def page_score_changes(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """query, change: what newer copies of pages add to their phrase's hits, or take from them.
+
+    A page is a pair of link and phrase. The state holds its newest message's place in
+    time and its hits, never its text.
+    """
+    pages = messages.classify_page_messages(stream).where(F.col("page.decoded"))
+    usable = pages.where(F.col("page.link").isNotNull() & F.col("page.query").isNotNull())
+    placed = usable.select("page.link", "page.query", "page.body", F.unix_micros("timestamp").alias("sent"), "offset", F.col("partition").cast("bigint"))
+    scored = scoring.partial_scores(scoring.with_words(placed), lexicon, "link", "query", "sent", "offset", "partition")
+    return scored.groupBy("link", "query").applyInPandasWithState(
+        _newest_page_score,
+        "query string, change bigint",
+        "sent bigint, offset bigint, partition bigint, score bigint",
+        "update",
+        "NoTimeout",
+    )
+
+
 # ---------------------------------------------------------------- running
 
 
@@ -222,6 +261,64 @@ def country_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trig
     ]
 
 
+def recrawl_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trigger: dict | None = None, publish: Callable[[DataFrame, int], None] | None = None):
+    """Changed country totals published as keyed messages, each page counted by its newest message only.
+
+    A country that loses its last hit gets a null value, which removes it from the
+    compacted topic. Each batch stores the totals of all countries, from which the next
+    one goes on; a replayed batch starts from the same totals again.
+    """
+    spark = stream.sparkSession
+    totals = f"{out.checkpoint}/country-totals"
+    send = publish or (lambda m, b: topic.write_batch(m, out.output, b))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = scoring.with_country(batch).select("country", F.col("change").alias("score"), F.col("change"))
+        if batch_id:
+            before = spark.read.schema("country STRING, score BIGINT").parquet(f"{totals}/batch={batch_id - 1}")
+            changes = changes.union(before.select("country", "score", F.lit(0).cast("bigint")))
+        summed = changes.groupBy("country").agg(F.sum("score").alias("score"), F.sum("change").alias("change"))
+        topic.write_batch(summed, totals, batch_id)
+        changed = spark.read.schema("country STRING, score BIGINT, change BIGINT").parquet(f"{totals}/batch={batch_id}").where("change != 0")
+        send(messages.score_messages_text(changed.withColumn("score", F.expr("nullif(score, 0)")), "country"), batch_id)
+
+    rejects = page_stream_rejects(stream, null_query_needs_body=True, needs_link=True)
+    return [
+        _start(page_score_changes(stream, lexicon), "update", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions),
+        _start_rejects(rejects, out.rejects, f"{out.checkpoint}/rejects", trigger),
+    ]
+
+
+def backfill_stream_job(
+    stream: DataFrame, pages: DataFrame, lexicon: DataFrame, out: Outputs, trigger: dict | None = None, publish: Callable[[DataFrame, int], None] | None = None
+):
+    """Country totals that start from stored ``pages`` and go on with the page topic.
+
+    The stored pages are counted and published (as batch -1) before the stream starts,
+    and again only if it stopped before its first batch was done; from then on their
+    totals stay as they are. Each batch publishes the sums of both for changed countries.
+    """
+    start = f"{out.checkpoint}/stored-pages"
+    send = publish or (lambda m, b: topic.write_batch(m, out.output, b))
+    fresh = not is_stored(stream.sparkSession, f"{out.checkpoint}/totals/commits/0")
+    if fresh:
+        scoring.country_scores(pages, lexicon).write.mode("overwrite").parquet(start)
+    stored = stream.sparkSession.read.schema("country STRING, score BIGINT").parquet(start)
+    if fresh:
+        send(messages.score_messages_text(stored, "country"), -1)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        both = batch.join(stored.withColumnRenamed("score", "stored"), "country", "left")
+        summed = both.select("country", (F.col("score") + F.coalesce("stored", F.lit(0))).alias("score"))
+        send(messages.score_messages_text(summed, "country"), batch_id)
+
+    rejects = page_stream_rejects(stream, null_query_needs_body=True)
+    return [
+        _start(country_totals(stream, lexicon), "update", on_batch, f"{out.checkpoint}/totals", trigger, out.state_partitions),
+        _start_rejects(rejects, out.rejects, f"{out.checkpoint}/rejects", trigger),
+    ]
+
+
 def changelog_stream_job(stream: DataFrame, lexicon: DataFrame, out: Outputs, trigger: dict | None = None, publish: Callable[[DataFrame, int], None] | None = None):
     """Touched phrase totals published as keyed 4-byte integer messages."""
     totals = phrase_totals(stream, lexicon)

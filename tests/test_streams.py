@@ -292,3 +292,57 @@ def test_stream_of_countries_on_the_map_equals_the_batch(spark, data_dir):
     coords = parsed_coordinates(spark, root).collect()
     expected = Counter((r.country, scores[r.country], r.longitude, r.latitude) for r in coords if r.country in scores)
     assert Counter(map(tuple, streams.country_map_stream(spark, root).collect())) == expected != Counter()
+
+
+def send_pages(spark, folder, rows):
+    """``rows`` lists (offset, seconds, link, query, body)."""
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    sent = [
+        (offset, "pages", 0, start + dt.timedelta(seconds=at), None, json.dumps({"link": link, "query": query, "body": body}).encode())
+        for offset, at, link, query, body in rows
+    ]
+    schema = "offset bigint, topic string, partition int, timestamp timestamp, key binary, value binary"
+    spark.createDataFrame(sent, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("extra_words", [0, 100_001])
+def test_newer_copy_of_a_page_replaces_its_score(spark, scratch, extra_words):
+    lexicon = spark.range(extra_words).select(F.concat(F.lit("w"), "id").alias("word")).union(lexicon_df(spark, ["nice"]))
+    a, b, c = "travel in A", "travel in B", "travel in C"
+    batches = [
+        [(0, 5, "x", a, "nice nice"), (1, 5, "x", a, "nice nice nice"), (2, 5, "x", b, "nice"), (3, 1, "y", c, "nice"), (4, 1, None, a, "nice")],
+        [(5, 4, "x", a, "nice"), (6, 9, "x", b, None), (7, 1, "y", c, "nice"), (8, 1, "z", None, "nice")],
+        [(9, 10, "x", a, "nice dull"), (10, 10, "z", a, "nice")],
+    ]
+    out = jobs.outputs_under(f"{scratch}/job")
+    for rows in batches:
+        send_pages(spark, f"{scratch}/topic", rows)
+        stream = read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        jobs.run_until_drained(jobs.recrawl_stream_job(stream, lexicon, out, DRAIN))
+    sent = [{(bytes(k), v and bytes(v)) for k, v in batch} for batch in batch_rows(spark, out, "key BINARY, value BINARY")]
+    assert sent == [{(b"A", b"3"), (b"B", b"1"), (b"C", b"1")}, {(b"B", None)}, {(b"A", b"2")}]
+    rejects = spark.read.parquet(out.rejects).collect()
+    assert {(r.offset, r.reason) for r in rejects} == {(4, "no link"), (8, "no query")}
+
+
+def test_stored_pages_count_once_before_the_topic(spark, scratch):
+    pages = spark.createDataFrame([("x", "travel in A", "nice nice"), ("y", "travel in S", "nice"), ("z", None, "nice")], "link string, query string, body string")
+    out = jobs.outputs_under(f"{scratch}/job")
+
+    def run(publish=None):
+        stream = read_topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+        jobs.run_until_drained(jobs.backfill_stream_job(stream, pages, lexicon_df(spark, ["nice", "fine"]), out, DRAIN, publish))
+
+    def fail_in_first_batch(messages, batch_id):
+        if batch_id == 0:
+            raise RuntimeError("stopped on purpose")
+        topic.write_batch(messages, out.output, batch_id)
+
+    land(spark, f"{scratch}/topic", 0)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run(fail_in_first_batch)
+    run()
+    land(spark, f"{scratch}/topic", 1)
+    run()
+    latest = jobs.latest_rows(spark, out.output, "key BINARY, value BINARY", "key").collect()
+    assert {bytes(r.key): bytes(r.value) for r in latest} == {b"A": b"5", b"B": b"1", b"S": b"1"}
