@@ -128,13 +128,12 @@ def page_words_of(pages: DataFrame) -> DataFrame:
 
 def matched_words(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """link, query, matched: each page's hits in page order, repeats kept."""
-    scored = with_matched(with_words(spread(pages)), lexicon)
-    return scored.select("link", "query", "matched")
+    return with_matched(page_words_of(pages), lexicon).select("link", "query", "matched")
 
 
 def page_scores(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     """link, query, score: lexicon hits per page row (null or empty body 0)."""
-    scored = with_matched(with_words(spread(pages)), lexicon)
+    scored = with_matched(page_words_of(pages), lexicon)
     return scored.select("link", "query", F.size("matched").cast("bigint").alias("score"))
 
 
@@ -237,7 +236,7 @@ def word_counts(words: Column) -> Column:
         )
 
     # the lambda binds the sorted words, so that they are sorted once
-    some = F.filter(F.array(F.array_sort(words)), lambda ordered: F.size(ordered) > 0)
+    some = F.filter(F.array(F.sort_array(words)), lambda ordered: F.size(ordered) > 0)
     return F.get(F.transform(some, runs), F.lit(0))
 
 
@@ -265,7 +264,7 @@ def lexicon_word_totals(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     (word, count) pair per distinct hit word, so at most one partial row per
     word and task reaches the shuffle. Words never found get 0 and 0.
     """
-    matched = with_matched(with_words(spread(pages)), lexicon)
+    matched = with_matched(with_words(spread(pages)).select("words"), lexicon)
     per_row = matched.select(
         F.explode(
             F.transform(
