@@ -72,8 +72,18 @@ _SENTENCES = re.compile(
     r"|(?<=[.!?])\s+(?=[^\W\d_a-z]|©)"
 )
 _WORD = re.compile(r"\w+")
-# A line end, and the comment mark that begins the next line, may stand between the words of a cue.
-_WRAPPED_CUES = CUES.replace(" ", r"[^0-9A-Za-z]{1,40}")
+
+
+def _wrapped(words: str) -> str:
+    """A pattern for words between which a line end and the next line's comment mark may stand."""
+    return words.replace(" ", r"[^0-9A-Za-z]{1,40}")
+
+
+_WRAPPED_CUES = _wrapped(CUES)
+# Both BSD licences open alike. One that has the second condition but not the third is the shorter one.
+_BSD_OPENING, _BSD_SECOND, _BSD_THIRD = (
+    re.compile(_wrapped(words), re.IGNORECASE) for words in ("redistribution and use in source", "in binary form must reproduce", "endorse or promote")
+)
 # The words of each wording that no notice may leave out.
 _NEEDED = [set(_WORD.findall(wording.lower())) - OPENINGS for _, wording in WORDINGS]
 
@@ -131,6 +141,18 @@ def notices(text: str) -> list[tuple[int, str, str | None, float, list[str], lis
                     break
             found.append(best)
         start = end[1]
+    return _with_bsd_told_apart(text, found)
+
+
+def _with_bsd_told_apart(text: str, found: list[tuple]) -> list[tuple]:
+    """The same notices, with BSD openings named by the conditions up to the next opening."""
+    end = len(text)
+    for i in reversed(range(len(found))):
+        place, block, licence, *rest = found[i]
+        if licence == "BSD-3-Clause" and _BSD_OPENING.search(block):
+            if _BSD_SECOND.search(text, place, end) and not _BSD_THIRD.search(text, place, end):
+                found[i] = (place, block, "BSD-2-Clause", *rest)
+            end = place
     return found
 
 
@@ -138,7 +160,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """doc_id, place, block, license, reduction, lacks, adds: a row for every block that may be a notice.
 
     Whole texts are searched. ``license`` is null where no wording is confirmed; the
-    other columns then describe the closest one. Documents without candidates have no row.
+    other columns then describe the closest one. Of equally good wordings the first in
+    ``WORDINGS`` counts. Documents without candidates have no row.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

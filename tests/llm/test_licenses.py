@@ -86,6 +86,19 @@ def test_wrapped_headers_and_licence_texts(text, names):
     assert all(text[place:].startswith(block) for place, block, *_ in found)
 
 
+SECOND = "# 2. Redistributions in binary form must reproduce the above\n#    copyright notice.\n"
+THIRD = "# 3. The names of its contributors may not be used to endorse or\n#    promote products derived from this software.\n"
+
+
+def test_bsd_licences_are_told_apart_by_their_conditions():
+    def openings(text):
+        return [licence for _, block, licence, *_ in licenses.notices(text) if "Redistribution and use" in block]
+
+    assert openings(BSD + SECOND) == ["BSD-2-Clause"]
+    assert openings(BSD + SECOND + THIRD) == ["BSD-3-Clause"]
+    assert openings(BSD + SECOND + BSD + SECOND + THIRD) == ["BSD-2-Clause", "BSD-3-Clause"]
+
+
 def test_known_wording_compresses_best():
     for index, (_, wording) in enumerate(licenses.WORDINGS):
         assert -licenses.size_reductions(wording)[0][1] == index
