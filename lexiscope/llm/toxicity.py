@@ -52,20 +52,25 @@ class ToxicityChain:
         self.seeds = [frozenset(seeds) for seeds in categories.values()]
         self.models: list[LogisticModel] = []
 
-    def features(self, texts: list[str]) -> np.ndarray:
+    def present(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which telling words each text has, and of which categories it uses a word."""
+        telling = np.zeros((len(texts), len(self.places)), bool)
+        seeded = np.zeros((len(texts), len(self.seeds)), bool)
+        for row, text in enumerate(texts):
+            words = set(_WORD.findall(text.lower()))
+            telling[row, [self.places[w] for w in self.places.keys() & words]] = True
+            seeded[row] = [not seeds.isdisjoint(words) for seeds in self.seeds]
+        return telling, seeded
+
+    @staticmethod
+    def features(telling: np.ndarray) -> np.ndarray:
         """Presence of each telling word, and the logarithm of how many there are."""
-        x = np.zeros((len(texts), len(self.places) + 1), np.float32)
-        for row, text in zip(x, texts, strict=True):
-            for word in self.places.keys() & set(_WORD.findall(text.lower())):
-                row[self.places[word]] = 1
-            row[-1] = np.log1p(row[:-1].sum())
-        return x
-
-    def fit(self, texts: list[str], toxic: np.ndarray, folds: int = FOLDS) -> ToxicityChain:
-        x = self.features(texts)
-        fold = np.arange(len(texts)) % folds
-        words = [set(_WORD.findall(t.lower())) if y else set() for t, y in zip(texts, toxic, strict=True)]
-        for targets in [*([bool(w & seeds) for w in words] for seeds in self.seeds), toxic]:
+        return np.hstack([telling, np.log1p(telling.sum(axis=1, keepdims=True))]).astype(np.float32)
+
+    def fit(self, telling: np.ndarray, seeded: np.ndarray, toxic: np.ndarray, folds: int = FOLDS) -> ToxicityChain:
+        x = self.features(telling)
+        fold = np.arange(len(x)) % folds
+        for targets in [*(seeded & (toxic[:, None] > 0)).T, toxic]:
             y = np.asarray(targets, np.float32)
             self.models.append(LogisticModel.fit(x, y))
             held_out = np.zeros((len(y), 1), np.float32)
@@ -76,7 +81,7 @@ class ToxicityChain:
 
     def predict(self, texts: list[str]) -> np.ndarray:
         """A probability for each text and category."""
-        x = self.features(texts)
+        x = self.features(self.present(texts)[0])
         for model in self.models:
             x = np.hstack([x, model.probabilities(x)[:, None]])
         return x[:, -len(self.models) :]
@@ -89,11 +94,24 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, tuple[str, .
     documents that use one of its words.
     """
     chosen = labels.filter("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("of"), "toxic").distinct().orderBy(F.xxhash64("of"), "toxic").limit(rows)
-    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("of")).select("doc_id", "toxic", "text")
-    sample = stored(sample.orderBy(F.xxhash64("doc_id"), "text").limit(rows), "labelled-texts")
+    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
+    sample = stored(sample.select(F.xxhash64("doc_id").alias("place"), "toxic", "text"), "labelled-texts")
     chain = ToxicityChain(_telling_words(sample, TELLING_WORDS), categories)
-    rows_found = sample.orderBy(F.xxhash64("doc_id"), "text").toPandas()
-    return chain.fit(rows_found["text"].tolist(), rows_found["toxic"].to_numpy(np.float32))
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            telling, seeded = (np.packbits(found, axis=1) for found in chain.present(frame["text"].tolist()))
+            yield frame[["place", "toxic"]].assign(telling=[row.tobytes() for row in telling], seeded=[row.tobytes() for row in seeded])
+
+    # texts stay in the tasks: a row that is gathered has one bit for each telling word and category
+    examples = sample.mapInPandas(find, "place long, toxic int, telling binary, seeded binary")
+    rows_found = examples.orderBy("place", "telling", "seeded", "toxic").limit(rows).toPandas()
+
+    def bits(column: str, width: int) -> np.ndarray:
+        packed = np.frombuffer(b"".join(rows_found[column]), np.uint8).reshape(len(rows_found), -(-width // 8))
+        return np.unpackbits(packed, axis=1, count=width).astype(bool)
+
+    return chain.fit(bits("telling", len(chain.places)), bits("seeded", len(chain.seeds)), rows_found["toxic"].to_numpy(np.float32))
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
