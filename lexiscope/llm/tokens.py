@@ -23,8 +23,8 @@ MAX_KEPT_WORDS = 1_200_000
 # White space other than blanks and line ends, and a blank beside any white space.
 _RARE_SPACE = re.compile(r"[^\S \n]")
 _MEETING_SPACES = re.compile(r" (?:\s|(?<=\s ))")
-# A comma or full stop after another mark, or a line end beside white space.
-_MEETING_MARKS = re.compile(r"[.,](?=\s)(?:(?<=[^\w\s].)|(?<=_.))|\n(?:\s|(?<=\s\n))")
+# A comma or full stop after another mark or a blank, or a line end beside white space.
+_MEETING_MARKS = re.compile(r"[.,](?=\s)(?:(?<=[^\w\s].)|(?<=[_ ].))|\n(?:\s|(?<=\s\n))")
 
 
 def tokenizer_file(name: str) -> str:

@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ def test_words_kept_by_the_encoder_change_no_ids(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.text(st.sampled_from("aBc9,.!_' \n\t\r\x85\u0301\u030cJΣσßİ漢\0"), max_size=40), max_size=5))
+@example(texts=[" . ", "a , b .\nc"])
 def test_any_text_is_encoded_as_by_the_tokenizer(name, texts):
     tokenizer = encoder(tokenizer_file(name)).tokenizer
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(tokenizer_file(name))(texts)]
