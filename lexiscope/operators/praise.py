lexicon_candidates: shuffle each page's words as one text

Symptom: lexicon_candidates shuffled almost four times as much as it read while it picked one copy of each page body.
Evidence: over 0.05 GB, 173 of the 177 MB shuffled were lists of words, in which every short word has an offset and padding of its own.
Fix: words travel as one text with blanks between and are split again once each distinct page is found; no word holds a blank.
Effect: at 1 GB of input CPU 670 -> 654 s, shuffle 1.74 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 303 -> 169 MB; at 6 GB of input CPU 2907 -> 2871 s, shuffle 10.45 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 57 -> 53 s, peak JVM execution memory of a task 605 -> 236 MB; with hot keys, at 1 GB of input CPU 710 -> 577 s, shuffle 1.74 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 303 -> 169 MB.

@@ -17,10 +17,13 @@ REACH = 5
 def _words_and_hit_places(pages: DataFrame, lexicon: DataFrame, max_inline: int) -> DataFrame:
     """words and hits (places of lexicon words, from 0) of each distinct body.
 
-    Bodies are told apart by their digest, so the shuffle carries words, not markup.
+    Bodies are told apart by their digest, so the shuffle carries words, not markup. It
+    carries them as one text with blanks between, since a list gives each short word a
+    place and padding of its own.
     """
     worded = with_words(spread(pages.where(F.col("body") != "")))
-    once = worded.select(F.sha2("body", 256).alias("page"), "words").groupBy("page").agg(F.first("words").alias("words"))
+    texts = worded.select(F.sha2("body", 256).alias("page"), F.array_join("words", " ").alias("text"))
+    once = texts.groupBy("page").agg(F.first("text").alias("text")).select("page", F.array_remove(F.split("text", " "), "").alias("words"))
     inline = inline_words(lexicon, max_inline)
     if inline is not None:
         listed = (lambda w: w.isin(inline)) if inline else (lambda w: F.lit(False))

@@ -34,6 +34,25 @@ def test_words_near_praise(spark, max_inline):
     assert praise.lexicon_candidates(pages_df(spark, []), lexicon_df(spark, []), max_inline=max_inline).collect() == []
 
 
+@pytest.mark.parametrize("max_inline", [100, 0])
+def test_words_come_back_whole_and_in_order(spark, max_inline):
+    said = {"<p></p>": [], " . ": [], "a\u00a0b nice": ["a\u00a0b", "nice"], "one,two\n<p>one": ["one", "two", "one"]}
+    pages = pages_df(spark, [(None, None, body) for body in [*said, None, ""] * 2])
+    found = praise._words_and_hit_places(pages, lexicon_df(spark, ["nice", None]), max_inline)
+    expected = [(words, [i for i, w in enumerate(words) if w == "nice"]) for words in said.values()]
+    assert sorted((r.words, r.hits) for r in found.collect()) == sorted(expected)
+
+
+def test_pages_are_compared_without_lists_of_words(spark):
+    def grouped(node):
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        types = [n.schema().simpleString() for n in below if node.nodeName() == "Aggregate"]
+        return types + [t for n in below for t in grouped(n)]
+
+    found = praise._words_and_hit_places(pages_df(spark, [(None, None, "nice")]), lexicon_df(spark, ["nice"]), 100)
+    assert grouped(found._jdf.queryExecution().optimizedPlan()) == ["struct<page:string,text:string>"]
+
+
 def test_words_near_praise_in_stored_pages(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     pages = tables.crawled_pages(spark, root).dropDuplicates(["body"])
