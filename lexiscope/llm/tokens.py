token_counts: encode byte-level texts with tiktoken

Symptom: counting the tokens of whole texts spent nearly all its time in Python, on splitting, looking up and joining single words.
Evidence: over 0.51 GB, Python took 327 of 339 task seconds a GB; a profile shows them in word sets, in encoding words not met before and in joining their ids.
Fix: the encoder hands byte-level vocabularies to tiktoken, after checking that its merges give the same ids; workers keep no words for them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 589 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4789 -> 2144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 250 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,13 +1,15 @@
 """Token ids of whole texts, encoded inside Spark tasks.
 
-A byte-pair tokenizer encodes each word on its own, so a worker keeps the ids of
-the words it has met and asks the tokenizer only for new ones. Texts are cut only
+Byte-level vocabularies go to tiktoken, which gives the same ids several times faster.
+Other byte-pair tokenizers encode each word on their own, so a worker keeps the ids of
+the words it has met and asks the tokenizer only for new ones. Texts are then cut only
 where every tokenizer cuts: before single blanks, and around the commas, full stops
 and line ends that touch no other mark or white space.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -15,8 +17,16 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
+# Where byte-level tokenizers cut texts.
+BYTE_LEVEL_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A text of so many characters may have more white space in a row than tiktoken takes.
+LONG_TEXT = 500_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_TEXT}}}")
+
 # Words whose ids one worker keeps at most.
 MAX_KEPT_WORDS = 1_200_000
 
@@ -39,6 +49,28 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def byte_level_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The tokenizer's vocabulary for tiktoken, or None if that could give other ids.
+
+    tiktoken joins the neighbours that form the entry with the lowest id. The tokenizer's
+    own merges do the same if their entries are numbered in the order of the merges, and
+    each entry's letters are merged to that entry.
+    """
+    parts = json.loads(tokenizer.to_str())
+    cuts = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if parts["normalizer"] or not cuts.items() <= (parts["pre_tokenizer"] or {}).items():
+        return None
+    if not all(token["special"] for token in parts["added_tokens"]):
+        return None
+    vocabulary = parts["model"]["vocab"]
+    merged = [vocabulary["".join(pair)] for pair in parts["model"]["merges"]]
+    if merged != sorted(set(merged)) or any(len(tokenizer.model.tokenize(entry)) != 1 for entry in vocabulary):
+        return None
+    byte_of = {letter: byte for byte, letter in _byte_letters().items()}
+    ranks = {bytes(byte_of[letter] for letter in entry): i for entry, i in vocabulary.items()}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={})
+
+
 def _spaces_meet(text: str) -> bool:
     """Whether a blank stands beside other white space; most texts are settled by plain searches."""
     if "  " in text or " \n" in text or "\n " in text:
@@ -52,6 +84,7 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.byte_level = byte_level_encoding(self.tokenizer)
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.drops_blanks = not self.tokenizer.encode(" ", add_special_tokens=False).ids
@@ -59,6 +92,8 @@ class TextEncoder:
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
+        if self.byte_level is not None:
+            return [self._by_bytes(text) for text in texts]
         split = [self._words(t) for t in texts]
         needed = set().union(*(words for words in split if words is not None))
         new = needed - self.kept.keys()
@@ -72,6 +107,14 @@ class TextEncoder:
             for text, words in zip(texts, split, strict=True)
         ]
 
+    def _by_bytes(self, text: str) -> bytes:
+        if len(text) < LONG_TEXT:
+            return array("I", self.byte_level.encode_ordinary(text)).tobytes()
+        if _LONG_SPACE.search(text):
+            return self._whole(text)
+        # slower than a list of ids, but many ids need far less memory
+        return self.byte_level.encode_to_numpy(text, disallowed_special=()).tobytes()
+
     def _words(self, text: str) -> list[str] | None:
         if "\0" in text or _spaces_meet(text):
             return None

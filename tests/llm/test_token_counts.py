@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lexiscope.llm import token_counts
-from lexiscope.llm.tokens import tokenizer_file
+from lexiscope.llm.tokens import LONG_TEXT, TextEncoder, byte_level_encoding, tokenizer_file
 
 # Made-up scraps that meet in every order: blanks, line ends, marks, digits, special strings.
 SCRAPS = ["word", " ", "  ", "\n", "\t", "don't", "42", "_", "é", "é", "中文", "!", "...", "<|endoftext|>", "<|endof", " ", "\x1c", "😀", "İ", "ς"]
@@ -24,6 +25,26 @@ def test_lengths_equal_the_librarys(name, characters, batch_bytes):
     assert token_counts.text_lengths(texts, path, characters, batch_bytes).tolist() == expected
 
 
+def test_byte_level_texts_need_no_kept_words():
+    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    # each character beside letters, digits, marks, blanks and itself, in made-up texts
+    texts = ["".join(f"a{c}a 1{c}1 !{c}! {c} {c}{c}  " for c in characters[i : i + 100]) for i in range(0, len(characters), 100)]
+    spaces = [" " * 3 * LONG_TEXT + "a", "one two\n" * (LONG_TEXT // 4)]
+    expected = encoder.tokenizer.encode_batch_fast(texts + spaces, add_special_tokens=False)
+    found = [np.frombuffer(ids, "<u4") for ids in encoder(texts + spaces)]
+    assert all(np.array_equal(ids, e.ids) for ids, e in zip(found, expected, strict=True))
+    assert encoder.kept == {}
+
+
+def test_only_equal_vocabularies_are_replaced():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert byte_level_encoding(tokenizer) is not None
+    assert byte_level_encoding(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))) is None
+    tokenizer.add_tokens(["hello"])
+    assert byte_level_encoding(tokenizer) is None
+
+
 def test_pieces_join_to_the_text():
     for text in ["", "x" * 50, "one two three four", "a\nb" * 30, *odd_texts(7)]:
         pieces = list(token_counts.safe_pieces(text, 6))
