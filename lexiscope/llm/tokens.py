pack_documents: encode texts with word ends in one pass, too

Symptom: packing documents spent nine tenths of its time in Python, on the token ids of single words.
Evidence: over 0.51 GB, Python took 325 of 352 task seconds a GB; a profile shows word sets, encoding of words not met before and joining of their ids. Workers held up to 1.2 million words.
Fix: Arrow's patterns put a blank after each word, run of marks and digit, and tiktoken reads that blank as the end of the word. The store of words is gone; tokenizers that cut texts in other ways encode them themselves.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 504 -> 398 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3601 -> 1914 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 78 -> 46 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 273 -> 234 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,10 +1,9 @@
 """Token ids of whole texts, encoded inside Spark tasks.
 
-Byte-level vocabularies go to tiktoken, which gives the same ids several times faster.
-Other byte-pair tokenizers encode each word on their own, so a worker keeps the ids of
-the words it has met and asks the tokenizer only for new ones. Texts are then cut only
-where every tokenizer cuts: before single blanks, and around the commas, full stops
-and line ends that touch no other mark or white space.
+tiktoken merges letters to tokens several times faster than the tokenizers that the
+vocabulary files define, but cuts texts by a single pattern and knows no word ends. So
+texts are cut as the tokenizer would, with a blank as the end of each word, and tokenizers
+that cut otherwise encode their texts themselves.
 """
 
 from __future__ import annotations
@@ -17,25 +16,34 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-# Where byte-level tokenizers cut texts.
+# Byte-level tokenizers keep texts as they are and cut them here.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 BYTE_LEVEL_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Tokenizers with word ends lower texts and drop white space.
+_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+LOWER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, _BLANKS, {"type": "Lowercase"}]}
+_WORD = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_SPLIT = {"type": "Split", "pattern": _WORD, "behavior": "Removed", "invert": True}
+WORDS = {"type": "Sequence", "pretokenizers": [_SPLIT, {**BYTE_LEVEL, "use_regex": False}]}
+
+ENDED_WORD = "[^ ]+ "
+
+# White space other than blanks, what stands apart from the letters beside it, and characters newer than Arrow's patterns.
+_OTHER_SPACE = r"[\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_APART = r"'(?:s|t|re|ve|m|ll|d)|\pN|[^ \pL\pN]+"
+_UNKNOWN = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # A text of so many characters may have more white space in a row than tiktoken takes.
 LONG_TEXT = 500_000
 _LONG_SPACE = re.compile(rf"\s{{{LONG_TEXT}}}")
 
-# Words whose ids one worker keeps at most.
-MAX_KEPT_WORDS = 1_200_000
-
-# White space other than blanks and line ends, and a blank beside any white space.
-_RARE_SPACE = re.compile(r"[^\S \n]")
-_MEETING_SPACES = re.compile(r" (?:\s|(?<=\s ))")
-# A comma or full stop after another mark or a blank, or a line end beside white space.
-_MEETING_MARKS = re.compile(r"[.,](?=\s)(?:(?<=[^\w\s].)|(?<=[_ ].))|\n(?:\s|(?<=\s\n))")
-
 
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -49,33 +57,31 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def byte_level_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
-    """The tokenizer's vocabulary for tiktoken, or None if that could give other ids.
+def merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The ids of a byte-pair model's entries by their bytes, or None if tiktoken could give other ids.
 
-    tiktoken joins the neighbours that form the entry with the lowest id. The tokenizer's
-    own merges do the same if their entries are numbered in the order of the merges, and
-    each entry's letters are merged to that entry.
+    Entries that end a word end in a blank. tiktoken joins the neighbours that form the
+    entry with the lowest id. The model's own merges do the same if their entries are
+    numbered in the order of the merges, and each entry's letters merge to that entry.
     """
-    parts = json.loads(tokenizer.to_str())
-    cuts = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if parts["normalizer"] or not cuts.items() <= (parts["pre_tokenizer"] or {}).items():
-        return None
-    if not all(token["special"] for token in parts["added_tokens"]):
+    if model["type"] != "BPE" or model["dropout"] or model["continuing_subword_prefix"]:
         return None
-    vocabulary = parts["model"]["vocab"]
-    merged = [vocabulary["".join(pair)] for pair in parts["model"]["merges"]]
-    if merged != sorted(set(merged)) or any(len(tokenizer.model.tokenize(entry)) != 1 for entry in vocabulary):
+    letters, word_end = _byte_letters(), model["end_of_word_suffix"]
+    blank = letters[ord(" ")]
+
+    def written(entry: str) -> str:
+        return entry.removesuffix(word_end) + blank if word_end and entry.endswith(word_end) else entry
+
+    vocabulary = {written(entry): i for entry, i in model["vocab"].items()}
+    merges = [(written(a), written(b)) for a, b in model["merges"]]
+    if word_end:
+        merges = sorted([(letter, blank) for letter in letters.values()], key=lambda pair: vocabulary["".join(pair)]) + merges
+    merged = [vocabulary["".join(pair)] for pair in merges]
+    same = BPE(vocab=vocabulary, merges=merges)
+    if len(vocabulary) < len(model["vocab"]) or merged != sorted(set(merged)) or any(len(same.tokenize(e)) != 1 for e in vocabulary):
         return None
-    byte_of = {letter: byte for byte, letter in _byte_letters().items()}
-    ranks = {bytes(byte_of[letter] for letter in entry): i for entry, i in vocabulary.items()}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={})
-
-
-def _spaces_meet(text: str) -> bool:
-    """Whether a blank stands beside other white space; most texts are settled by plain searches."""
-    if "  " in text or " \n" in text or "\n " in text:
-        return True
-    return bool(_RARE_SPACE.search(text) and _MEETING_SPACES.search(text))
+    byte_of = {letter: byte for byte, letter in letters.items()}
+    return {bytes(byte_of[letter] for letter in entry): i for entry, i in vocabulary.items()}
 
 
 class TextEncoder:
@@ -84,79 +90,40 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.byte_level = byte_level_encoding(self.tokenizer)
-        normalizer = self.tokenizer.normalizer
-        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.drops_blanks = not self.tokenizer.encode(" ", add_special_tokens=False).ids
-        self.letters = _byte_letters()
-        self.kept: dict[str, bytes] = {}
+        parts = json.loads(self.tokenizer.to_str())
+        cuts = parts["normalizer"], parts["pre_tokenizer"]
+        self.ends_words = cuts == (LOWER, WORDS)
+        known = cuts in [(LOWER, WORDS), (None, BYTE_LEVEL)] and all(t["special"] for t in parts["added_tokens"])
+        ranks = merge_ranks(parts["model"]) if known else None
+        pattern = ENDED_WORD if self.ends_words else BYTE_LEVEL_CUTS
+        self.encoding = ranks and tiktoken.Encoding("same", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if self.byte_level is not None:
-            return [self._by_bytes(text) for text in texts]
-        split = [self._words(t) for t in texts]
-        needed = set().union(*(words for words in split if words is not None))
-        new = needed - self.kept.keys()
-        if len(self.kept) + len(new) > MAX_KEPT_WORDS:  # the words met first are the common ones
-            common = list(self.kept)[: MAX_KEPT_WORDS // 2]
-            self.kept = {w: self.kept[w] for w in {*common, *(needed - new)}}
-        self._learn(list(new))
-        ids_of = self.kept.__getitem__
-        return [
-            self._whole(text) if words is None else b"".join(map(ids_of, words))
-            for text, words in zip(texts, split, strict=True)
-        ]
-
-    def _by_bytes(self, text: str) -> bytes:
-        if len(text) < LONG_TEXT:
-            return array("I", self.byte_level.encode_ordinary(text)).tobytes()
-        if _LONG_SPACE.search(text):
-            return self._whole(text)
-        # slower than a list of ids, but many ids need far less memory
-        return self.byte_level.encode_to_numpy(text, disallowed_special=()).tobytes()
-
-    def _words(self, text: str) -> list[str] | None:
-        if "\0" in text or _spaces_meet(text):
-            return None
-        if self.lowers and "Σ" not in text and unicodedata.is_normalized("NFC", text):
-            lower = text.lower()
-            text = lower if unicodedata.is_normalized("NFC", lower) else text
-        cut = text.replace(" ", "\0 ")
-        if not _MEETING_MARKS.search(text):
-            cut = cut.replace("\n", "\0\n\0").replace(".\0", "\0.\0").replace(",\0", "\0,\0")
-        return cut.split("\0")
+        if not self.encoding:
+            return [self._whole(text) for text in texts]
+        if self.ends_words:
+            ready = self._with_word_ends(texts)
+        else:
+            ready = [None if len(text) >= LONG_TEXT and _LONG_SPACE.search(text) else text for text in texts]
+        return [self._whole(text) if cut is None else self._merged(cut) for text, cut in zip(texts, ready, strict=True)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str], at_once: int = 200) -> None:
-        plain, others = [], []
-        for word in words:
-            (plain if self._is_plain(word) else others).append(word)
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        blank = letters[ord(" ")]
-        for word in plain:
-            # One run of letters: neither normalizing nor splitting changes it, so the merges apply directly.
-            piece = word.lstrip(" ") if self.drops_blanks else word
-            # Letters of ASCII stand for themselves.
-            written = piece.replace(" ", blank) if piece.isascii() else piece.encode().decode("latin-1").translate(letters)
-            self.kept[word] = array("I", [t.id for t in tokenize(written)]).tobytes()
-        for i in range(0, len(others), at_once):
-            some = others[i : i + at_once]
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            ends = (4 * np.cumsum(counts)).tolist()
-            start = 0
-            for word, end in zip(some, ends, strict=True):
-                self.kept[word] = ids[start:end]
-                start = end
-
-    def _is_plain(self, word: str) -> bool:
-        bare = word[1:] if word[:1] == " " else word
-        if not bare.isalpha():
-            return False
-        return not self.lowers or (bare == bare.lower() and (bare.isascii() or unicodedata.is_normalized("NFC", bare)))
+    def _merged(self, text: str) -> bytes:
+        if len(text) < LONG_TEXT:
+            return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        # slower than a list of ids, but many ids need far less memory
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).tobytes()
+
+    def _with_word_ends(self, texts: list[str]) -> list[str | None]:
+        """Lowered texts with a blank after each word, run of marks and digit; None where a character is unknown."""
+        normalize = self.tokenizer.normalizer.normalize_str
+        # The tokenizer lowers each letter alone, so a sigma that ends a word is like any other.
+        lowered = [t.replace("Σ", "σ").lower() if unicodedata.is_normalized("NFC", t) else normalize(t) for t in texts]
+        column = pa.array([f"{t} " for t in lowered], pa.large_string())
+        apart = pc.replace_substring_regex(pc.replace_substring_regex(column, _OTHER_SPACE, " "), _APART, r" \0 ")
+        return pc.if_else(pc.match_substring_regex(column, _UNKNOWN), None, apart).to_pylist()
 
 
 @lru_cache(maxsize=4)

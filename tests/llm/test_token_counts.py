@@ -1,3 +1,4 @@
+import json
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lexiscope.llm import token_counts
-from lexiscope.llm.tokens import LONG_TEXT, TextEncoder, byte_level_encoding, tokenizer_file
+from lexiscope.llm.tokens import LONG_TEXT, TextEncoder, merge_ranks, tokenizer_file
 
 # Made-up scraps that meet in every order: blanks, line ends, marks, digits, special strings.
 SCRAPS = ["word", " ", "  ", "\n", "\t", "don't", "42", "_", "é", "é", "中文", "!", "...", "<|endoftext|>", "<|endof", " ", "\x1c", "😀", "İ", "ς"]
@@ -25,24 +26,24 @@ def test_lengths_equal_the_librarys(name, characters, batch_bytes):
     assert token_counts.text_lengths(texts, path, characters, batch_bytes).tolist() == expected
 
 
-def test_byte_level_texts_need_no_kept_words():
-    encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_is_encoded_as_by_the_tokenizer(name):
+    encoder = TextEncoder(tokenizer_file(name))
+    assert encoder.encoding
     characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
     # each character beside letters, digits, marks, blanks and itself, in made-up texts
-    texts = ["".join(f"a{c}a 1{c}1 !{c}! {c} {c}{c}  " for c in characters[i : i + 100]) for i in range(0, len(characters), 100)]
-    spaces = [" " * 3 * LONG_TEXT + "a", "one two\n" * (LONG_TEXT // 4)]
-    expected = encoder.tokenizer.encode_batch_fast(texts + spaces, add_special_tokens=False)
-    found = [np.frombuffer(ids, "<u4") for ids in encoder(texts + spaces)]
-    assert all(np.array_equal(ids, e.ids) for ids, e in zip(found, expected, strict=True))
-    assert encoder.kept == {}
+    texts = [f"a{c}a 1{c}1 !{c}! {c} {c}{c}  '{c} {c}\u0327\u0301" for c in characters]
+    texts += [" " * 3 * LONG_TEXT + "a", "One two\n" * (LONG_TEXT // 4), "it's IT'S 'st ''s !'s ' s don't'"]
+    expected = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, ids, e in zip(texts, encoder(texts), expected, strict=True) if np.frombuffer(ids, "<u4").tolist() != e.ids] == []
 
 
-def test_only_equal_vocabularies_are_replaced():
+def test_other_tokenizers_encode_texts_themselves():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    assert byte_level_encoding(tokenizer) is not None
-    assert byte_level_encoding(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))) is None
-    tokenizer.add_tokens(["hello"])
-    assert byte_level_encoding(tokenizer) is None
+    model = json.loads(tokenizer.to_str())["model"]
+    assert merge_ranks(model)[b" t"] == tokenizer.token_to_id("Ġt")
+    first, second = model["vocab"]["Ġt"], model["vocab"]["Ġa"]
+    assert merge_ranks({**model, "vocab": model["vocab"] | {"Ġt": second, "Ġa": first}}) is None
 
 
 def test_pieces_join_to_the_text():
